@@ -32,10 +32,11 @@ def col(c) -> Column:
 def r(c, digits: int) -> Column:
     """Round half away from zero to ``digits`` decimals and return a double.
 
-    Spark's ``round`` is HALF_UP on the decimal value (for doubles, on their
-    shortest decimal form), i.e. half away from zero.
+    The value is first fixed at 12 decimals, which removes binary noise from
+    double arithmetic (2064.37 / 14 is 147.45499999999998 as a double, but
+    147.455 exactly), then rounded HALF_UP.
     """
-    return F.round(col(c), digits).cast("double")
+    return F.round(col(c).cast("decimal(38,12)"), digits).cast("double")
 
 
 def money(c) -> Column:
@@ -124,18 +125,33 @@ def month_start(c) -> Column:
     return F.trunc(F.to_date(col(c)), "month")
 
 
+def mean(c) -> Column:
+    """Unrounded mean as a double: an exact sum divided by the count, so no
+    decimal scale limits the digits kept."""
+    return F.try_divide(F.sum(col(c)).cast("double"), F.count(col(c)).cast("double"))
+
+
+def window_mean(c, window) -> Column:
+    """Unrounded mean over a window: exact decimal sum over the count, as a double."""
+    return F.try_divide(F.sum(col(c)).over(window).cast("double"), F.count(col(c)).over(window).cast("double"))
+
+
 def exact(c) -> Column:
-    """An integral column as a decimal, so ratios over it divide exactly."""
-    c = col(c)
-    return c.cast("decimal(20,0)")
+    """An integral or money column as a double for a ratio.
+
+    Ratios are taken in double over exact sums and rounded by :func:`r`.
+    Decimal division is avoided on purpose: when its precision overflows,
+    Spark cuts the quotient to 6 decimals first, which can turn 3.4149996
+    into 3.415 and then round it the wrong way.
+    """
+    return col(c).cast("double")
 
 
 def exact_ratio(num, den) -> Column:
-    """Decimal ``num / den`` (NULL on a zero denominator); integral inputs are
-    taken as exact decimals.  Round the result with :func:`r`."""
-    return F.try_divide(col(num), col(den))
+    """``num / den`` in double, NULL on a zero denominator."""
+    return F.try_divide(col(num).cast("double"), col(den).cast("double"))
 
 
 def exact_pct(num, den) -> Column:
-    """Decimal ``num x 100 / den`` (NULL on a zero denominator)."""
-    return F.try_divide(col(num) * F.lit(100), col(den))
+    """``num x 100 / den`` in double (multiplied first), NULL on a zero denominator."""
+    return F.try_divide(col(num).cast("double") * F.lit(100.0), col(den).cast("double"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporion.functions.columns import FUNNEL_STAGES, count_where, exact, exact_pct, r
+from emporion.functions.columns import FUNNEL_STAGES, count_where, exact, exact_pct, pct, r, window_mean
 
 WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 
@@ -57,10 +57,10 @@ def funnel_totals(events_stg: DataFrame) -> DataFrame:
         F.col("V").alias("total_views"),
         F.col("A").alias("total_addtocarts"),
         F.col("T").alias("total_transactions"),
-        exact_pct(A, V).cast("double").alias("view_to_cart_rate"),
-        exact_pct(T, A).cast("double").alias("cart_to_purchase_rate"),
-        exact_pct(T, V).cast("double").alias("overall_conversion_rate"),
-        exact_pct(V - A, V).cast("double").alias("view_to_cart_drop_off_pct"),
+        pct("A", "V").alias("view_to_cart_rate"),
+        pct("T", "A").alias("cart_to_purchase_rate"),
+        pct("T", "V").alias("overall_conversion_rate"),
+        pct(F.col("V") - F.col("A"), "V").alias("view_to_cart_drop_off_pct"),
     )
 
 
@@ -70,7 +70,7 @@ def funnel_daily_trend(fact_events: DataFrame, rows: int = 7) -> DataFrame:
     w = Window.orderBy("event_date").rowsBetween(-(rows - 1), 0)
     return fact_events.withColumn(
         "rolling_7d_conversion",
-        r(F.avg(F.col("overall_conversion_rate").cast("decimal(10,2)")).over(w), 3),
+        r(window_mean(F.col("overall_conversion_rate").cast("decimal(10,2)"), w), 3),
     )
 
 
@@ -200,7 +200,7 @@ def event_mix(events_stg: DataFrame) -> DataFrame:
     """Rows and share of rows per standardised event label."""
     s = events_stg.groupBy(F.col("event_type").alias("event")).agg(F.count(F.lit(1)).alias("events"))
     total = F.sum("events").over(Window.partitionBy())
-    return s.select("event", "events", exact_pct(exact("events"), exact(total)).cast("double").alias("share_pct"))
+    return s.select("event", "events", pct("events", total).alias("share_pct"))
 
 
 def approx_daily_unique_visitors(events_stg: DataFrame, rsd: float = 0.01) -> DataFrame:

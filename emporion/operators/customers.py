@@ -18,7 +18,9 @@ from emporion.functions.columns import (
     exact,
     exact_pct,
     label_rules,
+    mean,
     month_start,
+    pct,
     r,
 )
 from emporion.operators.marts import FIVE_SEGMENT_ORDER, fact_rfm, rfm_base, score_rfm
@@ -86,7 +88,7 @@ def rfm_segment_summary(scored: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("customer_count"),
         F.avg("recency_days").alias("__rec"),
         F.avg(exact("frequency")).alias("__freq"),
-        F.avg(money_).alias("__mon"),
+        mean(money_).alias("__mon"),
         F.sum(money_).alias("__rev"),
     )
     everyone = Window.partitionBy()
@@ -121,7 +123,7 @@ def rfm_segment_profile(rfm: DataFrame) -> DataFrame:
     s = rfm.groupBy("segment").agg(
         F.avg("recency_days").alias("avg_recency_days"),
         F.avg("frequency").alias("avg_frequency"),
-        F.avg(F.col("monetary").cast("decimal(18,2)")).cast("double").alias("avg_monetary"),
+        mean(F.col("monetary").cast("decimal(18,2)")).alias("avg_monetary"),
     )
     everyone = Window.partitionBy()
     scaled = {}
@@ -202,14 +204,14 @@ def customer_health(orders: DataFrame, inactive_days: int = 90) -> DataFrame:
     a = p.agg(
         F.count(F.lit(1)).alias("customers"),
         count_where(F.col("__n") > 1).alias("__repeat"),
-        F.avg("__ltv").alias("__avg_ltv"),
+        mean("__ltv").alias("__avg_ltv"),
         count_where(F.datediff(anchor, F.col("__last")) >= inactive_days).alias("__churn"),
     )
     return a.select(
         "customers",
-        as_double(exact_pct(exact("__repeat"), exact("customers"))).alias("repeat_rate_pct"),
-        as_double("__avg_ltv").alias("avg_lifetime_value"),
-        as_double(exact_pct(exact("__churn"), exact("customers"))).alias("churn_risk_pct"),
+        pct("__repeat", "customers").alias("repeat_rate_pct"),
+        F.col("__avg_ltv").alias("avg_lifetime_value"),
+        pct("__churn", "customers").alias("churn_risk_pct"),
     )
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporion.functions.columns import as_double, count_where, funnel_stage, money
+from emporion.functions.columns import as_double, count_where, funnel_stage, mean, money
 
 
 def int_order_payments(payments_stg: DataFrame) -> DataFrame:
@@ -114,7 +114,7 @@ def customer_history(enriched: DataFrame) -> DataFrame:
         ).alias("__home"),
         F.count_distinct("order_id").alias("total_orders"),
         F.sum("order_value").alias("__ltv"),
-        F.avg("order_value").alias("__aov"),
+        mean("order_value").alias("__aov"),
         F.min("order_purchase_timestamp").alias("first_order_date"),
         F.max("order_purchase_timestamp").alias("last_order_date"),
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporion.functions.columns import as_double, exact, exact_pct, exact_ratio, money, r
+from emporion.functions.columns import as_double, exact, exact_pct, exact_ratio, mean, money, r, ratio
 from emporion.operators.marts import performance_tier
 
 
@@ -23,9 +23,9 @@ def _channel_sums(campaigns: DataFrame) -> DataFrame:
         F.sum("impressions").alias("total_impressions"),
         F.sum("clicks").alias("total_clicks"),
         F.sum("conversions").alias("total_conversions"),
-        F.avg(F.col("roas").cast("decimal(20,2)")).alias("__avg_roas"),
-        F.avg(F.col("ctr").cast("decimal(20,2)")).alias("__avg_ctr"),
-        F.avg(F.col("cpa").cast("decimal(20,2)")).alias("__avg_cpa"),
+        mean(F.col("roas").cast("decimal(20,2)")).alias("__avg_roas"),
+        mean(F.col("ctr").cast("decimal(20,2)")).alias("__avg_ctr"),
+        mean(F.col("cpa").cast("decimal(20,2)")).alias("__avg_cpa"),
         F.sum(F.col("roas").cast("decimal(20,2)")).alias("__sum_roas"),
         F.min("cpa").alias("__min_cpa"),
         F.max("cpa").alias("__max_cpa"),
@@ -173,8 +173,8 @@ def marketing_blended(campaigns: DataFrame) -> DataFrame:
         as_double("__spend").alias("total_spend"),
         as_double("__rev").alias("total_revenue"),
         "total_conversions",
-        as_double(exact_ratio("__rev", "__spend")).alias("blended_roas"),
-        as_double(exact_ratio("__spend", exact("total_conversions"))).alias("blended_cpa"),
+        ratio(as_double("__rev"), as_double("__spend")).alias("blended_roas"),
+        ratio(as_double("__spend"), as_double("total_conversions")).alias("blended_cpa"),
     )
 
 

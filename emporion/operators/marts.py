@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporion.functions.columns import as_double, label_rules, money, pct, r
+from emporion.functions.columns import as_double, label_rules, mean, money, pct, r
 from emporion.functions.ranking import exact_ntiles
 from emporion.operators.intermediate import customer_history, order_value
 from emporion.operators.staging import UNCATEGORIZED
@@ -76,7 +76,7 @@ def dim_product(products_stg: DataFrame, items_stg: DataFrame) -> DataFrame:
     (both 0 for unsold products)."""
     sold = items_stg.groupBy("product_id").agg(
         F.count_distinct("order_id").alias("__orders"),
-        F.avg(money("price")).alias("__avg_price"),
+        mean(money("price")).alias("__avg_price"),
     )
     d = products_stg.join(sold, "product_id", "left")
     return d.select(

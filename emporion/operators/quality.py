@@ -261,3 +261,82 @@ def profile_columns(tables: Mapping[str, DataFrame], approx: bool = False, rsd:
     spark = next(iter(tables.values())).sparkSession
     dname = "approx_distinct" if approx else "distinct_count"
     return _rows(spark, parts, f"table_name string, column_name string, row_count bigint, null_count bigint, null_pct double, {dname} bigint")
+
+
+def row_rule_checks(events: DataFrame, orders: DataFrame, today=None) -> DataFrame:
+    """:func:`check_row_rule` in the common check layout."""
+    tables = {"transactions_exceed_views": "web_events", "future_order_date": "shop_orders"}
+    rr = check_row_rule(events, orders, today)
+    t = F.create_map(*[F.lit(x) for kv in tables.items() for x in kv])
+    return rr.select(
+        t[F.col("rule_name")].alias("table_name"), F.lit("row_rule").alias("check_name"),
+        F.col("rule_name").alias("column_name"), "observed", "passed",
+    )
+
+
+def mart_checks(marts: Mapping[str, DataFrame]) -> DataFrame:
+    """The tests the project asserts on its marts: keys filled and unique,
+    value domains, value bounds and cross-column rules."""
+    spark = next(iter(marts.values())).sparkSession
+    not_null = {
+        "fact_orders": ("order_id", "customer_unique_id", "order_date", "total_order_value"),
+        "dim_customer": ("customer_key",),
+        "dim_product": ("product_key",),
+        "fact_events": ("event_date",),
+        "fact_rfm": ("customer_unique_id", "recency_days", "frequency", "monetary", "segment"),
+        "fact_order_item": ("order_item_key", "order_id", "order_item_id", "product_id", "seller_id",
+                            "price", "freight_value", "item_total_value"),
+    }
+    unique = (
+        ("fact_orders", ("order_id",)), ("dim_customer", ("customer_key",)),
+        ("dim_product", ("product_key",)), ("fact_events", ("event_date",)),
+        ("fact_rfm", ("customer_unique_id",)), ("fact_order_item", ("order_item_key",)),
+    )
+    accepted = [
+        ("dim_customer", "customer_segment", marts["dim_customer"], F.col("customer_segment"),
+         ("high_value", "mid_value", "low_value")),
+        ("fact_rfm", "segment", marts["fact_rfm"], F.col("segment"),
+         ("Champions", "Loyal", "Potential", "At Risk", "Lost")),
+        ("fact_marketing", "channel", marts["fact_marketing"], F.col("channel"), CHANNELS),
+    ]
+    ranges = [
+        ("fact_orders", "total_order_value", F.col("total_order_value"), 0, None, True, True),
+        ("fact_orders", "review_score", F.col("review_score"), 1, 5, True, True),
+        ("fact_orders", "order_year", F.col("order_year"), 2016, 2019, True, True),
+        ("fact_events", "overall_conversion_rate", F.col("overall_conversion_rate"), 0, None, True, True),
+        ("fact_marketing", "roas", F.col("roas"), 0, None, False, True),
+        ("fact_marketing", "spend", F.col("spend"), 0, None, False, True),
+    ]
+    ev = marts["fact_events"].agg(
+        count_where(F.col("total_transactions") > F.col("total_views")).alias("observed")
+    ).select(
+        F.lit("fact_events").alias("table_name"), F.lit("row_rule").alias("check_name"),
+        F.lit("transactions_exceed_views").alias("column_name"), "observed", (F.col("observed") == 0).alias("passed"),
+    )
+    neg = marts["fact_orders"].agg(count_where(F.col("total_order_value") < 0).alias("observed")).select(
+        F.lit("fact_orders").alias("table_name"), F.lit("no_negative_value").alias("check_name"),
+        F.lit("total_order_value").alias("column_name"), "observed", (F.col("observed") == 0).alias("passed"),
+    )
+    parts = [
+        check_not_null(marts, not_null),
+        check_unique(marts, unique),
+        check_accepted_values(marts, accepted),
+        check_range(marts, ranges),
+        ev,
+        neg,
+    ]
+    return _rows(spark, parts, CHECK_COLUMNS)
+
+
+def warehouse_quality_suite(raw: Mapping[str, DataFrame], marts: Mapping[str, DataFrame], today=None) -> DataFrame:
+    """Every data test over raw/staged inputs and marts, one row per check."""
+    spark = next(iter(raw.values())).sparkSession
+    parts = [
+        check_not_null(raw),
+        check_unique(raw),
+        check_accepted_values(raw),
+        check_range(raw),
+        row_rule_checks(raw["web_events"], raw["shop_orders"], today),
+        mart_checks(marts),
+    ]
+    return _rows(spark, parts, CHECK_COLUMNS)

@@ -26,8 +26,11 @@ from emporion.functions.columns import (
     exact_ratio,
     label_rules,
     money,
+    mean,
     month_start,
+    pct,
     r,
+    ratio,
 )
 from emporion.functions.ranking import exact_positions
 
@@ -52,7 +55,7 @@ def _kpi_aggs():
         F.count("order_id").alias("total_orders"),
         F.count_distinct("customer_unique_id").alias("unique_customers"),
         F.sum("order_value").alias("__revenue"),
-        F.avg("order_value").alias("__aov"),
+        mean("order_value").alias("__aov"),
         F.avg("review_score").alias("__review"),
         count_where(F.col("is_late_delivery")).alias("__late"),
     ]
@@ -143,7 +146,7 @@ def category_revenue(lines: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("total_orders"),
         F.count(F.lit(1)).alias("total_items"),
         F.sum("line_revenue").alias("__revenue"),
-        F.avg(money("price")).alias("__avg_price"),
+        mean(money("price")).alias("__avg_price"),
         F.avg("review_score").alias("__review"),
         count_where(F.col("is_late_delivery")).alias("__late"),
     )
@@ -279,7 +282,7 @@ def state_revenue(orders: DataFrame) -> DataFrame:
     s = v.groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.sum("order_value").alias("__rev"),
-        F.avg("order_value").alias("__aov"),
+        mean("order_value").alias("__aov"),
         count_where(F.col("is_late_delivery")).alias("__late"),
     )
     return s.select(
@@ -316,11 +319,12 @@ def revenue_seasonality(orders: DataFrame) -> DataFrame:
     m = delivered_orders(orders).groupBy(month_start("order_purchase_timestamp").alias("month")).agg(
         F.sum("order_value").alias("__rev")
     )
-    mean = F.avg("__rev").over(Window.partitionBy())
+    rev = F.col("__rev").cast("double")
+    avg_month = F.avg(rev).over(Window.partitionBy())
     return m.select(
         "month",
-        as_double("__rev").alias("total_revenue"),
-        as_double(exact_pct(F.col("__rev") - mean, mean)).alias("deviation_pct"),
+        rev.alias("total_revenue"),
+        pct(rev - avg_month, avg_month).alias("deviation_pct"),
     )
 
 
@@ -387,8 +391,8 @@ def executive_kpis(orders: DataFrame, statuses=None) -> DataFrame:
         as_double(F.coalesce("__rev", F.lit(0).cast("decimal(38,2)"))).alias("total_revenue"),
         "total_orders",
         "total_customers",
-        as_double(exact_ratio("__rev", exact("total_orders"))).alias("avg_order_value"),
-        as_double(exact_pct(exact("__late"), exact("total_orders"))).alias("late_delivery_pct"),
+        ratio(as_double("__rev"), "total_orders").alias("avg_order_value"),
+        pct("__late", "total_orders").alias("late_delivery_pct"),
         "avg_review_score",
     )
 
@@ -398,7 +402,7 @@ def order_status_mix(orders_stg: DataFrame) -> DataFrame:
     s = orders_stg.groupBy("order_status").agg(F.count(F.lit(1)).alias("orders"))
     return s.select(
         "order_status", "orders",
-        as_double(exact_pct(exact("orders"), exact(F.sum("orders").over(Window.partitionBy())))).alias("share_pct"),
+        pct("orders", F.sum("orders").over(Window.partitionBy())).alias("share_pct"),
     )
 
 
@@ -462,7 +466,7 @@ def category_concentration(items_stg: DataFrame, products_stg: DataFrame, k: int
         "category_count",
         "top_category",
         as_double("__top").alias("top_category_revenue"),
-        as_double(exact_pct("__topk", "__all")).alias("top_k_share_pct"),
+        pct(as_double("__topk"), as_double("__all")).alias("top_k_share_pct"),
     )
 
 
