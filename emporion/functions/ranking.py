@@ -29,6 +29,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 1_000_000
+# Session setting that overrides ROWS_PER_BUCKET (rows one window task may hold).
+ROWS_PER_BUCKET_CONF = "emporion.rank.rowsPerBucket"
 MAX_BUCKETS = 512
 SAMPLE_PER_BUCKET = 64
 
@@ -72,7 +74,7 @@ def exact_positions(
     df: DataFrame,
     order: Sequence[tuple[str, bool]],
     pos_col: str = "__pos",
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
     seed: int = 17,
 ) -> tuple[DataFrame, int]:
     """Zero-based position of every row in ``order`` and the row count.
@@ -86,6 +88,12 @@ def exact_positions(
     return _with_positions(df, order, pos_col, n, rows_per_bucket, seed), n
 
 
+def _bucket_count(df: DataFrame, n: int, rows_per_bucket: int | None) -> int:
+    if rows_per_bucket is None:
+        rows_per_bucket = int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, str(ROWS_PER_BUCKET)))
+    return max(1, min(MAX_BUCKETS, math.ceil(n / rows_per_bucket)))
+
+
 def _sample_bounds(df, keys, n, buckets, seed):
     samples = {name: [] for name in keys}
     if buckets > 1:
@@ -110,6 +118,11 @@ def _position_column(out, name, key, ktype, picked, buckets, pos_col):
         for b in bounds_py
     ]
     bcol, kcol = f"__bucket_{name}", f"__key_{name}"
+    if not bounds:
+        # One bucket: the input holds at most ``rows_per_bucket`` rows, so a
+        # single ordered window is within one task's means.
+        pos = F.row_number().over(Window.orderBy(kcol)) - 1
+        return out.withColumn(kcol, key).withColumn(pos_col, pos.cast("bigint")).drop(kcol)
     out = out.withColumn(kcol, key).withColumn(bcol, _bucket_of(F.col(kcol), bounds))
     sizes = out.groupBy(bcol).agg(F.count(F.lit(1)).alias("__size"))
     offsets = sizes.select(
@@ -126,7 +139,7 @@ def _position_column(out, name, key, ktype, picked, buckets, pos_col):
 
 
 def _with_positions(df, order, pos_col, n, rows_per_bucket, seed):
-    buckets = max(1, min(MAX_BUCKETS, math.ceil(n / rows_per_bucket)))
+    buckets = _bucket_count(df, n, rows_per_bucket)
     key = _key_struct(order)
     ktype = df.select(key.alias("k")).schema["k"].dataType
     picked = _sample_bounds(df, {"k": key}, n, buckets, seed)["k"]
@@ -137,7 +150,7 @@ def exact_ntiles(
     df: DataFrame,
     specs: dict[str, Sequence[tuple[str, bool]]],
     tiles: int = 5,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
     seed: int = 17,
 ) -> DataFrame:
     """Add one tile column per entry of ``specs`` (output name -> sort order).
@@ -152,7 +165,7 @@ def exact_ntiles(
             df = df.withColumn(name, F.lit(None).cast("bigint"))
         return df
 
-    buckets = max(1, min(MAX_BUCKETS, math.ceil(n / rows_per_bucket)))
+    buckets = _bucket_count(df, n, rows_per_bucket)
     keys = {name: _key_struct(order) for name, order in specs.items()}
     key_types = {name: df.select(k.alias("k")).schema["k"].dataType for name, k in keys.items()}
     samples = _sample_bounds(df, keys, n, buckets, seed)

@@ -48,8 +48,11 @@ def checkpoint_root(spark: SparkSession, store: TableStore) -> str:
     return (d.rstrip("/") if d else f"{store.root}/_checkpoints")
 
 
-def _stream_id(source_dir: str, pattern: str) -> str:
-    return hashlib.sha1(f"{os.path.abspath(source_dir)}|{pattern}".encode()).hexdigest()[:12]
+def _stream_id(source_dir: str, pattern: str, store: TableStore) -> str:
+    """Key of one stream: its source and its output root, so a checkpoint
+    always pairs with the output it describes."""
+    key = f"{os.path.abspath(source_dir)}|{pattern}|{store.root}"
+    return hashlib.sha1(key.encode()).hexdigest()[:12]
 
 
 def read_event_stream(spark: SparkSession, source_dir: str, pattern: str = "web_events.parquet",
@@ -117,7 +120,7 @@ def stream_events_to_raw(spark: SparkSession, source_dir: str, store: TableStore
     file is processed, the table as committed.
     """
     store = store or TableStore(spark)
-    sid = _stream_id(source_dir, pattern)
+    sid = _stream_id(source_dir, pattern, store)
     sink = f"{store.root}/streams/{sid}/events"
     ckpt = f"{checkpoint_root(spark, store)}/emporion-events-load-{sid}"
     events = standardise_clickstream(read_event_stream(spark, source_dir, pattern, max_files_per_trigger))
@@ -139,7 +142,7 @@ def stream_visitor_day_partials(spark: SparkSession, source_dir: str, store: Tab
     """Roll each micro-batch of events up to per (visitor, day) partial
     counts and record them once per batch.  Returns the query and its log."""
     store = store or TableStore(spark)
-    sid = _stream_id(source_dir, pattern)
+    sid = _stream_id(source_dir, pattern, store)
     log = _partials_log(store, sid)
     ckpt = f"{checkpoint_root(spark, store)}/emporion-visitor-day-{sid}"
 
