@@ -203,10 +203,13 @@ def event_mix(events_stg: DataFrame) -> DataFrame:
     return s.select("event", "events", pct("events", total).alias("share_pct"))
 
 
-def approx_daily_unique_visitors(events_stg: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per day: exact event count and a HyperLogLog++ estimate of distinct
-    visitors (relative standard deviation ``rsd``)."""
+def approx_daily_unique_visitors(events_stg: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per day: exact event count and a HyperLogLog sketch estimate of
+    distinct visitors (2^``lg_k`` buckets, about 0.8 % relative standard
+    error at the default).  Sketches merge across partitions, so a day's
+    visitors are never gathered in one task, and repeated rows cannot change
+    the estimate."""
     return events_stg.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("visitor_id", rsd).alias("approx_unique_visitors"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("visitor_id", lg_k)).alias("approx_unique_visitors"),
     )

@@ -219,13 +219,25 @@ def raw_load_reconciliation(
     return out.withColumn("all_match", all_ok)
 
 
-def _profile_table(table: str, df: DataFrame, approx: bool, rsd: float) -> DataFrame:
+def sketch_input(c: str, dtype: str) -> Column:
+    """A column in a form the HLL sketch accepts, equal values staying equal:
+    floating-point numbers become their text (with -0.0 taken as 0.0)."""
+    if dtype in ("double", "float"):
+        return F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)).cast("string")
+    if dtype in ("string", "bigint", "int", "binary"):
+        return F.col(c)
+    return F.col(c).cast("string")
+
+
+def _profile_table(table: str, df: DataFrame, approx: bool, lg_k: int) -> DataFrame:
     cols = df.columns
+    types = dict(df.dtypes)
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(cols):
         aggs.append(count_where(F.col(c).isNull()).alias(f"__n{i}"))
         if approx:
-            aggs.append(F.approx_count_distinct(c, rsd).alias(f"__d{i}"))
+            sketch = F.hll_sketch_agg(sketch_input(c, types[c]), lg_k)
+            aggs.append(F.hll_sketch_estimate(sketch).alias(f"__d{i}"))
         else:
             aggs.append(F.count_distinct(c).alias(f"__d{i}"))
     a = df.agg(*aggs)
@@ -249,15 +261,17 @@ def _profile_table(table: str, df: DataFrame, approx: bool, rsd: float) -> DataF
     )
 
 
-def profile_columns(tables: Mapping[str, DataFrame], approx: bool = False, rsd: float = 0.01) -> DataFrame:
+def profile_columns(tables: Mapping[str, DataFrame], approx: bool = False, lg_k: int = 14) -> DataFrame:
     """Per table and column: rows, NULL count and share, distinct non-NULL
-    values (exact, or a HyperLogLog++ estimate when ``approx``).
+    values (exact, or a HyperLogLog sketch estimate when ``approx``).
 
     One aggregation pass per table.  Exact distinct counts over several
     columns make Spark expand each row once per column before the shuffle;
-    the approximate form keeps one fixed-size sketch per column instead.
+    the approximate form keeps one mergeable sketch of 2^``lg_k`` buckets per
+    column instead (relative standard error about 1.04 / 2^(lg_k/2), 0.8 % at
+    the default, and exact while a column has few distinct values).
     """
-    parts = [_profile_table(t, df, approx, rsd) for t, df in tables.items()]
+    parts = [_profile_table(t, df, approx, lg_k) for t, df in tables.items()]
     spark = next(iter(tables.values())).sparkSession
     dname = "approx_distinct" if approx else "distinct_count"
     return _rows(spark, parts, f"table_name string, column_name string, row_count bigint, null_count bigint, null_pct double, {dname} bigint")
