@@ -35,6 +35,19 @@ MAX_BUCKETS = 512
 SAMPLE_PER_BUCKET = 64
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` by writing it once to the cluster's shared
+    checkpoint folder (``spark.checkpoint.dir``), so the several passes that
+    follow read it back instead of recomputing its joins, and a lost executor
+    re-reads it rather than redoing them.  Without a checkpoint folder the
+    plan is returned unchanged and simply recomputed."""
+    try:
+        has_dir = df.sparkSession.sparkContext.getCheckpointDir() is not None
+    except Exception:
+        has_dir = False
+    return df.checkpoint(eager=True) if has_dir else df
+
+
 def _key_struct(order: Sequence[tuple[str, bool]]) -> Column:
     """A struct whose ascending order is the requested order.
 
@@ -76,13 +89,18 @@ def exact_positions(
     pos_col: str = "__pos",
     rows_per_bucket: int | None = None,
     seed: int = 17,
+    n: int | None = None,
 ) -> tuple[DataFrame, int]:
     """Zero-based position of every row in ``order`` and the row count.
 
     ``order`` must be a total order (end in a unique column).  Used for exact
-    medians and other order statistics without a single-task sort.
+    medians and other order statistics without a single-task sort.  Pass
+    ``n`` when the row count of ``df`` is already known (and ``df`` already
+    materialized) to save a pass.
     """
-    n = df.count()
+    if n is None:
+        df = materialize(df)
+        n = df.count()
     if n == 0:
         return df.withColumn(pos_col, F.lit(None).cast("bigint")), 0
     return _with_positions(df, order, pos_col, n, rows_per_bucket, seed), n
@@ -159,6 +177,7 @@ def exact_ntiles(
     total; the result is then the same as ``ntile(tiles)`` over that order,
     for any partitioning of ``df``.
     """
+    df = materialize(df)
     n = df.count()
     if n == 0:
         for name in specs:

@@ -154,13 +154,14 @@ def cohort_retention(orders: DataFrame, periods: int = 12) -> DataFrame:
     """Per first-purchase month and months since: active people, cohort size
     and retention percentage (offset 0 is always 100).
 
-    Each person's cohort is taken with a window partitioned by person, so the
-    orders are shuffled once, by person.
+    Orders are shuffled once, by person: each person's set of active months
+    (at most one entry per calendar month, de-duplicated map-side) gives both
+    the cohort (its earliest month) and the active offsets.
     """
-    o = orders.filter(F.col("customer_unique_id").isNotNull()).select(
-        "customer_unique_id", month_start("order_purchase_timestamp").alias("__m")
-    ).distinct()
-    o = o.withColumn("cohort_month", F.min("__m").over(Window.partitionBy("customer_unique_id")))
+    p = orders.filter(F.col("customer_unique_id").isNotNull()).groupBy("customer_unique_id").agg(
+        F.collect_set(month_start("order_purchase_timestamp")).alias("__months")
+    )
+    o = p.select(F.array_min("__months").alias("cohort_month"), F.explode("__months").alias("__m"))
     o = o.withColumn(
         "months_since_first",
         ((F.year("__m") - F.year("cohort_month")) * 12 + F.month("__m") - F.month("cohort_month")).cast("int"),

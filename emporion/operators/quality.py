@@ -192,6 +192,14 @@ def check_row_count(tables: Mapping[str, DataFrame], rules: Sequence[tuple[str,
     return _rows(spark, parts, "table_name string, row_count bigint, at_least bigint, exactly bigint, passed boolean")
 
 
+def value_counts(df: DataFrame, column) -> DataFrame:
+    """Rows and share of rows per value of ``column`` (a name or expression)."""
+    c = F.col(column) if isinstance(column, str) else column
+    s = df.groupBy(c.alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+    share = F.try_divide(F.col("rows").cast("double") * 100.0, F.sum("rows").over(Window.partitionBy()).cast("double"))
+    return s.select("value", "rows", share.alias("share_pct"))
+
+
 def violating_rows(df: DataFrame, violation: Column, columns: Sequence[str]) -> DataFrame:
     """The rows breaking a rule, for inspection."""
     return df.filter(violation).select(*columns)

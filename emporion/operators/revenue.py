@@ -32,7 +32,7 @@ from emporion.functions.columns import (
     r,
     ratio,
 )
-from emporion.functions.ranking import exact_positions
+from emporion.functions.ranking import exact_positions, materialize
 
 DEFAULT_CALENDAR = ("2016-09-01", "2018-10-01")
 
@@ -213,8 +213,8 @@ def top_category_trend(lines: DataFrame, k: int = 5) -> DataFrame:
     )
     growth = category_monthly_growth(lines)
     share = category_monthly_share(lines).select("month_start", "category_english", "revenue_share_pct")
-    # ``top`` holds at most a handful of category names (k plus ties).
-    t = growth.join(F.broadcast(top), "category_english", "inner").join(
+    # ``top`` is k category names plus ties; AQE broadcasts it once measured.
+    t = growth.join(top, "category_english", "inner").join(
         share, ["month_start", "category_english"], "inner"
     )
     return t.select(
@@ -332,33 +332,40 @@ def order_value_distribution(orders: DataFrame, cap: float = 1000, bins: int = 5
     """Equal-width histogram of delivered order values below ``cap`` (empty
     bins included, the maximum in the last bin) and their exact median.
 
-    The median is found by exact positions over buckets of the value order
-    (see :mod:`emporion.functions.ranking`), never by sorting in one task.
+    The qualifying values are materialized once; one small aggregate gives
+    their count, minimum and maximum, and the median comes from exact
+    positions over buckets of the value order (see
+    :mod:`emporion.functions.ranking`), never from a sort in one task.
     """
     spark = orders.sparkSession
-    v = delivered_orders(orders).filter(F.col("order_value") < F.lit(cap)).select(
-        "order_id", F.col("order_value").cast("double").alias("v")
+    v = materialize(
+        delivered_orders(orders)
+        .filter(F.col("order_value") < F.lit(cap))
+        .select("order_id", F.col("order_value").cast("double").alias("v"))
     )
-    positioned, n = exact_positions(v, [("v", True), ("order_id", True)])
+    stats = v.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    n = stats["n"]
     if n == 0:
-        return spark.createDataFrame([], "bin int, bin_start double, bin_end double, order_count bigint, median_order_value double")
-    lo_i, hi_i = (n - 1) // 2, n // 2
-    median = positioned.filter(F.col("__pos").isin(lo_i, hi_i)).select(F.avg("v")).scalar()
-    lo = v.select(F.min("v")).scalar()
-    hi = v.select(F.max("v")).scalar()
-    w = (hi - lo) / F.lit(float(bins))
-    raw_bin = F.floor((F.col("v") - lo) / w) + 1
-    b = F.when(w > 0, F.least(raw_bin, F.lit(bins))).otherwise(F.lit(1)).cast("int")
+        return spark.createDataFrame(
+            [], "bin int, bin_start double, bin_end double, order_count bigint, median_order_value double"
+        )
+    positioned, _ = exact_positions(v, [("v", True), ("order_id", True)], n=n)
+    middle = ((n - 1) // 2, n // 2)
+    median = positioned.filter(F.col("__pos").isin(*middle)).agg(F.avg("v")).first()[0]
+    lo, hi = stats["lo"], stats["hi"]
+    w = (hi - lo) / bins
+    raw_bin = F.floor((F.col("v") - F.lit(lo)) / F.lit(w)) + 1 if w > 0 else F.lit(1)
+    b = F.least(raw_bin, F.lit(bins)).cast("int")
     counts = v.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("order_count"))
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     # ``counts`` has at most ``bins`` rows.
     g = grid.join(F.broadcast(counts), "bin", "left")
     return g.select(
         "bin",
-        (lo + (F.col("bin") - 1) * w).alias("bin_start"),
-        (lo + F.col("bin") * w).alias("bin_end"),
+        (F.lit(lo) + (F.col("bin") - 1) * F.lit(w)).alias("bin_start"),
+        (F.lit(lo) + F.col("bin") * F.lit(w)).alias("bin_end"),
         F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count"),
-        median.cast("double").alias("median_order_value"),
+        F.lit(float(median)).alias("median_order_value"),
     )
 
 

@@ -94,14 +94,14 @@ def stg_sellers(sellers: DataFrame, fold_accents: bool = False) -> DataFrame:
 def stg_products(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Products with local and English category names, each defaulting on its own.
 
-    The translation table is a fixed list of category keys (tens of rows), so
-    it is broadcast and the product table is never shuffled for this lookup.
+    The translation table is a short list of category keys; Spark's size
+    check broadcasts it, so the product table is not shuffled for the lookup.
     """
     t = translation.select(
         F.col("product_category_name").alias("__cat"),
         F.col("product_category_name_english").alias("__cat_en"),
     )
-    p = products.join(F.broadcast(t), products["product_category_name"] == t["__cat"], "left")
+    p = products.join(t, products["product_category_name"] == t["__cat"], "left")
     return p.select(
         "product_id",
         F.coalesce("product_category_name", F.lit(UNCATEGORIZED)).alias("product_category_name_pt"),

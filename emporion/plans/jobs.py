@@ -22,6 +22,10 @@ from emporion.sources.tables import RawTables, read_table
 log = logging.getLogger(__name__)
 
 LAYERS = ("staging", "intermediate", "marts")
+MART_NAMES = (
+    "fact_orders", "fact_order_item", "fact_rfm", "fact_events", "fact_marketing",
+    "dim_customer", "dim_product", "dim_date",
+)
 
 
 def load_order_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,13 +128,23 @@ def raw_load_reconciliation(spark: SparkSession, data_dir: str, expected: dict |
 def build_warehouse(spark: SparkSession, data_dir: str, today=None) -> DataFrame:
     """The whole build: load raw tables, publish the layers, run the quality
     suite and export the marts.  One row per step and object with its row
-    count or check verdict."""
+    count or check verdict.
+
+    Marts are computed once, when published; the tests and the export read
+    the published tables back instead of recomputing them.
+    """
     store = TableStore(spark)
     loaded = load_raw_tables(spark, data_dir, store)
     wh = Warehouse(spark, data_dir, raw=StoreRawTables(store))
     publish_layers(wh, store)
-    checks = store.write(quality_suite(wh, today), "reports", "quality")[0]
-    exported = export_marts_to(wh, store)
+    published = {name: store.read("marts", name) for name in MART_NAMES}
+    tested = {n: df for n, df in published.items() if n != "dim_date"}
+    suite = Q.warehouse_quality_suite(wh.raw.all(), tested, today)
+    checks = store.write(suite, "reports", "quality")[0]
+    report = []
+    for name, df in published.items():
+        report.append((name, store.write(df, "export", name)[1]))
+    exported = spark.createDataFrame(report, "mart_name string, row_count bigint")
     q = spark.read.parquet(checks).select(
         F.lit("test").alias("step"),
         F.concat_ws(".", "table_name", "check_name", "column_name").alias("name"),
