@@ -55,21 +55,27 @@ def order_value(items: DataFrame) -> DataFrame:
 def enriched_orders(
     orders_stg: DataFrame,
     items_stg: DataFrame,
-    customers_stg: DataFrame,
+    customers_stg: DataFrame | None,
     payments_int: DataFrame | None,
+    review_scores: DataFrame | None = None,
 ) -> DataFrame:
-    """Staged orders with buyer, item totals and payment summary, plus the
-    internal columns later marts need (exact ``order_value``, ``first_seller_id``,
-    buyer zip).  Orders without lines get zero totals.
-
-    ``payments_int`` may be None for analyses that need no payment fields, so
-    their plans skip that join entirely.
+    """Staged orders with item totals and, when given, payment summary, mean
+    review score and buyer, plus the internal columns later marts need (exact
+    ``order_value``, ``first_seller_id``, buyer zip).  Orders without lines
+    get zero totals.
+
+    All joins on ``order_id`` come first, so they share one partitioning of
+    the orders; the buyer join on ``customer_id`` comes last.  Parts an
+    analysis does not need are passed as None and their joins are skipped.
     """
     totals = order_item_totals(items_stg)
     o = orders_stg.join(totals, "order_id", "left")
     if payments_int is not None:
         o = o.join(payments_int, "order_id", "left")
-    o = o.join(customers_stg, "customer_id", "left")
+    if review_scores is not None:
+        o = o.join(review_scores, "order_id", "left")
+    if customers_stg is not None:
+        o = o.join(customers_stg, "customer_id", "left")
     zero = F.lit(0).cast("decimal(28,2)")
     product = F.coalesce(F.col("__product"), zero)
     freight = F.coalesce(F.col("__freight"), zero)

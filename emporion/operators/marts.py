@@ -26,10 +26,13 @@ def order_review_scores(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("order_id").agg(F.avg("review_score").alias("review_score"))
 
 
-def order_facts(enriched: DataFrame, reviews: DataFrame) -> DataFrame:
+def order_facts(enriched: DataFrame, reviews: DataFrame | None = None) -> DataFrame:
     """Enriched orders with dates, first seller, mean review and sentiment,
-    keeping the internal columns (exact ``order_value``, zip, timestamps)."""
-    f = enriched.join(order_review_scores(reviews), "order_id", "left")
+    keeping the internal columns (exact ``order_value``, zip, timestamps).
+
+    Pass ``reviews`` only when ``enriched`` has no ``review_score`` yet; it is
+    better joined inside :func:`enriched_orders`, before the buyer join."""
+    f = enriched if reviews is None else enriched.join(order_review_scores(reviews), "order_id", "left")
     score = F.col("review_score")
     return f.withColumns({
         "seller_id": F.col("first_seller_id"),
@@ -41,7 +44,7 @@ def order_facts(enriched: DataFrame, reviews: DataFrame) -> DataFrame:
     })
 
 
-def fact_orders(enriched: DataFrame, reviews: DataFrame) -> DataFrame:
+def fact_orders(enriched: DataFrame, reviews: DataFrame | None = None) -> DataFrame:
     """One row per staged order with person, seller, dates, totals, payment,
     delivery and review measures."""
     return order_facts(enriched, reviews).select(*FACT_ORDERS_COLUMNS)

@@ -50,27 +50,26 @@ def delivered_orders(orders: DataFrame) -> DataFrame:
 # KPI summary
 
 
-def _kpi_aggs():
+def _kpi_sums():
     return [
-        F.count("order_id").alias("total_orders"),
-        F.count_distinct("customer_unique_id").alias("unique_customers"),
-        F.sum("order_value").alias("__revenue"),
-        mean("order_value").alias("__aov"),
-        F.avg("review_score").alias("__review"),
-        count_where(F.col("is_late_delivery")).alias("__late"),
+        F.sum("__orders").alias("total_orders"),
+        F.sum("__rev").alias("__revenue"),
+        F.sum("__rs").alias("__rs"),
+        F.sum("__rn").alias("__rn"),
+        F.sum("__late").alias("__late"),
     ]
 
 
 def _kpi_columns():
     rev, cust, orders = F.col("__revenue"), exact("unique_customers"), exact("total_orders")
     return [
-        "total_orders",
-        "unique_customers",
+        F.col("total_orders").cast("bigint").alias("total_orders"),
+        F.col("unique_customers").cast("bigint").alias("unique_customers"),
         r(rev, 2).alias("total_revenue"),
-        r("__aov", 2).alias("avg_order_value"),
+        r(exact_ratio(rev, orders), 2).alias("avg_order_value"),
         r(exact_ratio(rev, cust), 2).alias("revenue_per_customer"),
         r(exact_ratio(orders, cust), 2).alias("avg_order_frequency"),
-        r("__review", 2).alias("avg_review_score"),
+        r(exact_ratio("__rs", "__rn"), 2).alias("avg_review_score"),
         r(exact_pct(exact("__late"), orders), 2).alias("late_delivery_pct"),
     ]
 
@@ -78,23 +77,38 @@ def _kpi_columns():
 def kpi_summary(orders: DataFrame) -> DataFrame:
     """Headline figures over valid orders: an ``Overall`` row, then one
     ``YYYY-MM`` row per purchase month with the previous month's rounded
-    revenue and the growth over it."""
+    revenue and the growth over it.
+
+    Valid orders are rolled up once to (month, person); the monthly rows and
+    the overall row (which first merges each person's months, so a person
+    counts once) are both built from that roll-up, so the joins beneath it
+    run once and no distinct aggregate is needed.
+    """
     v = valid_orders(orders)
-    overall = v.agg(*_kpi_aggs()).select(F.lit("Overall").alias("time_period"), *_kpi_columns())
-    monthly = (
-        v.groupBy(F.date_format("order_purchase_timestamp", "yyyy-MM").alias("time_period"))
-        .agg(*_kpi_aggs())
-        .select("time_period", *_kpi_columns())
+    mp = v.groupBy(
+        F.date_format("order_purchase_timestamp", "yyyy-MM").alias("time_period"), "customer_unique_id"
+    ).agg(
+        F.count(F.lit(1)).alias("__orders"),
+        F.sum("order_value").alias("__rev"),
+        F.sum("review_score").alias("__rs"),
+        F.count("review_score").alias("__rn"),
+        count_where(F.col("is_late_delivery")).alias("__late"),
+    )
+    monthly = mp.groupBy("time_period").agg(
+        *_kpi_sums(), F.count("customer_unique_id").alias("unique_customers")
+    ).select("time_period", *_kpi_columns())
+    people = mp.groupBy("customer_unique_id").agg(*[F.sum(c).alias(c) for c in ("__orders", "__rev", "__rs", "__rn", "__late")])
+    overall = people.agg(*_kpi_sums(), F.count("customer_unique_id").alias("unique_customers")).select(
+        F.lit("Overall").alias("time_period"), *_kpi_columns()
     )
     w = Window.orderBy("time_period")
-    rounded = F.round(F.col("__revenue_r"), 2)
     monthly = (
         monthly.withColumn("__revenue_r", F.col("total_revenue").cast("decimal(30,2)"))
         .withColumn("__prev", F.lag("__revenue_r").over(w))
         .select(
             *[c for c in monthly.columns],
             as_double("__prev").alias("prev_month_revenue"),
-            r(exact_pct(rounded - F.col("__prev"), F.col("__prev")), 2).alias("revenue_growth_pct"),
+            r(exact_pct(F.col("__revenue_r") - F.col("__prev"), F.col("__prev")), 2).alias("revenue_growth_pct"),
         )
     )
     overall = overall.withColumns({

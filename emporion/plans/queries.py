@@ -125,7 +125,7 @@ def kpi_summary(spark, data_dir):
 
 def _category_lines(spark, data_dir):
     wh = _wh(spark, data_dir)
-    return R.category_items(wh.orders_reviewed, wh.stg_order_items, wh.stg_products)
+    return R.category_items(wh.orders_core, wh.stg_order_items, wh.stg_products)
 
 
 def category_revenue(spark, data_dir):
@@ -154,11 +154,11 @@ def category_delivery_risk(spark, data_dir):
 
 
 def monthly_revenue(spark, data_dir):
-    return R.monthly_revenue(_wh(spark, data_dir).orders_valued)
+    return R.monthly_revenue(_wh(spark, data_dir).orders_core)
 
 
 def revenue_seasonality(spark, data_dir):
-    return R.revenue_seasonality(_wh(spark, data_dir).orders_valued)
+    return R.revenue_seasonality(_wh(spark, data_dir).orders_core)
 
 
 def top_states(spark, data_dir):
@@ -166,11 +166,11 @@ def top_states(spark, data_dir):
 
 
 def order_value_distribution(spark, data_dir):
-    return R.order_value_distribution(_wh(spark, data_dir).orders_valued)
+    return R.order_value_distribution(_wh(spark, data_dir).orders_core)
 
 
 def approx_order_value_quantiles(spark, data_dir):
-    return R.approx_order_value_quantiles(_wh(spark, data_dir).orders_valued)
+    return R.approx_order_value_quantiles(_wh(spark, data_dir).orders_core)
 
 
 def executive_kpis(spark, data_dir):
@@ -183,22 +183,16 @@ def order_status_mix(spark, data_dir):
 
 def review_score_trend(spark, data_dir):
     wh = _wh(spark, data_dir)
-    from emporion.operators.marts import order_review_scores
-
-    o = wh.stg_orders.join(order_review_scores(wh.stg_order_reviews), "order_id", "left")
-    return R.review_score_trend(o)
+    return R.review_score_trend(wh.stg_orders.join(wh.review_scores, "order_id", "left"))
 
 
 def review_by_lateness(spark, data_dir):
     wh = _wh(spark, data_dir)
-    from emporion.operators.marts import order_review_scores
-
-    o = wh.stg_orders.join(order_review_scores(wh.stg_order_reviews), "order_id", "left")
-    return R.review_by_lateness(o)
+    return R.review_by_lateness(wh.stg_orders.join(wh.review_scores, "order_id", "left"))
 
 
 def negative_order_values(spark, data_dir):
-    return R.negative_order_values(_wh(spark, data_dir).orders_valued)
+    return R.negative_order_values(_wh(spark, data_dir).orders_core)
 
 
 def top_categories_by_price(spark, data_dir):
@@ -213,9 +207,7 @@ def category_concentration(spark, data_dir):
 
 def category_review_scores(spark, data_dir):
     wh = _wh(spark, data_dir)
-    from emporion.operators.marts import order_review_scores
-
-    o = wh.stg_orders.join(order_review_scores(wh.stg_order_reviews), "order_id", "inner")
+    o = wh.stg_orders.join(wh.review_scores, "order_id", "inner")
     return R.category_review_scores(o, wh.stg_order_items, wh.stg_products)
 
 
@@ -248,7 +240,9 @@ def rfm_revenue_concentration(spark, data_dir):
 
 
 def cohort_retention(spark, data_dir):
-    return C.cohort_retention(_wh(spark, data_dir).orders_valued)
+    wh = _wh(spark, data_dir)
+    people = wh.stg_customers.select("customer_id", "customer_unique_id")
+    return C.cohort_retention(wh.stg_orders.join(people, "customer_id", "left"))
 
 
 def cohort_matrix(spark, data_dir):

@@ -70,6 +70,10 @@ class Warehouse:
     def int_order_payments(self) -> DataFrame:
         return I.int_order_payments(self.stg_order_payments)
 
+    @cached_property
+    def review_scores(self) -> DataFrame:
+        return M.order_review_scores(self.stg_order_reviews)
+
     @cached_property
     def enriched(self) -> DataFrame:
         """Enriched orders with internal columns (exact value, first seller, zip)."""
@@ -77,6 +81,13 @@ class Warehouse:
             self.stg_orders, self.stg_order_items, self.stg_customers, self.int_order_payments
         )
 
+    @cached_property
+    def orders_core(self) -> DataFrame:
+        """Staged orders with item totals, mean review and dates; no buyer or
+        payment join, for analyses that need neither."""
+        return M.order_facts(I.enriched_orders(
+            self.stg_orders, self.stg_order_items, None, None, self.review_scores))
+
     @cached_property
     def orders_valued(self) -> DataFrame:
         """Staged orders with buyer and item totals but no payment join."""
@@ -85,7 +96,8 @@ class Warehouse:
     @cached_property
     def orders_reviewed(self) -> DataFrame:
         """:attr:`orders_valued` plus dates, first seller and mean review score."""
-        return M.order_facts(self.orders_valued, self.stg_order_reviews)
+        return M.order_facts(I.enriched_orders(
+            self.stg_orders, self.stg_order_items, self.stg_customers, None, self.review_scores))
 
     @cached_property
     def int_orders_enriched(self) -> DataFrame:
@@ -103,7 +115,9 @@ class Warehouse:
     @cached_property
     def order_facts(self) -> DataFrame:
         """Order fact with internal columns, for analyses."""
-        return M.order_facts(self.enriched, self.stg_order_reviews)
+        return M.order_facts(I.enriched_orders(
+            self.stg_orders, self.stg_order_items, self.stg_customers, self.int_order_payments,
+            self.review_scores))
 
     @cached_property
     def fact_orders(self) -> DataFrame:
