@@ -456,11 +456,24 @@ def item_categories(items_stg: DataFrame, products_stg: DataFrame) -> DataFrame:
     return items_stg.join(p, "product_id", "inner")
 
 
+def _category_sums(items_stg: DataFrame, products_stg: DataFrame, value) -> DataFrame:
+    """Exact sum of ``value`` per English category over all item lines whose
+    product exists.
+
+    Lines are summed per product first, so the join sees one row per sold
+    product and a best-seller holding a large share of all lines is
+    collapsed map-side before any shuffle.
+    """
+    per_product = items_stg.groupBy("product_id").agg(F.sum(value).alias("__v"))
+    p = products_stg.select("product_id", F.col("product_category_name_en").alias("category_english"))
+    return per_product.join(p, "product_id", "inner").groupBy("category_english").agg(
+        F.sum("__v").alias("__v")
+    )
+
+
 def top_categories_by_price(items_stg: DataFrame, products_stg: DataFrame, k: int = 15) -> DataFrame:
     """The k categories with the highest summed price over all lines."""
-    c = item_categories(items_stg, products_stg).groupBy("category_english").agg(
-        F.sum(money("price")).alias("__p")
-    )
+    c = _category_sums(items_stg, products_stg, money("price")).withColumnRenamed("__v", "__p")
     return (
         c.orderBy(F.desc("__p"), F.asc("category_english"))
         .limit(k)
@@ -470,8 +483,8 @@ def top_categories_by_price(items_stg: DataFrame, products_stg: DataFrame, k: in
 
 def category_concentration(items_stg: DataFrame, products_stg: DataFrame, k: int = 3) -> DataFrame:
     """How revenue concentrates in categories: count, top category, top-k share."""
-    c = item_categories(items_stg, products_stg).groupBy("category_english").agg(
-        F.sum(money("price") + money("freight_value")).alias("__rev")
+    c = _category_sums(items_stg, products_stg, money("price") + money("freight_value")).withColumnRenamed(
+        "__v", "__rev"
     )
     ranked = c.withColumn(
         "__rn", F.row_number().over(Window.orderBy(F.desc("__rev"), F.asc("category_english")))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emporion.operators import behavior as B
 from emporion.operators import customers as C
 from emporion.operators import marketing as MK
+from emporion.operators import operations as OP
 from emporion.operators import quality as Q
 from emporion.operators import revenue as R
 from emporion.operators import staging as S
@@ -384,3 +385,19 @@ def raw_profile(spark, data_dir):
 
 def approx_column_profile(spark, data_dir):
     return Q.profile_columns(_raw(spark, data_dir), approx=True)
+
+
+# operations ---------------------------------------------------------------------------------
+
+def delivery_lead_times(spark, data_dir):
+    return OP.delivery_lead_times(_wh(spark, data_dir).stg_orders)
+
+
+def seller_performance(spark, data_dir):
+    wh = _wh(spark, data_dir)
+    orders = wh.stg_orders.join(wh.review_scores, "order_id", "left")
+    return OP.seller_performance(orders, wh.stg_order_items, wh.stg_sellers)
+
+
+def payment_mix(spark, data_dir):
+    return OP.payment_mix(_wh(spark, data_dir).stg_order_payments)
