@@ -217,23 +217,29 @@ def category_monthly_share(lines: DataFrame) -> DataFrame:
 
 def top_category_trend(lines: DataFrame, k: int = 5) -> DataFrame:
     """Monthly revenue, share and growth for categories ranked <= k by total
-    revenue (ties can give more than k); shares are taken before the cut."""
-    top = (
-        lines.groupBy("category_english")
-        .agg(F.sum("line_revenue").alias("__total"))
-        .withColumn("__rank", F.rank().over(Window.orderBy(F.desc("__total"))))
-        .filter(F.col("__rank") <= k)
-        .select("category_english")
-    )
-    growth = category_monthly_growth(lines)
-    share = category_monthly_share(lines).select("month_start", "category_english", "revenue_share_pct")
+    revenue (ties can give more than k); shares are taken before the cut.
+
+    Everything comes from one per-(month, category) roll-up of the lines: a
+    category's total is the exact sum of its monthly sums, and the ranking
+    runs over one row per category.
+    """
+    m = _category_months(lines)
+    totals = m.groupBy("category_english").agg(F.sum("__rev").alias("__total"))
+    top = totals.withColumn("__rank", F.rank().over(Window.orderBy(F.desc("__total")))).filter(
+        F.col("__rank") <= k
+    ).select("category_english")
+    prev = F.lag("__rev_r").over(Window.partitionBy("category_english").orderBy("month_start"))
+    month_total = F.sum("__rev_r").over(Window.partitionBy("month_start"))
+    g = m.withColumns({"__prev": prev, "__share": exact_pct("__rev_r", month_total)})
     # ``top`` is k category names plus ties; AQE broadcasts it once measured.
-    t = growth.join(top, "category_english", "inner").join(
-        share, ["month_start", "category_english"], "inner"
-    )
+    t = g.join(top, "category_english", "inner")
     return t.select(
-        "month_start", "category_english", "monthly_revenue", "revenue_share_pct",
-        "prev_month_revenue", "mom_growth_pct",
+        "month_start",
+        "category_english",
+        as_double("__rev_r").alias("monthly_revenue"),
+        r("__share", 2).alias("revenue_share_pct"),
+        as_double("__prev").alias("prev_month_revenue"),
+        r(exact_pct(F.col("__rev_r") - F.col("__prev"), F.col("__prev")), 2).alias("mom_growth_pct"),
     )
 
 
