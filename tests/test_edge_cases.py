@@ -278,3 +278,27 @@ def test_rounding_is_half_away_from_zero(spark):
     row = df.select(r("a", 2).alias("a"), r("b", 2).alias("b"), r("c", 2).alias("c")).collect()[0]
     assert (row["a"], row["b"], row["c"]) == (147.46, 1.01, -0.13)
     assert df.select(r(F.lit(3.4149996), 2)).collect()[0][0] == 3.41
+
+
+def test_row_rules_against_brute_force(spark, sf001):
+    from emporion.operators import quality as Q
+    from emporion.sources.tables import read_table
+
+    events = read_table(spark, sf001, "web_events")
+    orders = read_table(spark, sf001, "shop_orders")
+    today = "2017-06-30"
+    got = {r["rule_name"]: (r["observed"], r["passed"]) for r in Q.check_row_rule(events, orders, today).collect()}
+    per_day = {}
+    for r in events.collect():
+        day = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=r["timestamp"])
+        label = r["event"].strip().lower()
+        v, t = per_day.get(day.date(), (0, 0))
+        per_day[day.date()] = (v + (label == "view"), t + (label == "transaction"))
+    days = sum(1 for v, t in per_day.values() if t > v)
+    future = sum(
+        1 for r in orders.collect()
+        if r["order_status"] not in (None, "canceled", "unavailable")
+        and r["order_purchase_timestamp"][:10] > today
+    )
+    assert got == {"transactions_exceed_views": (days, days == 0), "future_order_date": (future, future == 0)}
+    assert future > 0
