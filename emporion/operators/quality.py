@@ -56,32 +56,54 @@ def _rows(spark: SparkSession, parts: list[DataFrame], schema: str) -> DataFrame
     return out
 
 
-def _stack(agg_row: DataFrame, table: str, check: str, observed: Mapping[str, str]) -> DataFrame:
-    """Turn one aggregate row with a column per rule into one row per rule."""
+def _stack(agg_row: DataFrame, table: str, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """Turn one aggregate row with a column per rule into one row per rule;
+    ``rules`` lists (check name, column name, aggregate column alias)."""
     items = [
-        F.struct(F.lit(name).alias("column_name"), F.col(alias).cast("bigint").alias("observed"))
-        for name, alias in observed.items()
+        F.struct(
+            F.lit(check).alias("check_name"),
+            F.lit(name).alias("column_name"),
+            F.col(alias).cast("bigint").alias("observed"),
+        )
+        for check, name, alias in rules
     ]
     return agg_row.select(F.inline(F.array(*items))).select(
         F.lit(table).alias("table_name"),
-        F.lit(check).alias("check_name"),
+        "check_name",
         "column_name",
         "observed",
         (F.col("observed") == 0).alias("passed"),
     )
 
 
-def check_not_null(tables: Mapping[str, DataFrame], rules: Mapping[str, Sequence[str]] = NOT_NULL_RULES) -> DataFrame:
-    """NULL count per listed column (repeats counted); passes at zero."""
+def count_violations(tables: Mapping[str, DataFrame], rules: Sequence[tuple[str, str, str, Column]]) -> DataFrame:
+    """Rows breaking each rule, with every rule on a table counted in one
+    aggregation pass over that table.
+
+    ``rules`` lists (table, check name, column name, violation), where the
+    violation is a boolean expression over the table's rows.
+    """
+    by_table: dict[str, list] = {}
+    for table, check, column, violation in rules:
+        by_table.setdefault(table, []).append((check, column, violation))
     parts = []
-    for table, columns in rules.items():
-        df = tables[table]
-        aliases = {c: f"__n{i}" for i, c in enumerate(columns)}
-        agg = df.agg(*[count_where(F.col(c).isNull()).alias(a) for c, a in aliases.items()])
-        parts.append(_stack(agg, table, "not_null", aliases))
+    for table, rs in by_table.items():
+        aliases = [f"__o{i}" for i in range(len(rs))]
+        agg = tables[table].agg(*[count_where(v).alias(a) for (_, _, v), a in zip(rs, aliases)])
+        parts.append(_stack(agg, table, [(c, n, a) for (c, n, _), a in zip(rs, aliases)]))
     return _rows(next(iter(tables.values())).sparkSession, parts, CHECK_COLUMNS)
 
 
+def not_null_rules(rules: Mapping[str, Sequence[str]] = NOT_NULL_RULES):
+    return [(t, "not_null", c, F.col(c).isNull()) for t, cols in rules.items() for c in cols]
+
+
+def check_not_null(tables: Mapping[str, DataFrame], rules: Mapping[str, Sequence[str]] = NOT_NULL_RULES) -> DataFrame:
+    """NULL count per listed column (repeats counted); passes at zero.
+    Empty text is not NULL."""
+    return count_violations(tables, not_null_rules(rules))
+
+
 def check_unique(tables: Mapping[str, DataFrame], rules: Iterable[tuple[str, Sequence[str]]] = UNIQUE_RULES) -> DataFrame:
     """Number of key values held by more than one row; rows with a NULL key
     column are ignored (NULLs are the not-null check's concern)."""
@@ -91,31 +113,34 @@ def check_unique(tables: Mapping[str, DataFrame], rules: Iterable[tuple[str, Seq
         k = df.select(*key).dropna(how="any")
         dup = k.groupBy(*key).agg(F.count(F.lit(1)).alias("__c")).filter(F.col("__c") > 1)
         agg = dup.agg(F.count(F.lit(1)).alias("__o"))
-        parts.append(_stack(agg, table, "unique", {",".join(key): "__o"}))
+        parts.append(_stack(agg, table, [("unique", ",".join(key), "__o")]))
     return _rows(next(iter(tables.values())).sparkSession, parts, CHECK_COLUMNS)
 
 
-def accepted_values_rules(tables: Mapping[str, DataFrame]):
-    """The project's value domains: (table, column, cleaned rows, column expr, allowed)."""
+# Allowed value sets: (table, column name, cleaned value, allowed values, rows the rule applies to).
+def accepted_values_spec():
     return [
-        ("shop_orders", "order_status", tables["shop_orders"].filter(is_staged()), F.col("order_status"), ORDER_STATUSES),
-        ("web_events", "event", tables["web_events"], event_label("event"), EVENT_TYPES),
-        ("campaigns", "channel", tables["campaigns"], F.col("channel"), CHANNELS),
-        ("order_payments", "payment_type", tables["order_payments"], F.col("payment_type"), PAYMENT_TYPES),
+        ("shop_orders", "order_status", F.col("order_status"), ORDER_STATUSES, is_staged()),
+        ("web_events", "event", event_label("event"), EVENT_TYPES, None),
+        ("campaigns", "channel", F.col("channel"), CHANNELS, None),
+        ("order_payments", "payment_type", F.col("payment_type"), PAYMENT_TYPES, None),
     ]
 
 
-def check_accepted_values(tables: Mapping[str, DataFrame], rules=None) -> DataFrame:
+def accepted_values_rules(spec=None):
+    out = []
+    for table, column, expr, allowed, where in (spec if spec is not None else accepted_values_spec()):
+        bad = expr.isNotNull() & ~expr.isin(list(allowed))
+        out.append((table, "accepted_values", column, bad if where is None else (where & bad)))
+    return out
+
+
+def check_accepted_values(tables: Mapping[str, DataFrame], spec=None) -> DataFrame:
     """Rows whose non-NULL value lies outside the allowed set (exact match)."""
-    rules = rules if rules is not None else accepted_values_rules(tables)
-    parts = []
-    for table, column, df, expr, allowed in rules:
-        agg = df.agg(count_where(expr.isNotNull() & ~expr.isin(list(allowed))).alias("__o"))
-        parts.append(_stack(agg, table, "accepted_values", {column: "__o"}))
-    return _rows(next(iter(tables.values())).sparkSession, parts, CHECK_COLUMNS)
+    return count_violations(tables, accepted_values_rules(spec))
 
 
-def range_rules():
+def range_spec():
     """(table, column name, value expression, low, high, low_inclusive, high_inclusive)."""
     year = F.year(F.col("order_purchase_timestamp").try_cast("timestamp_ntz"))
     return [
@@ -137,18 +162,14 @@ def _outside(expr: Column, low, high, low_inc: bool, high_inc: bool) -> Column:
     return expr.isNotNull() & bad
 
 
-def check_range(tables: Mapping[str, DataFrame], rules=None) -> DataFrame:
+def range_rules(spec=None):
+    return [(t, "range", c, _outside(e, lo, hi, li, hi_inc))
+            for t, c, e, lo, hi, li, hi_inc in (spec if spec is not None else range_spec())]
+
+
+def check_range(tables: Mapping[str, DataFrame], spec=None) -> DataFrame:
     """Rows with a non-NULL value outside numeric or date bounds, per rule."""
-    rules = rules if rules is not None else range_rules()
-    by_table: dict[str, dict] = {}
-    for table, column, expr, low, high, low_inc, high_inc in rules:
-        by_table.setdefault(table, {})[column] = _outside(expr, low, high, low_inc, high_inc)
-    parts = []
-    for table, conds in by_table.items():
-        aliases = {c: f"__o{i}" for i, c in enumerate(conds)}
-        agg = tables[table].agg(*[count_where(conds[c]).alias(a) for c, a in aliases.items()])
-        parts.append(_stack(agg, table, "range", aliases))
-    return _rows(next(iter(tables.values())).sparkSession, parts, CHECK_COLUMNS)
+    return count_violations(tables, range_rules(spec))
 
 
 def check_row_rule(events: DataFrame, orders: DataFrame, today=None) -> DataFrame:
@@ -298,7 +319,8 @@ def row_rule_checks(events: DataFrame, orders: DataFrame, today=None) -> DataFra
 
 def mart_checks(marts: Mapping[str, DataFrame]) -> DataFrame:
     """The tests the project asserts on its marts: keys filled and unique,
-    value domains, value bounds and cross-column rules."""
+    value domains, value bounds and cross-column rules; the row-level ones
+    share one pass per mart."""
     spark = next(iter(marts.values())).sparkSession
     not_null = {
         "fact_orders": ("order_id", "customer_unique_id", "order_date", "total_order_value"),
@@ -315,11 +337,9 @@ def mart_checks(marts: Mapping[str, DataFrame]) -> DataFrame:
         ("fact_rfm", ("customer_unique_id",)), ("fact_order_item", ("order_item_key",)),
     )
     accepted = [
-        ("dim_customer", "customer_segment", marts["dim_customer"], F.col("customer_segment"),
-         ("high_value", "mid_value", "low_value")),
-        ("fact_rfm", "segment", marts["fact_rfm"], F.col("segment"),
-         ("Champions", "Loyal", "Potential", "At Risk", "Lost")),
-        ("fact_marketing", "channel", marts["fact_marketing"], F.col("channel"), CHANNELS),
+        ("dim_customer", "customer_segment", F.col("customer_segment"), ("high_value", "mid_value", "low_value"), None),
+        ("fact_rfm", "segment", F.col("segment"), ("Champions", "Loyal", "Potential", "At Risk", "Lost"), None),
+        ("fact_marketing", "channel", F.col("channel"), CHANNELS, None),
     ]
     ranges = [
         ("fact_orders", "total_order_value", F.col("total_order_value"), 0, None, True, True),
@@ -329,35 +349,25 @@ def mart_checks(marts: Mapping[str, DataFrame]) -> DataFrame:
         ("fact_marketing", "roas", F.col("roas"), 0, None, False, True),
         ("fact_marketing", "spend", F.col("spend"), 0, None, False, True),
     ]
-    ev = marts["fact_events"].agg(
-        count_where(F.col("total_transactions") > F.col("total_views")).alias("observed")
-    ).select(
-        F.lit("fact_events").alias("table_name"), F.lit("row_rule").alias("check_name"),
-        F.lit("transactions_exceed_views").alias("column_name"), "observed", (F.col("observed") == 0).alias("passed"),
-    )
-    neg = marts["fact_orders"].agg(count_where(F.col("total_order_value") < 0).alias("observed")).select(
-        F.lit("fact_orders").alias("table_name"), F.lit("no_negative_value").alias("check_name"),
-        F.lit("total_order_value").alias("column_name"), "observed", (F.col("observed") == 0).alias("passed"),
+    rules = (
+        not_null_rules(not_null)
+        + accepted_values_rules(accepted)
+        + range_rules(ranges)
+        + [
+            ("fact_events", "row_rule", "transactions_exceed_views", F.col("total_transactions") > F.col("total_views")),
+            ("fact_orders", "no_negative_value", "total_order_value", F.col("total_order_value") < 0),
+        ]
     )
-    parts = [
-        check_not_null(marts, not_null),
-        check_unique(marts, unique),
-        check_accepted_values(marts, accepted),
-        check_range(marts, ranges),
-        ev,
-        neg,
-    ]
-    return _rows(spark, parts, CHECK_COLUMNS)
+    return _rows(spark, [count_violations(marts, rules), check_unique(marts, unique)], CHECK_COLUMNS)
 
 
 def warehouse_quality_suite(raw: Mapping[str, DataFrame], marts: Mapping[str, DataFrame], today=None) -> DataFrame:
-    """Every data test over raw/staged inputs and marts, one row per check."""
+    """Every data test over the raw tables and marts, one row per check.
+    Row-level rules on one table share one aggregation pass."""
     spark = next(iter(raw.values())).sparkSession
     parts = [
-        check_not_null(raw),
+        count_violations(raw, not_null_rules() + accepted_values_rules() + range_rules()),
         check_unique(raw),
-        check_accepted_values(raw),
-        check_range(raw),
         row_rule_checks(raw["web_events"], raw["shop_orders"], today),
         mart_checks(marts),
     ]
