@@ -17,13 +17,12 @@ from emporion.functions.columns import (
     count_where,
     exact,
     exact_pct,
-    label_rules,
     mean,
     month_start,
     pct,
     r,
 )
-from emporion.operators.marts import FIVE_SEGMENT_ORDER, fact_rfm, rfm_base, score_rfm
+from emporion.operators.marts import FIVE_SEGMENT_ORDER, fact_rfm, rfm_base, score_rfm, segment_by_rules
 
 # The eight analysis segments, in rule order.
 EIGHT_SEGMENTS = (
@@ -32,25 +31,27 @@ EIGHT_SEGMENTS = (
 )
 
 
-def eight_segment(R="r_score", F_="f_score", M="m_score"):
+# The analysis's eight-way rules, in the format of FIVE_SEGMENT_RULES.
+EIGHT_SEGMENT_RULES = (
+    ("Champions", {"r": (4, None), "f": (4, None), "m": (4, None)}),
+    ("Loyal Customers", {"r": (3, None), "f": (4, None)}),
+    ("New Customers", {"r": (4, None), "f": (1, 1)}),
+    ("Potential Loyalists", {"r": (3, None), "f": (2, 3), "m": (3, None)}),
+    ("Cannot Lose Them", {"r": (None, 2), "f": (4, None), "m": (4, None)}),
+    ("At Risk", {"r": (None, 2), "f": (3, None)}),
+    ("Lost", {"r": (None, 2), "f": (None, 2)}),
+)
+EIGHT_SEGMENT_DEFAULT = "Needs Attention"
+
+
+def eight_segment():
     """Eight-way RFM segment; the first matching rule wins."""
-    R, Fq, M = F.col(R), F.col(F_), F.col(M)
-    return label_rules(
-        [
-            ((R >= 4) & (Fq >= 4) & (M >= 4), "Champions"),
-            ((R >= 3) & (Fq >= 4), "Loyal Customers"),
-            ((R >= 4) & (Fq == 1), "New Customers"),
-            ((R >= 3) & Fq.between(2, 3) & (M >= 3), "Potential Loyalists"),
-            ((R <= 2) & (Fq >= 4) & (M >= 4), "Cannot Lose Them"),
-            ((R <= 2) & (Fq >= 3), "At Risk"),
-            ((R <= 2) & (Fq <= 2), "Lost"),
-        ],
-        "Needs Attention",
-    )
+    return segment_by_rules(EIGHT_SEGMENT_RULES, EIGHT_SEGMENT_DEFAULT)
 
 
 def rfm_customers(orders_raw: DataFrame, items_raw: DataFrame, buyers_raw: DataFrame,
-                  anchor=None, tiles: int = 5) -> DataFrame:
+                  anchor=None, tiles: int = 5, segments=EIGHT_SEGMENT_RULES,
+                  default_segment: str = EIGHT_SEGMENT_DEFAULT) -> DataFrame:
     """Eight-segment RFM over valid orders of known people.
 
     Recency counts days to ``anchor``; by default the latest purchase date of
@@ -76,7 +77,7 @@ def rfm_customers(orders_raw: DataFrame, items_raw: DataFrame, buyers_raw: DataF
         "customer_unique_id", "recency_days", "frequency",
         as_double("__monetary").alias("monetary"),
         "r_score", "f_score", "m_score", "rfm_score",
-        eight_segment().alias("customer_segment"),
+        segment_by_rules(segments, default_segment).alias("customer_segment"),
     )
 
 

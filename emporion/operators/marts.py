@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from emporion.functions.columns import as_double, label_rules, mean, money, pct, r
 from emporion.functions.ranking import exact_ntiles
 from emporion.operators.intermediate import customer_history, order_value
-from emporion.operators.staging import UNCATEGORIZED
 
 FACT_ORDERS_COLUMNS = (
     "order_id", "customer_unique_id", "seller_id", "order_date", "order_year", "order_month",
@@ -220,18 +219,35 @@ def score_rfm(base: DataFrame, tiles: int = 5) -> DataFrame:
     )
 
 
-def five_segment(R="r_score", M="m_score"):
+# RFM segment rules: (label, bounds) tried in order, first match wins; bounds
+# map a score ("r", "f", "m") to an inclusive (low, high) range, None = open.
+FIVE_SEGMENT_RULES = (
+    ("Champions", {"r": (4, None), "m": (4, None)}),
+    ("At Risk", {"r": (None, 2), "m": (4, None)}),
+    ("Loyal", {"r": (4, None), "m": (3, None)}),
+    ("Potential", {"r": (3, None), "m": (2, None)}),
+)
+FIVE_SEGMENT_DEFAULT = "Lost"
+
+
+def segment_by_rules(rules, default: str, scores=("r_score", "f_score", "m_score")):
+    """Label each scored row by the first rule whose score bounds hold."""
+    cols = dict(zip("rfm", (F.col(s) for s in scores)))
+    conditions = []
+    for label, bounds in rules:
+        cond = F.lit(True)
+        for score, (low, high) in bounds.items():
+            if low is not None:
+                cond = cond & (cols[score] >= low)
+            if high is not None:
+                cond = cond & (cols[score] <= high)
+        conditions.append((cond, label))
+    return label_rules(conditions, default)
+
+
+def five_segment():
     """The mart's five segments; frequency plays no part."""
-    R, M = F.col(R), F.col(M)
-    return label_rules(
-        [
-            ((R >= 4) & (M >= 4), "Champions"),
-            ((R <= 2) & (M >= 4), "At Risk"),
-            ((R >= 4) & (M >= 3), "Loyal"),
-            ((R >= 3) & (M >= 2), "Potential"),
-        ],
-        "Lost",
-    )
+    return segment_by_rules(FIVE_SEGMENT_RULES, FIVE_SEGMENT_DEFAULT)
 
 
 # Order of the five mart segments, best first.
@@ -241,7 +257,7 @@ DEFAULT_RFM_AS_OF = "2018-10-01"
 
 
 def fact_rfm(orders: DataFrame, items: DataFrame, buyers: DataFrame, as_of=DEFAULT_RFM_AS_OF,
-             tiles: int = 5) -> DataFrame:
+             tiles: int = 5, segments=FIVE_SEGMENT_RULES, default_segment: str = FIVE_SEGMENT_DEFAULT) -> DataFrame:
     """Recency, frequency and monetary quintiles per person over delivered
     orders (zero-value ones included), with a five-way segment.
 
@@ -257,5 +273,5 @@ def fact_rfm(orders: DataFrame, items: DataFrame, buyers: DataFrame, as_of=DEFAU
         "customer_unique_id", "last_order_date", "recency_days", "frequency",
         r("__monetary", 2).alias("monetary"),
         "r_score", "f_score", "m_score", "rfm_score",
-        five_segment().alias("segment"),
+        segment_by_rules(segments, default_segment).alias("segment"),
     )
