@@ -197,9 +197,13 @@ def activity_heatmap(events_stg: DataFrame) -> DataFrame:
 
 
 def event_mix(events_stg: DataFrame) -> DataFrame:
-    """Rows and share of rows per standardised event label."""
+    """Rows and share of rows per standardised event label.
+
+    The total is a scalar subquery (one partial count per task), so however
+    many distinct labels dirty data holds, no window gathers them in one task.
+    """
     s = events_stg.groupBy(F.col("event_type").alias("event")).agg(F.count(F.lit(1)).alias("events"))
-    total = F.sum("events").over(Window.partitionBy())
+    total = events_stg.select(F.count(F.lit(1))).scalar()
     return s.select("event", "events", pct("events", total).alias("share_pct"))
 
 

@@ -217,7 +217,8 @@ def value_counts(df: DataFrame, column) -> DataFrame:
     """Rows and share of rows per value of ``column`` (a name or expression)."""
     c = F.col(column) if isinstance(column, str) else column
     s = df.groupBy(c.alias("value")).agg(F.count(F.lit(1)).alias("rows"))
-    share = F.try_divide(F.col("rows").cast("double") * 100.0, F.sum("rows").over(Window.partitionBy()).cast("double"))
+    total = df.select(F.count(F.lit(1))).scalar()
+    share = F.try_divide(F.col("rows").cast("double") * 100.0, total.cast("double"))
     return s.select("value", "rows", share.alias("share_pct"))
 
 

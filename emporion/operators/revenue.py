@@ -427,10 +427,8 @@ def executive_kpis(orders: DataFrame, statuses=None) -> DataFrame:
 def order_status_mix(orders_stg: DataFrame) -> DataFrame:
     """Staged orders and their share per status."""
     s = orders_stg.groupBy("order_status").agg(F.count(F.lit(1)).alias("orders"))
-    return s.select(
-        "order_status", "orders",
-        pct("orders", F.sum("orders").over(Window.partitionBy())).alias("share_pct"),
-    )
+    total = orders_stg.select(F.count(F.lit(1))).scalar()
+    return s.select("order_status", "orders", pct("orders", total).alias("share_pct"))
 
 
 def review_score_trend(orders: DataFrame) -> DataFrame:
