@@ -10,7 +10,9 @@
   funnel, and rolling that up gives the daily funnel.  Rows arriving days
   late simply add to their own day; no watermark is needed and no state
   store grows with the number of visitor-days, because the running state is
-  the changelog itself.
+  the changelog itself.  :func:`compact_visitor_day` folds the changelog into
+  a snapshot now and then, so reads stay proportional to the visitor-days
+  plus the newest batches.
 
 Checkpoints go under ``spark.checkpoint.dir`` (read from the session); when
 it is unset they go under the table store's root.
@@ -96,20 +98,56 @@ class BatchLog:
             return
         df.write.mode("errorifexists").parquet(f"{bdir}/attempt={uuid.uuid4().hex}")
 
-    def read(self, schema: T.StructType) -> DataFrame:
-        spark = self.store.spark
+    def committed(self) -> dict[int, str]:
+        """Batch id -> path of its first complete attempt."""
         fs, p = self.store._fs_path(self.path)
-        paths = []
+        out = {}
         if fs.exists(p):
             for st in fs.listStatus(p):
-                if st.isDirectory() and st.getPath().getName().startswith("batch="):
+                name = st.getPath().getName()
+                if st.isDirectory() and name.startswith("batch="):
                     done = self._complete_attempts(st.getPath().toString())
                     if done:
-                        paths.append(done[0])
+                        out[int(name.split("=", 1)[1])] = done[0]
+        return out
+
+    def read(self, schema: T.StructType, after: int = -1, upto: int | None = None) -> DataFrame:
+        """Rows of every committed batch with an id above ``after`` (and at
+        most ``upto``)."""
+        spark = self.store.spark
+        paths = [
+            path for bid, path in sorted(self.committed().items())
+            if bid > after and (upto is None or bid <= upto)
+        ]
         if not paths:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(*paths)
 
+    def _snapshot_dir(self) -> str:
+        return f"{self.path}/_snapshots"
+
+    def latest_snapshot(self) -> tuple[int, str] | None:
+        """(last batch id covered, path) of the newest complete snapshot."""
+        fs, p = self.store._fs_path(self._snapshot_dir())
+        if not fs.exists(p):
+            return None
+        jvm = self.store.spark.sparkContext._jvm
+        best = None
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith("upto=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+            ):
+                upto = int(name.split("=", 1)[1].split("-", 1)[0])
+                if best is None or upto > best[0]:
+                    best = (upto, st.getPath().toString())
+        return best
+
+    def write_snapshot(self, df: DataFrame, upto: int) -> str:
+        path = f"{self._snapshot_dir()}/upto={upto:012d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
 
 def stream_events_to_raw(spark: SparkSession, source_dir: str, store: TableStore | None = None,
                          pattern: str = "web_events.parquet", trigger: dict | None = None,
@@ -157,9 +195,7 @@ def stream_visitor_day_partials(spark: SparkSession, source_dir: str, store: Tab
     return q, log
 
 
-def visitor_day_funnel(log: BatchLog) -> DataFrame:
-    """Current per visitor and day counts: the sum of all recorded partials."""
-    p = log.read(PARTIAL_SCHEMA)
+def _sum_partials(p: DataFrame) -> DataFrame:
     return p.groupBy("visitor_id", "event_date").agg(
         F.sum("view_count").alias("view_count"),
         F.sum("addtocart_count").alias("addtocart_count"),
@@ -168,6 +204,41 @@ def visitor_day_funnel(log: BatchLog) -> DataFrame:
     )
 
 
+def visitor_day_funnel(log: BatchLog) -> DataFrame:
+    """Current per visitor and day counts: the newest compacted snapshot plus
+    every partial recorded after it, summed per key."""
+    snap = log.latest_snapshot()
+    if snap is None:
+        return _sum_partials(log.read(PARTIAL_SCHEMA))
+    upto, path = snap
+    base = log.store.spark.read.schema(PARTIAL_SCHEMA).parquet(path)
+    return _sum_partials(base.unionByName(log.read(PARTIAL_SCHEMA, after=upto)))
+
+
+def compact_visitor_day(log: BatchLog) -> int | None:
+    """Fold the committed partials into a new snapshot, so later reads scan
+    one row per visitor-day plus only the batches recorded since.
+
+    The snapshot covers exactly the batches committed when compaction starts
+    (its name records the last one); batches committed meanwhile are read
+    after it, never twice.  Older snapshots and partials stay in place
+    (nothing is deleted); they are simply no longer read.  Returns the last
+    batch id covered, or None when there is nothing to compact.
+    """
+    batches = log.committed()
+    if not batches:
+        return None
+    upto = max(batches)
+    snap = log.latest_snapshot()
+    if snap is not None and snap[0] >= upto:
+        return snap[0]
+    parts = log.read(PARTIAL_SCHEMA, after=snap[0] if snap else -1, upto=upto)
+    if snap is not None:
+        parts = log.store.spark.read.schema(PARTIAL_SCHEMA).parquet(snap[1]).unionByName(parts)
+    log.write_snapshot(_sum_partials(parts).select(*PARTIAL_SCHEMA.fieldNames()), upto)
+    return upto
+
+
 def stream_clickstream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the clickstream into the raw events table; return the table."""
     return stream_events_to_raw(spark, data_dir)

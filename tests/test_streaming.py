@@ -67,3 +67,24 @@ def test_replayed_batch_is_recorded_once(spark, tmp_path):
     log.write(df, 0)
     log.write(df, 1)
     assert log.read(ST.PARTIAL_SCHEMA).count() == 2
+
+
+def test_compaction_keeps_totals(spark, sf001, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    src = tmp_path / "incoming"
+    src.mkdir()
+    ev = _split_source(spark, sf001, tmp_path, 3)
+    pattern = "*.web_events.parquet"
+    batch_vd = [tuple(r) for r in I.int_funnel_events(S.stg_events(ev)).collect()]
+    for i, name in enumerate(("part0", "part1", "part2")):
+        for f in (tmp_path / name).glob("*.parquet"):
+            f.rename(src / f"{name}.web_events.parquet")
+        _, log = ST.stream_visitor_day_partials(spark, str(src), store, pattern=pattern)
+        if i < 2:
+            assert ST.compact_visitor_day(log) is not None
+    cols = ["visitor_id", "event_date", "view_count", "addtocart_count", "transaction_count", "max_funnel_stage"]
+    got = [tuple(r) for r in ST.visitor_day_funnel(log).select(*cols).collect()]
+    assert not diff_rows(got, batch_vd)
+    assert ST.compact_visitor_day(log) == max(log.committed())
+    got = [tuple(r) for r in ST.visitor_day_funnel(log).select(*cols).collect()]
+    assert not diff_rows(got, batch_vd)
