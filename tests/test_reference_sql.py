@@ -8,6 +8,7 @@ import pytest
 from compare import diff_rows, duckdb_views
 from conftest import data_dir
 from emporion.operators import reference_sql
+from emporion.plans import jobs as J
 from emporion.plans import queries as Q
 from emporion.streaming import clickstream as ST
 
@@ -24,7 +25,7 @@ def _con(folder):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_query_matches_reference_sql(spark, name, folder):
-    fn = getattr(Q, name, None) or getattr(ST, name)
+    fn = getattr(Q, name, None) or getattr(J, name, None) or getattr(ST, name)
     df = fn(spark, data_dir(folder))
     con = _con(folder)
     expected = con.execute(SQL[name]).fetchall()
