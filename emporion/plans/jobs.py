@@ -80,6 +80,7 @@ def publish_layers(wh: Warehouse, store: TableStore) -> DataFrame:
 
 
 def publish_warehouse_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw tables and publish the staging, intermediate and mart layers; return the listing."""
     store = TableStore(spark)
     load_raw_tables(spark, data_dir, store)
     return publish_layers(Warehouse(spark, data_dir, raw=StoreRawTables(store)), store)
@@ -96,6 +97,7 @@ def export_marts_to(wh: Warehouse, out: TableStore, layer: str = "export") -> Da
 
 
 def export_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the eight marts to Parquet folders and report rows per mart."""
     return export_marts_to(Warehouse(spark, data_dir), TableStore(spark))
 
 
