@@ -43,9 +43,30 @@ def load_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.load_campaigns(spark, read_table(spark, data_dir, "campaigns"), TableStore(spark))
 
 
+# Raw tables stored bucketed on their join key, so the order-level joins and
+# roll-ups of the build read co-located data instead of shuffling it.
+RAW_BUCKET_KEYS = {
+    "shop_orders": ["order_id"],
+    "order_items": ["order_id"],
+    "order_payments": ["order_id"],
+    "order_reviews": ["order_id"],
+    "buyers": ["customer_id"],
+}
+BUCKETS_CONF = "emporion.raw.buckets"
+
+
+def raw_buckets(spark: SparkSession) -> int:
+    """Buckets per raw table: ``emporion.raw.buckets``, else the session's
+    shuffle partition count."""
+    return int(spark.conf.get(BUCKETS_CONF, spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def load_raw_tables(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
-    """Copy every raw source unchanged into the store (the warehouse's raw layer)."""
-    return L.load_order_tables(spark, data_dir, store, tables=RAW_TABLES)
+    """Copy every raw source unchanged into the store (the warehouse's raw
+    layer), order-grain tables bucketed by order id and buyers by buyer id."""
+    n = raw_buckets(spark)
+    buckets = {t: (n, cols) for t, cols in RAW_BUCKET_KEYS.items()}
+    return L.load_order_tables(spark, data_dir, store, tables=RAW_TABLES, buckets=buckets)
 
 
 def publish_layers(wh: Warehouse, store: TableStore) -> DataFrame:

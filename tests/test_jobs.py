@@ -53,3 +53,23 @@ def test_build_warehouse(spark, sf001):
     store = TableStore(spark)
     assert Warehouse(spark, sf001, raw=StoreRawTables(store)).fact_orders.count() == \
         Warehouse(spark, sf001).fact_orders.count()
+
+
+def test_bucketed_raw_layer_removes_order_shuffles(spark, sf001):
+    import contextlib
+    import io
+
+    store = TableStore(spark)
+    J.load_raw_tables(spark, sf001, store)
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        wh = Warehouse(spark, sf001, raw=StoreRawTables(store))
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            wh.orders_core.explain()
+        assert "Exchange" not in out.getvalue()
+        plain = Warehouse(spark, sf001).fact_orders
+        assert wh.fact_orders.exceptAll(plain).count() == 0 and plain.exceptAll(wh.fact_orders).count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
