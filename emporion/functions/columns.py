@@ -21,6 +21,14 @@ TS_FORMAT_NOTE = "YYYY-MM-DD HH:MM:SS"
 ACCENTED = "áàâãäåéèêëíìîïóòôõöúùûüçñýÿÁÀÂÃÄÅÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑÝ"
 PLAIN = "aaaaaaeeeeiiiiooooouuuucnyyAAAAAAEEEEIIIIOOOOOUUUUCNY"
 
+# Unicode White_Space characters: tab to carriage return, space, next line,
+# no-break space, Ogham space, en quad to hair space, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic space.
+WHITESPACE = "".join(
+    chr(c) for c in [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680]
+    + list(range(0x2000, 0x200B)) + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+)
+
 # Funnel stages of the clickstream, in funnel order.
 FUNNEL_STAGES = ("view", "addtocart", "transaction")
 
@@ -73,8 +81,9 @@ def epoch_ms_to_ntz(c) -> Column:
 
 
 def strip(c) -> Column:
-    """Remove outer white space (Unicode-aware), keeping inner spaces."""
-    return F.regexp_replace(col(c), r"(?U)^\s+|\s+$", "")
+    """Remove outer white space (any Unicode white space), keeping inner
+    spaces; a plain character trim, cheaper per row than a regular expression."""
+    return F.btrim(col(c), F.lit(WHITESPACE))
 
 
 def clean_city(c, fold_accents: bool = False) -> Column:
