@@ -107,12 +107,23 @@ def publish_warehouse_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_layers(Warehouse(spark, data_dir, raw=StoreRawTables(store)), store)
 
 
-def export_marts_to(wh: Warehouse, out: TableStore, layer: str = "export") -> DataFrame:
+# Partition columns offered for exported marts: readers filtering on the
+# year then skip whole folders.
+YEAR_PARTITIONS = {"fact_orders": ["order_year"], "dim_date": ["year"]}
+
+
+def export_marts_to(wh: Warehouse, out: TableStore, layer: str = "export",
+                    partition_by: dict[str, list[str]] | None = None) -> DataFrame:
     """Write each of the eight marts to its own Parquet folder (a new version
-    replaces the old) and report the rows written, counted during the write."""
+    replaces the old) and report the rows written, counted during the write.
+
+    ``partition_by`` (for example :data:`YEAR_PARTITIONS`) lays chosen marts
+    out in one sub-folder per value, so filters on those columns prune
+    folders; a partition column then reads back as the last column.
+    """
     report = []
     for name, df in wh.marts().items():
-        _, rows = out.write(df, layer, name)
+        _, rows = out.write(df, layer, name, partition_by=(partition_by or {}).get(name))
         report.append((name, rows))
     return wh.spark.createDataFrame(report, "mart_name string, row_count bigint")
 

@@ -73,3 +73,18 @@ def test_bucketed_raw_layer_removes_order_shuffles(spark, sf001):
         assert wh.fact_orders.exceptAll(plain).count() == 0 and plain.exceptAll(wh.fact_orders).count() == 0
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+
+
+def test_partitioned_export_prunes_by_year(spark, sf001, tmp_path):
+    import contextlib
+    import io
+
+    out = TableStore(spark, str(tmp_path / "export"))
+    report = {r["mart_name"]: r["row_count"] for r in
+              J.export_marts_to(Warehouse(spark, sf001), out, partition_by=J.YEAR_PARTITIONS).collect()}
+    back = out.read("export", "fact_orders")
+    assert back.count() == report["fact_orders"] and back.columns[-1] == "order_year"
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        back.filter("order_year = 2017").explain("formatted")
+    assert "PartitionFilters: [isnotnull(order_year" in buf.getvalue()
