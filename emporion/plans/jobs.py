@@ -16,7 +16,7 @@ from emporion.operators import quality as Q
 from emporion.plans.warehouse import Warehouse
 from emporion.sources import loaders as L
 from emporion.sources.schemas import ORDER_TABLES, RAW_TABLES
-from emporion.sources.store import StoreRawTables, TableStore
+from emporion.sources.store import StoreRawTables, TableStore, run_concurrently
 from emporion.sources.tables import RawTables, read_table
 
 log = logging.getLogger(__name__)
@@ -86,8 +86,9 @@ def publish_layers(wh: Warehouse, store: TableStore) -> DataFrame:
         for name, df in relations.items():
             df.createOrReplaceTempView(name)
             listing.append((layer, name, "view"))
-    for name, df in wh.marts().items():
-        path, rows = store.write(df, "marts", name)
+    marts = wh.marts()
+    written = run_concurrently(spark, [lambda n=n, d=d: store.write(d, "marts", n) for n, d in marts.items()])
+    for name, (path, rows) in zip(marts, written):
         spark.sql(f"DROP TABLE IF EXISTS marts.{name}")
         spark.catalog.createTable(f"marts.{name}", path=path, source="parquet")
         log.info("published marts.%s (%d rows) at %s", name, rows, path)
@@ -121,10 +122,10 @@ def export_marts_to(wh: Warehouse, out: TableStore, layer: str = "export",
     out in one sub-folder per value, so filters on those columns prune
     folders; a partition column then reads back as the last column.
     """
-    report = []
-    for name, df in wh.marts().items():
-        _, rows = out.write(df, layer, name, partition_by=(partition_by or {}).get(name))
-        report.append((name, rows))
+    marts = wh.marts()
+    tasks = [lambda n=n, d=d: out.write(d, layer, n, partition_by=(partition_by or {}).get(n))[1]
+             for n, d in marts.items()]
+    report = list(zip(marts, run_concurrently(wh.spark, tasks)))
     return wh.spark.createDataFrame(report, "mart_name string, row_count bigint")
 
 
@@ -175,10 +176,8 @@ def build_warehouse(spark: SparkSession, data_dir: str, today=None) -> DataFrame
     tested = {n: df for n, df in published.items() if n != "dim_date"}
     suite = Q.warehouse_quality_suite(wh.raw.all(), tested, today)
     checks = store.write(suite, "reports", "quality")[0]
-    report = []
-    for name, df in published.items():
-        report.append((name, store.write(df, "export", name)[1]))
-    exported = spark.createDataFrame(report, "mart_name string, row_count bigint")
+    rows = run_concurrently(spark, [lambda n=n, d=d: store.write(d, "export", n)[1] for n, d in published.items()])
+    exported = spark.createDataFrame(list(zip(published, rows)), "mart_name string, row_count bigint")
     q = spark.read.parquet(checks).select(
         F.lit("test").alias("step"),
         F.concat_ws(".", "table_name", "check_name", "column_name").alias("name"),

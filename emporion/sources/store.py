@@ -16,11 +16,14 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 ROOT_CONF = "emporion.warehouse.dir"
+# How many independent table writes one job submits at once.
+PARALLEL_WRITES_CONF = "emporion.parallelWrites"
 VERSION_PREFIX = "v="
 
 
@@ -31,6 +34,20 @@ def default_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/emporion"
 
 
+def run_concurrently(spark: SparkSession, tasks: list) -> list:
+    """Run independent Spark actions (zero-argument callables) from a few
+    threads so their jobs share the cluster; results in task order.
+
+    Small tables leave most executors idle when written one after another;
+    Spark schedules jobs from several threads side by side.
+    """
+    workers = max(1, int(spark.conf.get(PARALLEL_WRITES_CONF, "4")))
+    if workers == 1 or len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(lambda t: t(), tasks))
+
+
 def new_version() -> str:
     """Sortable, unique version label: nanosecond clock plus a random suffix."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
