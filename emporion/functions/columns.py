@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Exact types for sums of money (two decimals) and of coordinates.
 MONEY = "decimal(18,2)"
 COORD = "decimal(30,15)"
-TS_FORMAT_NOTE = "YYYY-MM-DD HH:MM:SS"
 
 # Latin letters with diacritics and their plain forms, for optional accent folding.
 ACCENTED = "áàâãäåéèêëíìîïóòôõöúùûüçñýÿÁÀÂÃÄÅÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑÝ"

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from emporion.functions.columns import FUNNEL_STAGES, count_where, exact, exact_pct, pct, r, window_mean
 
+# Weekday labels of the activity grid, Monday first.
 WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 
 

@@ -92,6 +92,7 @@ def dim_product(products_stg: DataFrame, items_stg: DataFrame) -> DataFrame:
     )
 
 
+# Lifetime value at or above which a person is high value, then mid value.
 DEFAULT_VALUE_TIERS = (1000, 300)
 
 
@@ -153,6 +154,7 @@ def fact_events(funnel: DataFrame) -> DataFrame:
     )
 
 
+# ROAS at or above which a campaign row is high, then mid performance.
 DEFAULT_ROAS_TIERS = (4.0, 2.5)
 
 
@@ -253,6 +255,7 @@ def five_segment():
 # Order of the five mart segments, best first.
 FIVE_SEGMENT_ORDER = ("Champions", "Loyal", "Potential", "At Risk", "Lost")
 
+# Day recency is measured to in the RFM mart.
 DEFAULT_RFM_AS_OF = "2018-10-01"
 
 

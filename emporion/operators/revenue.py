@@ -34,6 +34,7 @@ from emporion.functions.columns import (
 )
 from emporion.functions.ranking import exact_positions, materialize
 
+# First and last purchase day (inclusive) of the reporting calendar.
 DEFAULT_CALENDAR = ("2016-09-01", "2018-10-01")
 
 
