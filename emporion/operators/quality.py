@@ -14,7 +14,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporion.functions.columns import count_where, epoch_ms_to_ntz, event_label, r
+from emporion.functions.columns import count_where, epoch_ms_to_ntz, event_label, exact_pct, r
 from emporion.operators.staging import is_staged
 
 CHECK_COLUMNS = "table_name string, check_name string, column_name string, observed bigint, passed boolean"
@@ -285,8 +285,7 @@ def _profile_table(table: str, df: DataFrame, approx: bool, lg_k: int) -> DataFr
         "column_name",
         F.col("__rows").alias("row_count"),
         "null_count",
-        F.coalesce(r(F.try_divide(F.col("null_count") * F.lit(100).cast("decimal(20,0)"),
-                                  F.col("__rows").cast("decimal(20,0)")), 1), F.lit(0.0)).alias("null_pct"),
+        F.coalesce(r(exact_pct("null_count", "__rows"), 1), F.lit(0.0)).alias("null_pct"),
         F.col("distinct").alias(dname),
     )
 
@@ -296,8 +295,10 @@ def profile_columns(tables: Mapping[str, DataFrame], approx: bool = False, lg_k:
     values (exact, or a HyperLogLog sketch estimate when ``approx``).
 
     One aggregation pass per table.  Exact distinct counts over several
-    columns make Spark expand each row once per column before the shuffle;
-    the approximate form keeps one mergeable sketch of 2^``lg_k`` buckets per
+    columns make Spark expand each row once per column before the map-side
+    de-duplication (measured faster than one aggregation per column, which
+    shuffles the same distinct values but schedules a scan per column); the
+    approximate form keeps one mergeable sketch of 2^``lg_k`` buckets per
     column instead (relative standard error about 1.04 / 2^(lg_k/2), 0.8 % at
     the default, and exact while a column has few distinct values).
     """
