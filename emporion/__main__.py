@@ -21,17 +21,18 @@ from emporion.streaming import clickstream
 
 
 def available() -> dict[str, callable]:
-    """Every public function of the form ``f(spark, data_dir)``."""
+    """Every public function of the form ``f(spark, data_dir)``, in the order
+    the modules define them (staging first, end-to-end jobs last)."""
     out = {}
     for module in (queries, jobs, clickstream):
-        for name, fn in inspect.getmembers(module, inspect.isfunction):
-            if name.startswith("_") or fn.__module__ != module.__name__:
+        for name, fn in vars(module).items():
+            if not inspect.isfunction(fn) or name.startswith("_") or fn.__module__ != module.__name__:
                 continue
             params = list(inspect.signature(fn).parameters.values())
             extra_required = [p for p in params[2:] if p.default is inspect.Parameter.empty]
             if [p.name for p in params[:2]] == ["spark", "data_dir"] and not extra_required:
                 out[name] = fn
-    return dict(sorted(out.items()))
+    return out
 
 
 def main(argv=None) -> int:
@@ -47,7 +48,7 @@ def main(argv=None) -> int:
 
     found = available()
     if args.command == "list":
-        for name, fn in found.items():
+        for name, fn in sorted(found.items()):
             doc = (inspect.getdoc(fn) or "").splitlines()
             print(f"{name:32s} {doc[0] if doc else ''}")
         return 0
