@@ -5,7 +5,8 @@
     python -m emporion run fact_rfm /data/raw --out /data/rfm    # write Parquet
 
 Spark settings come from the usual places (``spark-submit --conf``,
-``spark-defaults.conf``); the session is created with whatever they say.
+``spark-defaults.conf``); the session is created with whatever they say,
+without the web UI.
 """
 
 from __future__ import annotations
@@ -55,7 +56,11 @@ def main(argv=None) -> int:
     if args.name not in found:
         print(f"unknown query {args.name!r}; see `python -m emporion list`", file=sys.stderr)
         return 2
-    spark = SparkSession.builder.appName(f"emporion-{args.name}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"emporion-{args.name}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     df = found[args.name](spark, args.data_dir)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
