@@ -32,7 +32,8 @@ def _channel_sums(campaigns: DataFrame) -> DataFrame:
     )
 
 
-def _blended(campaign_sums: DataFrame):
+def _blended():
+    """Blended ROAS and CPA: ratios of the channel sums."""
     roas = exact_ratio("__rev", "__spend")
     cpa = exact_ratio("__spend", exact("total_conversions"))
     return roas, cpa
@@ -42,7 +43,7 @@ def channel_performance(campaigns: DataFrame) -> DataFrame:
     """Per channel: spend, revenue, blended and mean ROAS, blended CPA, mean
     CTR, volume totals and a rank on unrounded blended ROAS."""
     s = _channel_sums(campaigns)
-    roas, cpa = _blended(s)
+    roas, cpa = _blended()
     s = s.withColumn("__broas", roas)
     return s.select(
         "channel",
@@ -85,7 +86,7 @@ def channel_monthly_trend(campaigns: DataFrame) -> DataFrame:
 def budget_allocation(campaigns: DataFrame) -> DataFrame:
     """Each channel's share of spend against its share of attributed revenue."""
     s = _channel_sums(campaigns)
-    roas, cpa = _blended(s)
+    roas, cpa = _blended()
     everyone = Window.partitionBy()
     s = s.withColumns({
         "__broas": roas,
