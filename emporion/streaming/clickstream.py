@@ -20,6 +20,7 @@ it is unset they go under the table store's root.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 import uuid
@@ -74,9 +75,10 @@ class BatchLog:
     failure is recorded once.  Reading takes one complete attempt per batch.
     """
 
-    def __init__(self, store: TableStore, path: str):
+    def __init__(self, store: TableStore, path: str, partition_by: list[str] | None = None):
         self.store = store
         self.path = path.rstrip("/")
+        self.partition_by = partition_by or []
 
     def _batch_dir(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id:012d}"
@@ -96,7 +98,10 @@ class BatchLog:
         bdir = self._batch_dir(batch_id)
         if self._complete_attempts(bdir):
             return
-        df.write.mode("errorifexists").parquet(f"{bdir}/attempt={uuid.uuid4().hex}")
+        w = df.write.mode("errorifexists")
+        if self.partition_by:
+            w = w.partitionBy(*self.partition_by)
+        w.parquet(f"{bdir}/attempt={uuid.uuid4().hex}")
 
     def committed(self) -> dict[int, str]:
         """Batch id -> path of its first complete attempt."""
@@ -121,7 +126,13 @@ class BatchLog:
         ]
         if not paths:
             return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(*paths)
+        if not self.partition_by:
+            return spark.read.schema(schema).parquet(*paths)
+        # Each batch folder is its own partitioned root; reading them one by
+        # one keeps Spark's partition discovery per root.
+        return functools.reduce(
+            lambda a, b: a.unionByName(b), [spark.read.schema(schema).parquet(p) for p in paths]
+        )
 
     def _snapshot_dir(self) -> str:
         return f"{self.path}/_snapshots"
@@ -145,7 +156,10 @@ class BatchLog:
 
     def write_snapshot(self, df: DataFrame, upto: int) -> str:
         path = f"{self._snapshot_dir()}/upto={upto:012d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(path)
+        w = df.write.mode("errorifexists")
+        if self.partition_by:
+            w = w.partitionBy(*self.partition_by)
+        w.parquet(path)
         return path
 
 
@@ -171,7 +185,8 @@ def stream_events_to_raw(spark: SparkSession, source_dir: str, store: TableStore
 
 
 def _partials_log(store: TableStore, sid: str) -> BatchLog:
-    return BatchLog(store, f"{store.root}/streams/{sid}/visitor_day_partials")
+    # Partials are laid out by day, so reading some days skips the others.
+    return BatchLog(store, f"{store.root}/streams/{sid}/visitor_day_partials", partition_by=["event_date"])
 
 
 def stream_visitor_day_partials(spark: SparkSession, source_dir: str, store: TableStore | None = None,
@@ -204,15 +219,17 @@ def _sum_partials(p: DataFrame) -> DataFrame:
     )
 
 
-def visitor_day_funnel(log: BatchLog) -> DataFrame:
+def visitor_day_funnel(log: BatchLog, days=None) -> DataFrame:
     """Current per visitor and day counts: the newest compacted snapshot plus
-    every partial recorded after it, summed per key."""
+    every partial recorded after it, summed per key.  With ``days`` (dates)
+    only those days are read; the day filter prunes whole folders."""
     snap = log.latest_snapshot()
-    if snap is None:
-        return _sum_partials(log.read(PARTIAL_SCHEMA))
-    upto, path = snap
-    base = log.store.spark.read.schema(PARTIAL_SCHEMA).parquet(path)
-    return _sum_partials(base.unionByName(log.read(PARTIAL_SCHEMA, after=upto)))
+    parts = log.read(PARTIAL_SCHEMA, after=snap[0] if snap else -1)
+    if snap is not None:
+        parts = log.store.spark.read.schema(PARTIAL_SCHEMA).parquet(snap[1]).unionByName(parts)
+    if days is not None:
+        parts = parts.filter(F.col("event_date").isin(list(days)))
+    return _sum_partials(parts)
 
 
 def compact_visitor_day(log: BatchLog) -> int | None:

@@ -88,3 +88,25 @@ def test_compaction_keeps_totals(spark, sf001, tmp_path):
     assert ST.compact_visitor_day(log) == max(log.committed())
     got = [tuple(r) for r in ST.visitor_day_funnel(log).select(*cols).collect()]
     assert not diff_rows(got, batch_vd)
+
+
+def test_reading_some_days_prunes_the_others(spark, sf001, tmp_path):
+    import contextlib
+    import io
+
+    store = TableStore(spark, str(tmp_path / "store"))
+    src = tmp_path / "incoming"
+    src.mkdir()
+    ev = _split_source(spark, sf001, tmp_path, 1)
+    for f in (tmp_path / "part0").glob("*.parquet"):
+        f.rename(src / "part0.web_events.parquet")
+    _, log = ST.stream_visitor_day_partials(spark, str(src), store, pattern="*.web_events.parquet")
+    day = S.stg_events(ev).select("event_date").first()[0]
+    got = ST.visitor_day_funnel(log, days=[day])
+    expected = I.int_funnel_events(S.stg_events(ev)).filter(f"event_date = DATE'{day}'")
+    cols = expected.columns
+    assert not diff_rows([tuple(r) for r in got.select(*cols).collect()], [tuple(r) for r in expected.collect()])
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        got.explain("formatted")
+    assert "PartitionFilters: [isnotnull(event_date" in buf.getvalue()
