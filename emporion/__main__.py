@@ -3,6 +3,7 @@
     python -m emporion list
     python -m emporion run kpi_summary /data/raw                 # print rows
     python -m emporion run fact_rfm /data/raw --out /data/rfm    # write Parquet
+    python -m emporion run kpi_summary /data/raw --explain       # show the plan
 
 Spark settings come from the usual places (``spark-submit --conf``,
 ``spark-defaults.conf``); the session is created with whatever they say,
@@ -45,6 +46,8 @@ def main(argv=None) -> int:
     run.add_argument("data_dir", help="folder with one <table>.parquet per raw table")
     run.add_argument("--out", help="write the result as Parquet here (a new folder)")
     run.add_argument("--rows", type=int, default=50, help="rows to print when not writing")
+    run.add_argument("--explain", action="store_true",
+                     help="print the formatted physical plan (scans, pushed filters, shuffles) instead of running")
     args = parser.parse_args(argv)
 
     found = available()
@@ -62,7 +65,9 @@ def main(argv=None) -> int:
         .getOrCreate()
     )
     df = found[args.name](spark, args.data_dir)
-    if args.out:
+    if args.explain:
+        df.explain("formatted")
+    elif args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:
         df.show(args.rows, truncate=False)

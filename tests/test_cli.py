@@ -22,3 +22,9 @@ def test_run_writes_parquet(spark, sf001, tmp_path):
 def test_unknown_name_fails(capsys):
     assert main(["run", "no_such_query", "/nowhere"]) == 2
     assert "unknown query" in capsys.readouterr().err
+
+
+def test_explain_prints_the_plan(spark, sf001, capsys):
+    assert main(["run", "funnel_stages", sf001, "--explain"]) == 0
+    out = capsys.readouterr().out
+    assert "Physical Plan" in out and "ReadSchema" in out
