@@ -81,3 +81,16 @@ def test_quintile_sizes_differ_by_at_most_one(spark, sf001):
     for score in ("r_score", "f_score", "m_score"):
         sizes = [r["count"] for r in rfm.groupBy(score).count().collect()]
         assert len(sizes) == 5 and max(sizes) - min(sizes) <= 1
+
+
+def test_library_source_avoids_slow_or_fragile_calls():
+    from pathlib import Path
+
+    import emporion
+
+    root = Path(emporion.__file__).parent
+    banned = ("localCheckpoint", "F.udf(", "@udf", "pandas_udf", ".rdd.", "spark.ui.enabled\", \"true")
+    for path in root.rglob("*.py"):
+        text = path.read_text()
+        for word in banned:
+            assert word not in text, f"{path.name} uses {word}"
