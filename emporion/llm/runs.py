@@ -85,4 +85,5 @@ def window_runs(data: np.ndarray, ends: np.ndarray, length: int, anchor: int):
     keep = last > first
     first, last, text = first[keep], last[keep], text[keep]
     size = last - first + length - 1
-    return least[first], prints.between(first, first + size), text, first, size
+    # Mixed once more, as smallest fingerprints crowd at the low end.
+    return mix(least[first]), prints.between(first, first + size), text, first, size
