@@ -114,32 +114,49 @@ def perplexities(docs: DataFrame, model: np.ndarray, keep: list[str]) -> DataFra
             yield pa.RecordBatch.from_arrays([*(batch[x] for x in keep), pa.array(scores, pa.float64())], [*keep, "perplexity"])
 
     schema = ", ".join(f"`{x}` {docs.schema[x].dataType.simpleString()}" for x in keep)
-    return docs.select("text", *keep).mapInArrow(run, f"{schema}, perplexity double")
+    return docs.select(*dict.fromkeys(["text", *keep])).mapInArrow(run, f"{schema}, perplexity double")
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.95, reach: float = 5.0) -> DataFrame:
-    """doc_id, lang, perplexity, fence and accepted of every row.
+def quality_model(docs: DataFrame, labels: DataFrame, quantile: float = 0.95, reach: float = 5.0) -> tuple[np.ndarray, DataFrame, float | None]:
+    """The language model, the fence of each language (lang, fence) and that of all texts.
 
-    Texts labelled quality 1 and not toxic are trusted. A language's fence lies
-    ``reach`` times as far above the median of its trusted perplexities as
-    their ``quantile`` does. Languages without trusted texts, and NULL, take the
-    fence of all. Rows without text, and all rows where nothing is trusted, are
-    accepted. A row is judged by its text and language alone.
+    Texts labelled quality 1 and not toxic are trusted. A fence lies ``reach``
+    times as far above the median of trusted perplexities as their ``quantile``.
     """
-    trusted = labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id").distinct()
+    # Labels may grow with the corpus, so their ids are never broadcast.
+    trusted = labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id").distinct().hint("merge")
     model = kneser_ney(docs.select("doc_id", "text").join(trusted, "doc_id", "left_semi"))
-    scores = written(perplexities(docs, model, ["doc_id", "lang"]))
-    known = scores.join(trusted, "doc_id", "left_semi").where("perplexity IS NOT NULL")
+    known = written(perplexities(docs, model, ["doc_id", "lang"]).where("perplexity IS NOT NULL").join(trusted, "doc_id", "left_semi"))
     points = F.percentile_approx("perplexity", F.array(F.lit(0.5), F.lit(quantile)), F.lit(1000))
     fence = points[0] + reach * (points[1] - points[0])
-    fences = known.where("lang IS NOT NULL").groupBy("lang").agg(fence.alias("fence"))
-    overall = known.agg(fence).first()[0]
-    return scores.join(fences, "lang", "left").select(
-        "doc_id", "lang", "perplexity", F.coalesce("fence", F.lit(overall).cast("double")).alias("fence"),
-    ).withColumn("accepted", F.coalesce(F.expr("perplexity <= fence"), F.lit(True)))
+    fences = written(known.where("lang IS NOT NULL").groupBy("lang").agg(fence.alias("fence")))
+    return model, fences, known.agg(fence).first()[0]
+
+
+def _judged(docs: DataFrame, labels: DataFrame, keep: list[str]) -> DataFrame:
+    model, fences, overall = quality_model(docs, labels)
+    fences = fences.select(F.col("lang").alias("fence_lang"), F.col("fence").alias("own_fence"))
+    scores = perplexities(docs, model, keep)
+    # One row for each language.
+    scores = scores.join(F.broadcast(fences), scores["lang"] == fences["fence_lang"], "left")
+    fence = F.coalesce("own_fence", F.lit(overall).cast("double"))
+    return scores.select(*(scores[x] for x in [*keep, "perplexity"]), fence.alias("fence")).withColumn(
+        "accepted", F.coalesce(F.expr("perplexity <= fence"), F.lit(True)))
+
+
+def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """doc_id, lang, perplexity, fence and accepted of every row.
+
+    Languages without trusted texts, and NULL, take the fence of all. Rows
+    without text, and all rows where nothing is trusted, are accepted.
+    """
+    return _judged(docs, labels, ["doc_id", "lang"])
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rows that ``judge_quality`` rejects."""
-    rejected = judge_quality(docs, labels).where("NOT accepted").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    clashing = {"perplexity", "fence", "accepted", "own_fence", "fence_lang"} & set(docs.columns)
+    names = {x: f"kept {x}" for x in clashing}
+    judged = _judged(docs.withColumnsRenamed(names), labels, [names.get(x, x) for x in docs.columns])
+    return judged.where("accepted").select(
+        *(F.col(f"`{names.get(x, x)}`").alias(x) for x in docs.columns))
