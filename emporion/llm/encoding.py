@@ -131,4 +131,4 @@ def encode_texts(docs: DataFrame, keep: list[str], model: str | None = None) ->
                 at += len(texts)
 
     schema = ", ".join(f"`{x}` {docs.schema[x].dataType.simpleString()}" for x in keep)
-    return docs.select("text", *keep).mapInArrow(run, f"{schema}, token_ids array<int>, n_tokens int, restored boolean")
+    return docs.select(*dict.fromkeys(["text", *keep])).mapInArrow(run, f"{schema}, token_ids array<int>, n_tokens int, restored boolean")

@@ -130,4 +130,4 @@ def predict_language(docs: DataFrame, prototypes: dict[str, np.ndarray], keep: l
                 [*(part[x] for x in keep), pa.array(np.where(length > 0, names[best], "und"), pa.string()), pa.array(score)], [*keep, "lang_pred", "score"])
 
     schema = ", ".join(f"`{x}` {docs.schema[x].dataType.simpleString()}" for x in keep)
-    return docs.select("text", *keep).mapInArrow(run, f"{schema}, lang_pred string, score double")
+    return docs.select(*dict.fromkeys(["text", *keep])).mapInArrow(run, f"{schema}, lang_pred string, score double")
