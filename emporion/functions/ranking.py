@@ -1,38 +1,25 @@
-"""Exact quantile tiles (``ntile``) without a single-partition window.
-
-``ntile(5) OVER (ORDER BY x)`` with no partition makes Spark move every row
-into one task.  Here the total order is cut into ordered buckets whose
-boundaries come from a bounded sample of sort keys and are fixed as literals,
-so every branch of the plan assigns the same bucket to the same row:
-
-1. one ``count`` and one sample of the sort keys (at most ``64 x buckets``
-   rows reach the driver);
-2. rows per bucket (a table of at most ``max_buckets`` rows) and their running
-   offsets;
-3. a row's zero-based position is the bucket offset plus its
-   ``row_number`` inside the bucket, a window partitioned by bucket;
-4. tiles follow SQL ``NTILE``: with ``q = n div t`` and ``m = n mod t`` the first
-   ``m`` tiles hold ``q + 1`` rows and the rest ``q``.
-
-The sort key includes a unique column, so a value shared by most rows (one
-order per customer, say) is still split across buckets, and a hot value never
-lands in one task.  Positions are exact whatever the sample looks like; the
-sample only balances the buckets.
+"""Exact quantile tiles (``ntile``) without a window over all rows.
+
+A tile is known by comparing a row with the first key of every tile but the
+lowest, so only those few cut keys are needed. Each is searched for in a
+bracket of keys: samples narrow the brackets, one count tells where they lie,
+and once they are small their rows are ranked. The sort key ends in a unique
+column, so rows of equal value still have an order, and a bracket can always
+be narrowed.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 1_000_000
-# Session setting that overrides ROWS_PER_BUCKET (rows one window task may hold).
-ROWS_PER_BUCKET_CONF = "emporion.rank.rowsPerBucket"
-MAX_BUCKETS = 512
-SAMPLE_PER_BUCKET = 64
+# Rows of a bracket that one task ranks, and the session setting for it.
+ROWS_PER_BRACKET = 1_000_000
+ROWS_PER_BRACKET_CONF = "emporion.rank.rowsPerBracket"
+# Keys that a sample brings to the driver for all brackets, about.
+SAMPLE_KEYS = 20_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -61,114 +48,68 @@ def _key_struct(order: Sequence[tuple[str, bool]]) -> Column:
     return F.struct(*fields)
 
 
-def _bucket_of(key: Column, bounds: list[Column]) -> Column:
-    """Number of boundaries <= key, by a balanced tree of comparisons."""
-
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key < bounds[mid], build(lo, mid)).otherwise(build(mid + 1, hi))
-
-    return build(0, len(bounds))
-
-
-def _tile(pos: Column, n: int, tiles: int) -> Column:
+def _cut_positions(n: int, tiles: int) -> list[int]:
+    """Zero-based position of the first row of tiles 2, 3, ... as SQL NTILE deals them."""
     q, m = divmod(n, tiles)
-    big = m * (q + 1)
-    return (
-        F.when(pos < big, F.floor(pos / (q + 1)) + 1)
-        .otherwise(F.floor((pos - big) / max(q, 1)) + m + 1)
-        .cast("bigint")
-    )
-
-
-def exact_positions(
-    df: DataFrame,
-    order: Sequence[tuple[str, bool]],
-    pos_col: str = "__pos",
-    rows_per_bucket: int | None = None,
-    seed: int = 17,
-    n: int | None = None,
-) -> tuple[DataFrame, int]:
-    """Zero-based position of every row in ``order`` and the row count.
-
-    ``order`` must be a total order (end in a unique column).  Used for exact
-    medians and other order statistics without a single-task sort.  Pass
-    ``n`` when the row count of ``df`` is already known (and ``df`` already
-    materialized) to save a pass.
-    """
-    if n is None:
-        df = materialize(df)
-        n = df.count()
-    if n == 0:
-        return df.withColumn(pos_col, F.lit(None).cast("bigint")), 0
-    return _with_positions(df, order, pos_col, n, rows_per_bucket, seed), n
-
-
-def _bucket_count(df: DataFrame, n: int, rows_per_bucket: int | None) -> int:
-    if rows_per_bucket is None:
-        rows_per_bucket = int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, str(ROWS_PER_BUCKET)))
-    return max(1, min(MAX_BUCKETS, math.ceil(n / rows_per_bucket)))
-
-
-def _sample_bounds(df, keys, n, buckets, seed):
-    samples = {name: [] for name in keys}
-    if buckets > 1:
-        fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / n)
-        rows = (
-            df.select(*[k.alias(name) for name, k in keys.items()])
-            .sample(withReplacement=False, fraction=fraction, seed=seed)
-            .collect()
-        )
-        for name in keys:
-            samples[name] = sorted(tuple(row[name]) for row in rows)
-    return samples
-
-
-def _position_column(out, name, key, ktype, picked, buckets, pos_col):
-    bounds_py = []
-    if picked:
-        step = len(picked) / buckets
-        bounds_py = sorted({picked[int(i * step)] for i in range(1, buckets)})
-    bounds = [
-        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(b, ktype.fields)])
-        for b in bounds_py
-    ]
-    bcol, kcol = f"__bucket_{name}", f"__key_{name}"
-    if not bounds:
-        # One bucket: the input holds at most ``rows_per_bucket`` rows, so a
-        # single ordered window is within one task's means.
-        pos = F.row_number().over(Window.orderBy(kcol)) - 1
-        return out.withColumn(kcol, key).withColumn(pos_col, pos.cast("bigint")).drop(kcol)
-    out = out.withColumn(kcol, key).withColumn(bcol, _bucket_of(F.col(kcol), bounds))
-    sizes = out.groupBy(bcol).agg(F.count(F.lit(1)).alias("__size"))
-    offsets = sizes.select(
-        bcol,
-        F.coalesce(
-            F.sum("__size").over(Window.orderBy(bcol).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("__offset"),
-    )
-    # offsets has at most MAX_BUCKETS rows, so broadcasting it is bounded.
-    out = out.join(F.broadcast(offsets), bcol, "inner")
-    pos = F.col("__offset") + F.row_number().over(Window.partitionBy(bcol).orderBy(kcol)) - 1
-    return out.withColumn(pos_col, pos.cast("bigint")).drop(bcol, kcol, "__offset")
-
-
-def _with_positions(df, order, pos_col, n, rows_per_bucket, seed):
-    buckets = _bucket_count(df, n, rows_per_bucket)
-    key = _key_struct(order)
-    ktype = df.select(key.alias("k")).schema["k"].dataType
-    picked = _sample_bounds(df, {"k": key}, n, buckets, seed)["k"]
-    return _position_column(df, pos_col, key, ktype, picked, buckets, pos_col)
+    return [p for i in range(1, tiles) if (p := i * q + min(i, m)) < n]
+
+
+def _literal(key, dtype) -> Column:
+    return F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(key, dtype.fields)])
+
+
+def _cut_keys(df: DataFrame, keys: dict[str, Column], cuts: list[int], n: int, most: int, seed: int) -> dict[str, list[Column]]:
+    """For each sort key, the keys at the positions ``cuts``."""
+    types = {name: df.select(k.alias("k")).schema["k"].dataType for name, k in keys.items()}
+    # (name, position) -> lowest and highest key of the bracket, rows before it, rows in it.
+    brackets = {(name, cut): (None, None, 0, n) for name in keys for cut in cuts}
+
+    def inside(name, lo, hi) -> Column:
+        above = F.lit(True) if lo is None else keys[name] >= _literal(lo, types[name])
+        return above if hi is None else above & (keys[name] <= _literal(hi, types[name]))
+
+    while wide := {b: x for b, x in brackets.items() if x[3] > most}:
+        reach = F.lit(False)
+        for (name, _), (lo, hi, _, _) in wide.items():
+            reach = reach | inside(name, lo, hi)
+        share = min(1.0, SAMPLE_KEYS / max(x[3] for x in wide.values()))
+        sample = df.where(reach).sample(False, share, seed).select(*[k.alias(name) for name, k in keys.items()]).collect()
+        seed += 1
+        tried = {}
+        for (name, cut), (lo, hi, before, size) in wide.items():
+            own = sorted(k for k in (tuple(r[name]) for r in sample) if (lo is None or k >= lo) and (hi is None or k <= hi))
+            if own:
+                middle, margin = (cut - before) * len(own) / size, 3 * len(own) ** 0.5 + 1
+                # A sample of everything holds the key itself.
+                a, b = (int(middle - margin), int(middle + margin)) if share < 1 else (cut - before, cut - before)
+                tried[name, cut] = (own[a] if a >= 0 else lo, own[b] if b < len(own) else hi)
+        counts = df.agg(F.lit(0).alias("none"), *[c.alias(f"{kind}{i}") for i, ((name, _), (lo, hi)) in enumerate(tried.items()) for kind, c in (
+            ("before", F.count_if(F.lit(False) if lo is None else keys[name] < _literal(lo, types[name]))), ("size", F.count_if(inside(name, lo, hi))))]).first()
+        for i, (b, (lo, hi)) in enumerate(tried.items()):
+            before, size = counts[f"before{i}"], counts[f"size{i}"]
+            if before <= b[1] < before + size:
+                brackets[b] = (lo, hi, before, size)
+
+    wanted = list(brackets.items())
+    parts = [F.when(inside(name, lo, hi), F.struct(F.lit(i).alias("i"), keys[name].alias("k"))) for i, ((name, _), (lo, hi, _, _)) in enumerate(wanted)]
+    found: dict[str, list[Column]] = {name: [] for name in keys}
+    for name in keys:
+        own = [i for i, ((key, _), _) in enumerate(wanted) if key == name]
+        if not own:
+            continue
+        rows = df.select(F.explode(F.array_compact(F.array(*(parts[i] for i in own)))).alias("x")).select("x.*")
+        rank = F.row_number().over(Window.partitionBy("i").orderBy("k")) - 1
+        at = F.element_at(F.create_map(*(F.lit(x) for i in own for x in (i, wanted[i][0][1] - wanted[i][1][2]))), F.col("i"))
+        rows = rows.withColumn("rank", rank).where(F.col("rank") == at).orderBy("i").collect()
+        found[name] = [_literal(tuple(r["k"]), types[name]) for r in rows]
+    return found
 
 
 def exact_ntiles(
     df: DataFrame,
     specs: dict[str, Sequence[tuple[str, bool]]],
     tiles: int = 5,
-    rows_per_bucket: int | None = None,
+    rows_per_bracket: int | None = None,
     seed: int = 17,
 ) -> DataFrame:
     """Add one tile column per entry of ``specs`` (output name -> sort order).
@@ -178,19 +119,14 @@ def exact_ntiles(
     for any partitioning of ``df``.
     """
     df = materialize(df)
+    most = rows_per_bracket or int(df.sparkSession.conf.get(ROWS_PER_BRACKET_CONF, str(ROWS_PER_BRACKET)))
     n = df.count()
-    if n == 0:
-        for name in specs:
-            df = df.withColumn(name, F.lit(None).cast("bigint"))
-        return df
-
-    buckets = _bucket_count(df, n, rows_per_bucket)
     keys = {name: _key_struct(order) for name, order in specs.items()}
-    key_types = {name: df.select(k.alias("k")).schema["k"].dataType for name, k in keys.items()}
-    samples = _sample_bounds(df, keys, n, buckets, seed)
-    out = df
-    for name in specs:
-        pcol = f"__pos_{name}"
-        out = _position_column(out, name, keys[name], key_types[name], samples[name], buckets, pcol)
-        out = out.withColumn(name, _tile(F.col(pcol), n, tiles)).drop(pcol)
-    return out
+    cuts = _cut_keys(df, keys, _cut_positions(n, tiles), n, most, seed)
+    columns = {}
+    for name, key in keys.items():
+        tile = F.lit(1)
+        for cut in cuts[name]:
+            tile = tile + (key >= cut).cast("int")
+        columns[name] = tile.cast("bigint")
+    return df.withColumns(columns)

@@ -254,7 +254,10 @@ def sketch_input(c: str, dtype: str) -> Column:
     floating-point numbers become their text (with -0.0 taken as 0.0)."""
     if dtype in ("double", "float"):
         return F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)).cast("string")
-    if dtype in ("string", "bigint", "int", "binary"):
+    if dtype == "string":
+        # The sketch passes over empty text, so no value may be empty.
+        return F.concat(F.lit("="), F.col(c))
+    if dtype in ("bigint", "int", "binary"):
         return F.col(c)
     return F.col(c).cast("string")
 

@@ -32,7 +32,7 @@ from emporion.functions.columns import (
     r,
     ratio,
 )
-from emporion.functions.ranking import exact_positions, materialize
+from emporion.functions.ranking import materialize
 
 # First and last purchase day (inclusive) of the reporting calendar.
 DEFAULT_CALENDAR = ("2016-09-01", "2018-10-01")
@@ -353,31 +353,30 @@ def order_value_distribution(orders: DataFrame, cap: float = 1000, bins: int = 5
     """Equal-width histogram of delivered order values below ``cap`` (empty
     bins included, the maximum in the last bin) and their exact median.
 
-    The qualifying values are materialized once; one small aggregate gives
-    their count, minimum and maximum, and the median comes from exact
-    positions over buckets of the value order (see
-    :mod:`emporion.functions.ranking`), never from a sort in one task.
+    Values are whole cents below the cap, so the orders are counted per value
+    first; that small table gives the bins, the range and the median.
     """
     spark = orders.sparkSession
     v = materialize(
         delivered_orders(orders)
         .filter(F.col("order_value") < F.lit(cap))
-        .select("order_id", F.col("order_value").cast("double").alias("v"))
+        .groupBy(F.col("order_value").cast("double").alias("v")).agg(F.count(F.lit(1)).alias("n"))
     )
-    stats = v.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-    n = stats["n"]
+    stats = v.agg(F.sum("n").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    n = stats["n"] or 0
     if n == 0:
         return spark.createDataFrame(
             [], "bin int, bin_start double, bin_end double, order_count bigint, median_order_value double"
         )
-    positioned, _ = exact_positions(v, [("v", True), ("order_id", True)], n=n)
-    middle = ((n - 1) // 2, n // 2)
-    median = positioned.filter(F.col("__pos").isin(*middle)).agg(F.avg("v")).first()[0]
+    upto = F.sum("n").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = v.withColumn("upto", upto)
+    ends = ranked.agg(*(F.min(F.when(F.col("upto") > i, F.col("v"))) for i in ((n - 1) // 2, n // 2))).first()
+    median = (ends[0] + ends[1]) / 2
     lo, hi = stats["lo"], stats["hi"]
     w = (hi - lo) / bins
     raw_bin = F.floor((F.col("v") - F.lit(lo)) / F.lit(w)) + 1 if w > 0 else F.lit(1)
     b = F.least(raw_bin, F.lit(bins)).cast("int")
-    counts = v.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("order_count"))
+    counts = v.groupBy(b.alias("bin")).agg(F.sum("n").alias("order_count"))
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     # ``counts`` has at most ``bins`` rows.
     g = grid.join(F.broadcast(counts), "bin", "left")
@@ -501,7 +500,7 @@ def category_concentration(items_stg: DataFrame, products_stg: DataFrame, k: int
         F.sum(F.when(F.col("__rn") <= k, F.col("__rev"))).alias("__topk"),
         F.sum("__rev").alias("__all"),
     )
-    return a.filter(F.col("category_count") > 0).select(
+    return a.select(
         "category_count",
         "top_category",
         as_double("__top").alias("top_category_revenue"),
@@ -525,3 +524,31 @@ def category_review_scores(
         .orderBy(F.desc("avg_review_score"), F.asc("category_english"))
         .limit(k)
     )
+
+
+def order_review_text_profile(reviews: DataFrame) -> DataFrame:
+    """Reviews with and without a comment: their share, mean score and comment lengths.
+
+    A comment holds some character other than white space. Lengths count
+    characters of the whole message; a percentile is the smallest length that
+    so many comments do not exceed.
+    """
+    rows = reviews.select(
+        F.coalesce(F.col("review_comment_message").rlike(r"[^\s\x{85}\p{Z}]"), F.lit(False)).alias("has_comment"),
+        "review_score", F.length("review_comment_message").cast("bigint").alias("length"),
+    )
+    total = rows.select(F.count(F.lit(1)))
+    length = F.when(F.col("has_comment"), F.col("length")).alias("length")
+    # One row for each length, so that percentiles work on few rows.
+    sizes = rows.groupBy("has_comment", length).agg(F.count(F.lit(1)).alias("n"), F.sum("review_score").alias("score"), F.count("review_score").alias("scored"))
+    upto = F.sum("n").over(Window.partitionBy("has_comment").orderBy("length"))
+    all_ = F.sum("n").over(Window.partitionBy("has_comment"))
+    at = {x: F.min(F.when(F.col("upto") * 100 >= F.col("all") * x, F.col("length"))) for x in (25, 50, 75, 95)}
+    n = F.sum("n")
+    return sizes.withColumns({"upto": upto, "all": all_}).groupBy("has_comment").agg(
+        n.alias("reviews"), (n * 100 / total.scalar()).alias("review_share_pct"),
+        (F.sum("score") / F.sum("scored")).alias("avg_review_score"),
+        (F.sum(F.col("length") * F.col("n")) / F.sum(F.when(F.col("length").isNotNull(), F.col("n")))).alias("avg_length"),
+        F.min("length").alias("min_length"), at[25].alias("p25_length"), at[50].alias("median_length"),
+        at[75].alias("p75_length"), at[95].alias("p95_length"), F.max("length").alias("max_length"),
+    )

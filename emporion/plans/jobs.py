@@ -113,17 +113,17 @@ def publish_warehouse_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 YEAR_PARTITIONS = {"fact_orders": ["order_year"], "dim_date": ["year"]}
 
 
-def export_marts_to(wh: Warehouse, out: TableStore, layer: str = "export",
+def export_marts_to(wh: Warehouse, out: TableStore,
                     partition_by: dict[str, list[str]] | None = None) -> DataFrame:
-    """Write each of the eight marts to its own Parquet folder (a new version
-    replaces the old) and report the rows written, counted during the write.
+    """Write each of the eight marts to its own Parquet folder ``export/<mart>``, which
+    replaces its content, and report the rows written, counted during the write.
 
     ``partition_by`` (for example :data:`YEAR_PARTITIONS`) lays chosen marts
     out in one sub-folder per value, so filters on those columns prune
     folders; a partition column then reads back as the last column.
     """
     marts = wh.marts()
-    tasks = [lambda n=n, d=d: out.write(d, layer, n, partition_by=(partition_by or {}).get(n))[1]
+    tasks = [lambda n=n, d=d: out.export(d, n, partition_by=(partition_by or {}).get(n))
              for n, d in marts.items()]
     report = list(zip(marts, run_concurrently(wh.spark, tasks)))
     return wh.spark.createDataFrame(report, "mart_name string, row_count bigint")
@@ -176,7 +176,7 @@ def build_warehouse(spark: SparkSession, data_dir: str, today=None) -> DataFrame
     tested = {n: df for n, df in published.items() if n != "dim_date"}
     suite = Q.warehouse_quality_suite(wh.raw.all(), tested, today)
     checks = store.write(suite, "reports", "quality")[0]
-    rows = run_concurrently(spark, [lambda n=n, d=d: store.write(d, "export", n)[1] for n, d in published.items()])
+    rows = run_concurrently(spark, [lambda n=n, d=d: store.export(d, n) for n, d in published.items()])
     exported = spark.createDataFrame(list(zip(published, rows)), "mart_name string, row_count bigint")
     q = spark.read.parquet(checks).select(
         F.lit("test").alias("step"),

@@ -482,3 +482,8 @@ def seller_performance(spark, data_dir):
 def payment_mix(spark, data_dir):
     """Per payment type: payments, orders, value share and installments."""
     return OP.payment_mix(_wh(spark, data_dir).stg_order_payments)
+
+
+def order_review_text_profile(spark, data_dir):
+    """Share, mean score and length distribution of review comments."""
+    return R.order_review_text_profile(_wh(spark, data_dir).raw.order_reviews)

@@ -121,6 +121,16 @@ class TableStore:
             w.save(path)
         return path, int(obs.get.get("rows", 0))
 
+    def export(self, df: DataFrame, name: str, partition_by=None) -> int:
+        """Write ``df`` as the plain Parquet folder ``export/<name>``, replacing
+        its content, and return the rows written."""
+        obs = Observation(f"rows_export_{name}_{uuid.uuid4().hex[:6]}")
+        w = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+        if partition_by:
+            w = w.partitionBy(*partition_by)
+        w.parquet(self.table_dir("export", name))
+        return int(obs.get.get("rows", 0))
+
     @staticmethod
     def catalog_name(layer: str, name: str) -> str:
         return f"{layer}.{name}"

@@ -47,8 +47,8 @@ PARTIAL_SCHEMA = T.StructType([
 
 
 def checkpoint_root(spark: SparkSession, store: TableStore) -> str:
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    return (d.rstrip("/") if d else f"{store.root}/_checkpoints")
+    """Progress lies beside the output it describes, so both are kept or moved together."""
+    return f"{store.root}/_checkpoints"
 
 
 def _stream_id(source_dir: str, pattern: str, store: TableStore) -> str:
@@ -60,8 +60,15 @@ def _stream_id(source_dir: str, pattern: str, store: TableStore) -> str:
 
 def read_event_stream(spark: SparkSession, source_dir: str, pattern: str = "web_events.parquet",
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """The clickstream files under ``source_dir`` matching ``pattern`` as a stream."""
-    r = spark.readStream.schema(RAW_SCHEMAS["web_events"]).option("pathGlobFilter", pattern)
+    """The clickstream under ``source_dir`` as a stream: the files matching
+    ``pattern``, or those in the folder of that name."""
+    r = spark.readStream.schema(RAW_SCHEMAS["web_events"])
+    folder = f"{source_dir.rstrip('/')}/{pattern}"
+    fs, path = TableStore(spark)._fs_path(folder)
+    if "*" not in pattern and fs.exists(path) and fs.getFileStatus(path).isDirectory():
+        source_dir = folder
+    else:
+        r = r.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     return r.parquet(source_dir)

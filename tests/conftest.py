@@ -30,11 +30,10 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", str(warehouse / "catalog"))
         .config("emporion.warehouse.dir", str(warehouse / "store"))
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
 

@@ -26,7 +26,7 @@ def test_export_reads_back_equal(spark, sf001):
     store = TableStore(spark)
     wh = Warehouse(spark, sf001)
     for name in ("fact_orders", "dim_product", "fact_events"):
-        back = store.read("export", name)
+        back = spark.read.parquet(store.table_dir("export", name))
         mart = getattr(wh, name)
         assert back.count() == report[name]
         assert back.exceptAll(mart).count() == 0 and mart.exceptAll(back).count() == 0
@@ -82,7 +82,7 @@ def test_partitioned_export_prunes_by_year(spark, sf001, tmp_path):
     out = TableStore(spark, str(tmp_path / "export"))
     report = {r["mart_name"]: r["row_count"] for r in
               J.export_marts_to(Warehouse(spark, sf001), out, partition_by=J.YEAR_PARTITIONS).collect()}
-    back = out.read("export", "fact_orders")
+    back = spark.read.parquet(out.table_dir("export", "fact_orders"))
     assert back.count() == report["fact_orders"] and back.columns[-1] == "order_year"
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):

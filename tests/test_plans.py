@@ -39,14 +39,13 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert schemas and not any("order_approved_at" in line or "review_comment_message" in line for line in schemas)
 
 
-def test_rfm_positions_use_partitioned_windows(spark, sf001):
-    spark.conf.set("emporion.rank.rowsPerBucket", "100")
+def test_rfm_scores_need_no_window(spark, sf001):
+    spark.conf.set("emporion.rank.rowsPerBracket", "100")
     try:
         text = plan(Q.fact_rfm(spark, sf001))
     finally:
-        spark.conf.unset("emporion.rank.rowsPerBucket")
-    for score in ("r_score", "f_score", "m_score"):
-        assert f"row_number() windowspecdefinition(__bucket_{score}" in text
+        spark.conf.unset("emporion.rank.rowsPerBracket")
+    assert "Window" not in text
     assert "BroadcastNestedLoopJoin" not in text
 
 
@@ -54,10 +53,10 @@ def test_same_result_for_any_partition_count(spark, sf001):
     results = []
     for parts, per_bucket in (("3", "1000000"), ("11", "50")):
         spark.conf.set("spark.sql.shuffle.partitions", parts)
-        spark.conf.set("emporion.rank.rowsPerBucket", per_bucket)
+        spark.conf.set("emporion.rank.rowsPerBracket", per_bucket)
         results.append([tuple(r) for r in Q.fact_rfm(spark, sf001).collect()])
     spark.conf.set("spark.sql.shuffle.partitions", "8")
-    spark.conf.unset("emporion.rank.rowsPerBucket")
+    spark.conf.unset("emporion.rank.rowsPerBracket")
     assert not diff_rows(results[0], results[1])
 
 
