@@ -11,7 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporion.functions.columns import FUNNEL_STAGES, count_where, exact, exact_pct, pct, r, window_mean
+from emporion.functions.columns import (
+    FUNNEL_STAGES,
+    count_where,
+    epoch_ms_to_ntz,
+    event_label,
+    exact,
+    exact_pct,
+    funnel_stage,
+    pct,
+    r,
+    window_mean,
+)
 
 # Weekday labels of the activity grid, Monday first.
 WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
@@ -218,3 +229,49 @@ def approx_daily_unique_visitors(events_stg: DataFrame, lg_k: int = 14) -> DataF
         F.count(F.lit(1)).alias("events"),
         F.hll_sketch_estimate(F.hll_sketch_agg("visitor_id", lg_k)).alias("approx_unique_visitors"),
     )
+
+
+def visitor_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Visits of each visitor, from raw events: a pause of more than ``gap_minutes`` ends one.
+
+    Events that share a slot of that length always belong to one session, so
+    they are rolled up first.  The window then sees at most one row per visitor
+    and slot, whatever the number of events a crawler sends.
+    """
+    gap = gap_minutes * 60_000
+    t = F.col("type")
+    slots = events.select(
+        F.col("visitorid").alias("visitor_id"), F.col("timestamp").alias("at"), event_label("event").alias("type"),
+    ).groupBy("visitor_id", (F.col("at") - F.pmod("at", F.lit(gap))).alias("slot")).agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("event_count"),
+        count_where(t == "view").alias("view_count"),
+        count_where(t == "addtocart").alias("addtocart_count"),
+        count_where(t == "transaction").alias("transaction_count"),
+        F.max(funnel_stage(t)).alias("max_funnel_stage"),
+    )
+    in_order = Window.partitionBy("visitor_id").orderBy("slot")
+    opens = F.col("first") - F.lag("last").over(in_order) > gap
+    slots = slots.withColumn("opens", F.coalesce(opens, F.lit(True)).cast("int"))
+    sessions = slots.withColumn("session", F.sum("opens").over(in_order)).groupBy("visitor_id", "session").agg(
+        epoch_ms_to_ntz(F.min("first")).alias("session_start"), epoch_ms_to_ntz(F.max("last")).alias("session_end"),
+        *(F.sum(c).alias(c) for c in ("event_count", "view_count", "addtocart_count", "transaction_count")),
+        F.max("max_funnel_stage").alias("max_funnel_stage"),
+    )
+    return sessions.drop("session")
+
+
+def abandoned_carts(events: DataFrame) -> DataFrame:
+    """Items that a visitor put in the cart and did not buy at that time or later, from raw events."""
+    e = events.select(
+        F.col("visitorid").alias("visitor_id"), F.col("itemid").alias("item_id"),
+        F.col("timestamp").alias("at"), event_label("event").alias("type"),
+    )
+    bought = e.filter(F.col("type") == "transaction").groupBy("visitor_id", "item_id").agg(F.max("at").alias("bought_at"))
+    added = e.filter(F.col("type") == "addtocart").alias("a")
+    b = bought.alias("b")
+    same = (F.col("a.visitor_id") == F.col("b.visitor_id")) & (F.col("a.item_id") == F.col("b.item_id"))
+    still_open = added.join(b, same & (F.col("b.bought_at") >= F.col("a.at")), "left_anti")
+    return still_open.groupBy("visitor_id", "item_id").agg(
+        F.count(F.lit(1)).alias("open_adds"),
+        epoch_ms_to_ntz(F.min("at")).alias("first_added_at"), epoch_ms_to_ntz(F.max("at")).alias("last_added_at"),
+    )

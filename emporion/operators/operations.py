@@ -110,3 +110,41 @@ def payment_mix(payments_stg: DataFrame) -> DataFrame:
         r(exact_pct("__v", total), 2).alias("value_share_pct"),
         r(exact_ratio("__inst", "payments"), 2).alias("avg_installments"),
     )
+
+
+def delivery_by_distance(orders_stg: DataFrame, items_stg: DataFrame, customers_stg: DataFrame, sellers_stg: DataFrame,
+                         geolocation_stg: DataFrame, band_km: int = 500, radius_km: float = 6371.0) -> DataFrame:
+    """Per distance band between seller and buyer, over the lines of delivered
+    orders: lines, mean freight, mean days to delivery and late share.  Lines
+    with an unknown place form the band NULL.
+
+    Lines are rolled up by buyer zip and seller before they meet the sellers
+    and the places, so a large seller weighs no more than its buyers' zips.
+    """
+    delivered = orders_stg.filter((F.col("order_status") == "delivered") & F.col("order_delivered_customer_date").isNotNull())
+    o = delivered.join(customers_stg.select("customer_id", "customer_zip_code_prefix"), "customer_id", "left").select(
+        "order_id", F.col("customer_zip_code_prefix").alias("buyer_zip"), "is_late_delivery",
+        F.datediff(F.to_date("order_delivered_customer_date"), F.to_date("order_purchase_timestamp")).alias("days"),
+    )
+    lines = items_stg.select("order_id", "seller_id", "freight_value").join(o, "order_id").groupBy("buyer_zip", "seller_id").agg(
+        F.count(F.lit(1)).alias("lines"), count_where(F.col("is_late_delivery")).alias("late"),
+        F.sum(money("freight_value")).alias("freight"), F.count("freight_value").alias("freights"),
+        F.sum("days").alias("days"), F.count("days").alias("timed"),
+    )
+    lines = lines.join(sellers_stg.select("seller_id", F.col("seller_zip_code_prefix").alias("seller_zip")), "seller_id", "left")
+    for side in ("buyer", "seller"):
+        place = geolocation_stg.select(
+            F.col("zip_code_prefix").alias(f"{side}_zip"),
+            F.radians("latitude").alias(f"{side}_lat"), F.radians("longitude").alias(f"{side}_lng"))
+        lines = lines.join(place, f"{side}_zip", "left")
+    half = [F.sin((F.col(f"seller_{x}") - F.col(f"buyer_{x}")) / 2) for x in ("lat", "lng")]
+    chord = half[0] * half[0] + F.cos("seller_lat") * F.cos("buyer_lat") * half[1] * half[1]
+    km = 2 * radius_km * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+    # least() skips NULL, so an unknown place must be told apart first.
+    band = F.when(chord.isNotNull(), F.floor(km / band_km) * band_km)
+    return lines.groupBy(band.cast("bigint").alias("band_start_km")).agg(
+        F.sum("lines").alias("order_lines"),
+        exact_ratio(F.sum("freight"), F.sum("freights")).alias("avg_freight_value"),
+        exact_ratio(F.sum("days"), F.sum("timed")).alias("avg_delivery_days"),
+        exact_pct(F.sum("late"), F.sum("lines")).alias("late_delivery_pct"),
+    )

@@ -190,6 +190,42 @@ def check_row_rule(events: DataFrame, orders: DataFrame, today=None) -> DataFram
     return a.unionByName(b).withColumn("passed", F.col("observed") == 0)
 
 
+# Relationships of the star schema: (child table, column, parent table, column).
+RELATIONSHIPS = (
+    ("fact_orders", "order_date", "dim_date", "date_day"),
+    ("fact_events", "event_date", "dim_date", "date_day"),
+    ("fact_orders", "customer_unique_id", "dim_customer", "customer_key"),
+    ("fact_rfm", "customer_unique_id", "dim_customer", "customer_key"),
+    ("fact_order_item", "product_id", "dim_product", "product_key"),
+    ("fact_order_item", "order_id", "fact_orders", "order_id"),
+)
+
+
+def check_relationships(tables: Mapping[str, DataFrame], rules: Sequence[tuple[str, str, str, str]] = RELATIONSHIPS) -> DataFrame:
+    """Per relationship: child rows, those without a key, and those whose key
+    the parent lacks; passes when no key lacks a parent.
+
+    Child rows are counted per key before the join, so a popular key meets its
+    parent once.
+    """
+    parts = []
+    for child, column, parent, key in rules:
+        keys = tables[child].groupBy(F.col(column).alias("child_key")).agg(F.count(F.lit(1)).alias("n"))
+        known = tables[parent].select(F.col(key).alias("parent_key")).distinct()
+        met = keys.join(known, F.col("child_key") == F.col("parent_key"), "left")
+        orphan = F.col("child_key").isNotNull() & F.col("parent_key").isNull()
+        rows = [F.lit(True), F.col("child_key").isNull(), orphan]
+        sums = [F.coalesce(F.sum(F.when(c, F.col("n"))), F.lit(0)).cast("bigint") for c in rows]
+        parts.append(met.agg(*(s.alias(a) for s, a in zip(sums, ("child_rows", "null_rows", "orphan_rows")))).select(
+            F.lit(child).alias("child_table"), F.lit(column).alias("child_column"),
+            F.lit(parent).alias("parent_table"), F.lit(key).alias("parent_column"),
+            "child_rows", "null_rows", "orphan_rows", (F.col("orphan_rows") == 0).alias("passed"),
+        ))
+    return _rows(next(iter(tables.values())).sparkSession, parts, (
+        "child_table string, child_column string, parent_table string, parent_column string, "
+        "child_rows bigint, null_rows bigint, orphan_rows bigint, passed boolean"))
+
+
 def check_row_count(tables: Mapping[str, DataFrame], rules: Sequence[tuple[str, int | None, int | None]]) -> DataFrame:
     """Table sizes against a minimum and/or an exact expected count."""
     parts = []

@@ -361,6 +361,16 @@ def approx_daily_unique_visitors(spark, data_dir):
     return B.approx_daily_unique_visitors(_wh(spark, data_dir).stg_events)
 
 
+def visitor_sessions(spark, data_dir):
+    """Visits of each visitor, split by 30 minutes without an event, with stage counts."""
+    return B.visitor_sessions(_wh(spark, data_dir).raw.web_events)
+
+
+def abandoned_carts(spark, data_dir):
+    """Items put in the cart and not bought afterwards, per visitor."""
+    return B.abandoned_carts(_wh(spark, data_dir).raw.web_events)
+
+
 # marketing ----------------------------------------------------------------------------------
 
 def _campaigns(spark, data_dir):
@@ -449,6 +459,11 @@ def check_row_rule(spark, data_dir):
     return Q.check_row_rule(raw.web_events, raw.shop_orders)
 
 
+def check_relationships(spark, data_dir):
+    """Keys of the star schema that lack a row in the table they point to."""
+    return Q.check_relationships(_wh(spark, data_dir).marts())
+
+
 def check_row_count(spark, data_dir, rules=None):
     """By default every raw table must hold at least one row."""
     rules = rules or [(t, 1, None) for t in RAW_TABLES]
@@ -484,6 +499,12 @@ def payment_mix(spark, data_dir):
     return OP.payment_mix(_wh(spark, data_dir).stg_order_payments)
 
 
+def delivery_by_distance(spark, data_dir):
+    """Freight, delivery time and lateness per band of distance between seller and buyer."""
+    wh = _wh(spark, data_dir)
+    return OP.delivery_by_distance(wh.stg_orders, wh.stg_order_items, wh.stg_customers, wh.stg_sellers, wh.stg_geolocation)
+
+
 def order_review_text_profile(spark, data_dir):
     """Share, mean score and length distribution of review comments."""
     return R.order_review_text_profile(_wh(spark, data_dir).raw.order_reviews)
