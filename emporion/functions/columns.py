@@ -10,6 +10,9 @@ rounded cents and ranks stable however the data is split.
 
 from __future__ import annotations
 
+import functools
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,9 +20,9 @@ from pyspark.sql import functions as F
 MONEY = "decimal(18,2)"
 COORD = "decimal(30,15)"
 
-# Latin letters with diacritics and their plain forms, for optional accent folding.
-ACCENTED = "áàâãäåéèêëíìîïóòôõöúùûüçñýÿÁÀÂÃÄÅÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑÝ"
-PLAIN = "aaaaaaeeeeiiiiooooouuuucnyyAAAAAAEEEEIIIIOOOOOUUUUCNY"
+# Latin letters that have no decomposition into a plain letter and a mark, and their plain forms.
+STROKED = "øđłħŧıØĐŁĦŦ"
+UNSTROKED = "odlhtiODLHT"
 
 # Unicode White_Space characters: tab to carriage return, space, next line,
 # no-break space, Ogham space, en quad to hair space, line and paragraph
@@ -66,15 +69,6 @@ def pct(num, den) -> Column:
     return F.try_divide(col(num).cast("double") * F.lit(100.0), col(den).cast("double"))
 
 
-def parse_ts(c) -> Column:
-    """Text ``YYYY-MM-DD HH:MM:SS`` to a timestamp without zone; bad text gives NULL.
-
-    Zone-free timestamps make every later date, hour and weekday independent
-    of the session time zone.
-    """
-    return col(c).try_cast("timestamp_ntz")
-
-
 def epoch_ms_to_ntz(c) -> Column:
     """Epoch milliseconds (UTC) to a zone-free timestamp keeping the milliseconds."""
     return F.timestamp_add("MILLISECOND", col(c), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
@@ -86,21 +80,17 @@ def strip(c) -> Column:
     return F.btrim(col(c), F.lit(WHITESPACE))
 
 
-def clean_city(c, fold_accents: bool = False) -> Column:
-    out = F.lower(strip(c))
-    if fold_accents:
-        out = F.regexp_replace(F.translate(out, ACCENTED, PLAIN), r"\p{M}", "")
-    return out
-
-
-def clean_state(c) -> Column:
-    return F.upper(strip(c))
+def without_accents(c) -> Column:
+    """Text with every Latin letter reduced to its plain form."""
+    return F.regexp_replace(F.translate(F.translate(col(c), *_accents()), STROKED, UNSTROKED), r"\p{M}", "")
 
 
-def pad_zip(c) -> Column:
-    """Zip prefix number as text left-padded with zeros to five characters."""
-    s = col(c).cast("string")
-    return F.when(F.length(s) >= 5, s).otherwise(F.lpad(s, 5, "0"))
+@functools.cache
+def _accents() -> tuple[str, str]:
+    """Accented Latin letters and, in the same order, the letters beneath the accents."""
+    plain = {chr(i): unicodedata.normalize("NFD", chr(i))[0] for i in [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)]}
+    pairs = [(c, p) for c, p in plain.items() if c != p and p.isascii()]
+    return "".join(c for c, _ in pairs), "".join(p for _, p in pairs)
 
 
 def event_label(c) -> Column:

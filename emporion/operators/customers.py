@@ -24,13 +24,6 @@ from emporion.functions.columns import (
 )
 from emporion.operators.marts import FIVE_SEGMENT_ORDER, fact_rfm, rfm_base, score_rfm, segment_by_rules
 
-# The eight analysis segments, in rule order.
-EIGHT_SEGMENTS = (
-    "Champions", "Loyal Customers", "New Customers", "Potential Loyalists",
-    "Cannot Lose Them", "At Risk", "Lost", "Needs Attention",
-)
-
-
 # The analysis's eight-way rules, in the format of FIVE_SEGMENT_RULES.
 EIGHT_SEGMENT_RULES = (
     ("Champions", {"r": (4, None), "f": (4, None), "m": (4, None)}),
@@ -44,11 +37,6 @@ EIGHT_SEGMENT_RULES = (
 EIGHT_SEGMENT_DEFAULT = "Needs Attention"
 
 
-def eight_segment():
-    """Eight-way RFM segment; the first matching rule wins."""
-    return segment_by_rules(EIGHT_SEGMENT_RULES, EIGHT_SEGMENT_DEFAULT)
-
-
 def rfm_customers(orders_raw: DataFrame, items_raw: DataFrame, buyers_raw: DataFrame,
                   anchor=None, tiles: int = 5, segments=EIGHT_SEGMENT_RULES,
                   default_segment: str = EIGHT_SEGMENT_DEFAULT) -> DataFrame:
@@ -199,7 +187,7 @@ def customer_health(orders: DataFrame, inactive_days: int = 90) -> DataFrame:
     (last purchase at least ``inactive_days`` before the latest purchase)."""
     anchor = orders.select(F.max(F.to_date("order_purchase_timestamp"))).scalar()
     p = orders.filter(F.col("customer_unique_id").isNotNull()).groupBy("customer_unique_id").agg(
-        F.count_distinct("order_id").alias("__n"),
+        F.count(F.lit(1)).alias("__n"),
         F.sum("order_value").alias("__ltv"),
         F.max(F.to_date("order_purchase_timestamp")).alias("__last"),
     )
@@ -218,7 +206,7 @@ def customer_health(orders: DataFrame, inactive_days: int = 90) -> DataFrame:
 
 
 __all__ = [
-    "EIGHT_SEGMENTS", "cohort_matrix", "cohort_retention", "customer_health", "eight_segment",
+    "cohort_matrix", "cohort_retention", "customer_health",
     "fact_rfm", "rfm_customers", "rfm_revenue_concentration", "rfm_segment_points",
     "rfm_segment_profile", "rfm_segment_summary",
 ]

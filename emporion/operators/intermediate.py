@@ -12,26 +12,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporion.functions.columns import as_double, count_where, funnel_stage, mean, money
+from emporion.functions.columns import MONEY, as_double, money
+
+
+INT_ORDERS_ENRICHED_COLUMNS = (
+    "order_id", "customer_id", "customer_unique_id", "customer_state", "customer_city",
+    "order_status", "order_purchase_timestamp", "order_delivered_customer_date",
+    "order_estimated_delivery_date", "delivery_delay_days", "is_late_delivery", "item_count",
+    "total_product_value", "total_freight_value", "total_order_value", "total_payment_value",
+    "primary_payment_type", "max_installments", "is_split_payment",
+)
+
+# Per person: order history and the place of the latest order by purchase time
+# (ties to the highest order id).  Every order is one row, so rows are orders.
+CUSTOMER_HISTORY = """(
+        SELECT customer_unique_id,
+          max_by(struct(customer_state, customer_city, customer_zip_code_prefix), struct(order_purchase_timestamp, order_id)) AS home,
+          count(*) AS total_orders, CAST(sum(order_value) AS DOUBLE) AS lifetime_value,
+          try_divide(CAST(sum(order_value) AS DOUBLE), CAST(count(order_value) AS DOUBLE)) AS avg_order_value,
+          min(order_purchase_timestamp) AS first_order_date, max(order_purchase_timestamp) AS last_order_date,
+          CAST(datediff(max(order_purchase_timestamp), min(order_purchase_timestamp)) AS BIGINT) AS customer_lifespan_days,
+          count(*) > 1 AS is_repeat_customer
+        FROM {orders} WHERE customer_unique_id IS NOT NULL GROUP BY customer_unique_id)"""
+
+#: SELECT of each intermediate relation; the names in braces are staged relations,
+#: and ``orders`` is the order table of :func:`enriched_orders`.
+INTERMEDIATE = {
+    "int_order_payments": f"""
+        SELECT order_id, CAST(sum(CAST(payment_value AS {MONEY})) AS DOUBLE) AS total_payment_value,
+          count(DISTINCT payment_sequential) AS payment_method_count, max(payment_installments) AS max_installments,
+          mode(payment_type, true) AS primary_payment_type, count(DISTINCT payment_sequential) > 1 AS is_split_payment
+        FROM {{stg_order_payments}} GROUP BY order_id""",
+    "int_orders_enriched": f"SELECT {', '.join(INT_ORDERS_ENRICHED_COLUMNS)} FROM {{orders}}",
+    "int_customer_orders": """
+        SELECT customer_unique_id, home.customer_state, home.customer_city, total_orders, lifetime_value, avg_order_value,
+          first_order_date, last_order_date, customer_lifespan_days, is_repeat_customer
+        FROM """ + CUSTOMER_HISTORY,
+    "int_funnel_events": """
+        SELECT visitor_id, event_date, count_if(event_type = 'view') AS view_count,
+          count_if(event_type = 'addtocart') AS addtocart_count, count_if(event_type = 'transaction') AS transaction_count,
+          max(CASE event_type WHEN 'view' THEN 1 WHEN 'addtocart' THEN 2 WHEN 'transaction' THEN 3 ELSE 0 END) AS max_funnel_stage
+        FROM {stg_events} GROUP BY visitor_id, event_date""",
+}
 
 
 def int_order_payments(payments_stg: DataFrame) -> DataFrame:
     """Per order: total paid, distinct payment sequences, most installments,
     most frequent type (ties to the alphabetically first) and a split flag."""
-    p = payments_stg.groupBy("order_id").agg(
-        F.sum(money("payment_value")).alias("__paid"),
-        F.count_distinct("payment_sequential").alias("payment_method_count"),
-        F.max("payment_installments").alias("max_installments"),
-        F.mode("payment_type", True).alias("primary_payment_type"),
-    )
-    return p.select(
-        "order_id",
-        as_double("__paid").alias("total_payment_value"),
-        "payment_method_count",
-        "max_installments",
-        "primary_payment_type",
-        (F.col("payment_method_count") > 1).alias("is_split_payment"),
-    )
+    return payments_stg.sparkSession.sql(INTERMEDIATE["int_order_payments"], stg_order_payments=payments_stg)
 
 
 def order_item_totals(items_stg: DataFrame) -> DataFrame:
@@ -88,15 +116,6 @@ def enriched_orders(
     }).drop("__product", "__freight")
 
 
-INT_ORDERS_ENRICHED_COLUMNS = (
-    "order_id", "customer_id", "customer_unique_id", "customer_state", "customer_city",
-    "order_status", "order_purchase_timestamp", "order_delivered_customer_date",
-    "order_estimated_delivery_date", "delivery_delay_days", "is_late_delivery", "item_count",
-    "total_product_value", "total_freight_value", "total_order_value", "total_payment_value",
-    "primary_payment_type", "max_installments", "is_split_payment",
-)
-
-
 def int_orders_enriched(
     orders_stg: DataFrame, items_stg: DataFrame, customers_stg: DataFrame, payments_int: DataFrame
 ) -> DataFrame:
@@ -105,45 +124,15 @@ def int_orders_enriched(
     return e.select(*INT_ORDERS_ENRICHED_COLUMNS)
 
 
-def customer_history(enriched: DataFrame) -> DataFrame:
-    """Per person: order history plus the place (and buyer zip) of their
-    latest order by purchase time, ties to the highest ``order_id``.
-
-    Orders without a person are left out.  ``max_by`` over a struct keeps
-    this one aggregation; no window or self-join is needed.
-    """
-    e = enriched.filter(F.col("customer_unique_id").isNotNull())
-    latest = F.struct("order_purchase_timestamp", "order_id")
-    h = e.groupBy("customer_unique_id").agg(
-        F.max_by(
-            F.struct("customer_state", "customer_city", "customer_zip_code_prefix"), latest
-        ).alias("__home"),
-        F.count_distinct("order_id").alias("total_orders"),
-        F.sum("order_value").alias("__ltv"),
-        mean("order_value").alias("__aov"),
-        F.min("order_purchase_timestamp").alias("first_order_date"),
-        F.max("order_purchase_timestamp").alias("last_order_date"),
-    )
-    return h.select(
-        "customer_unique_id",
-        F.col("__home.customer_state").alias("customer_state"),
-        F.col("__home.customer_city").alias("customer_city"),
-        F.col("__home.customer_zip_code_prefix").alias("customer_zip_code_prefix"),
-        "total_orders",
-        as_double("__ltv").alias("lifetime_value"),
-        as_double("__aov").alias("avg_order_value"),
-        "first_order_date",
-        "last_order_date",
-        F.datediff(F.to_date("last_order_date"), F.to_date("first_order_date"))
-        .cast("bigint")
-        .alias("customer_lifespan_days"),
-        (F.col("total_orders") > 1).alias("is_repeat_customer"),
-    )
+def customer_history(orders: DataFrame) -> DataFrame:
+    """Per person: order history plus the place and buyer zip of their latest order.
+    Orders without a person are left out."""
+    return orders.sparkSession.sql(f"SELECT home.*, * EXCEPT (home) FROM {CUSTOMER_HISTORY}", orders=orders)
 
 
-def int_customer_orders(enriched: DataFrame) -> DataFrame:
+def int_customer_orders(orders: DataFrame) -> DataFrame:
     """Per person order history with a home place (latest order's state and city)."""
-    return customer_history(enriched).drop("customer_zip_code_prefix")
+    return orders.sparkSession.sql(INTERMEDIATE["int_customer_orders"], orders=orders)
 
 
 def int_funnel_events(events_stg: DataFrame) -> DataFrame:
@@ -152,10 +141,4 @@ def int_funnel_events(events_stg: DataFrame) -> DataFrame:
     Partial aggregation on the map side collapses a crawler's millions of rows
     per day before the shuffle, so a hot visitor does not load one task.
     """
-    t = F.col("event_type")
-    return events_stg.groupBy("visitor_id", "event_date").agg(
-        count_where(t == "view").alias("view_count"),
-        count_where(t == "addtocart").alias("addtocart_count"),
-        count_where(t == "transaction").alias("transaction_count"),
-        F.max(funnel_stage(t)).alias("max_funnel_stage"),
-    )
+    return events_stg.sparkSession.sql(INTERMEDIATE["int_funnel_events"], stg_events=events_stg)

@@ -194,10 +194,14 @@ def rfm_base(orders: DataFrame, items: DataFrame, buyers: DataFrame, statuses=("
     b = buyers.select("customer_id", "customer_unique_id").filter(
         F.col("customer_unique_id").isNotNull()
     )
-    o = o.join(b, "customer_id", "inner")
-    return o.groupBy("customer_unique_id").agg(
+    return spend_per_person(o.join(b, "customer_id", "inner"))
+
+
+def spend_per_person(orders: DataFrame) -> DataFrame:
+    """Per person: last purchase date, orders and exact spend; ``orders`` has one row per order."""
+    return orders.groupBy("customer_unique_id").agg(
         F.max("order_date").alias("last_order_date"),
-        F.count_distinct("order_id").alias("frequency"),
+        F.count(F.lit(1)).alias("frequency"),
         F.sum("order_value").alias("__monetary"),
     )
 
@@ -247,11 +251,6 @@ def segment_by_rules(rules, default: str, scores=("r_score", "f_score", "m_score
     return label_rules(conditions, default)
 
 
-def five_segment():
-    """The mart's five segments; frequency plays no part."""
-    return segment_by_rules(FIVE_SEGMENT_RULES, FIVE_SEGMENT_DEFAULT)
-
-
 # Order of the five mart segments, best first.
 FIVE_SEGMENT_ORDER = ("Champions", "Loyal", "Potential", "At Risk", "Lost")
 
@@ -267,7 +266,13 @@ def fact_rfm(orders: DataFrame, items: DataFrame, buyers: DataFrame, as_of=DEFAU
     Ties in a measure are broken by ``customer_unique_id``, so equal values can
     score differently, as with SQL ``NTILE``.
     """
-    base = rfm_base(orders, items, buyers).withColumn(
+    return scored_people(rfm_base(orders, items, buyers), as_of, tiles, segments, default_segment)
+
+
+def scored_people(spend: DataFrame, as_of=DEFAULT_RFM_AS_OF, tiles: int = 5, segments=FIVE_SEGMENT_RULES,
+                  default_segment: str = FIVE_SEGMENT_DEFAULT) -> DataFrame:
+    """The RFM mart from the result of :func:`spend_per_person`."""
+    base = spend.withColumn(
         "recency_days",
         F.datediff(F.lit(dt.date.fromisoformat(str(as_of))), F.col("last_order_date")).cast("bigint"),
     )

@@ -258,11 +258,6 @@ def value_counts(df: DataFrame, column) -> DataFrame:
     return s.select("value", "rows", share.alias("share_pct"))
 
 
-def violating_rows(df: DataFrame, violation: Column, columns: Sequence[str]) -> DataFrame:
-    """The rows breaking a rule, for inspection."""
-    return df.filter(violation).select(*columns)
-
-
 def raw_load_reconciliation(
     spark: SparkSession, tables: Mapping[str, DataFrame | None], expected: Mapping[str, int]
 ) -> DataFrame:
@@ -347,40 +342,38 @@ def profile_columns(tables: Mapping[str, DataFrame], approx: bool = False, lg_k:
     return _rows(spark, parts, f"table_name string, column_name string, row_count bigint, null_count bigint, null_pct double, {dname} bigint")
 
 
-def row_rule_checks(events: DataFrame, orders: DataFrame, today=None) -> DataFrame:
-    """:func:`check_row_rule` in the common check layout."""
-    tables = {"transactions_exceed_views": "web_events", "future_order_date": "shop_orders"}
-    rr = check_row_rule(events, orders, today)
-    t = F.create_map(*[F.lit(x) for kv in tables.items() for x in kv])
-    return rr.select(
-        t[F.col("rule_name")].alias("table_name"), F.lit("row_rule").alias("check_name"),
-        F.col("rule_name").alias("column_name"), "observed", "passed",
-    )
+# The suite's rules over staged relations and marts.
+SUITE_NOT_NULL = {
+    "stg_orders": ("order_id", "customer_id", "order_status"),
+    "stg_order_items": ("order_id", "product_id", "seller_id", "price"),
+    "stg_customers": ("customer_id", "customer_unique_id", "customer_state"),
+    "stg_events": ("visitor_id", "event_type", "item_id"),
+    "stg_marketing": ("campaign_month", "channel", "spend", "roas"),
+    "fact_orders": ("order_id", "customer_unique_id", "order_date", "total_order_value"),
+    "dim_customer": ("customer_key",),
+    "dim_product": ("product_key",),
+    "fact_events": ("event_date",),
+    "fact_rfm": ("customer_unique_id", "recency_days", "frequency", "monetary", "segment"),
+    "fact_order_item": ("order_item_key", "order_id", "order_item_id", "product_id", "seller_id",
+                        "price", "freight_value", "item_total_value"),
+}
+SUITE_UNIQUE = (
+    ("stg_orders", ("order_id",)), ("stg_customers", ("customer_id",)), ("fact_orders", ("order_id",)),
+    ("dim_customer", ("customer_key",)), ("dim_product", ("product_key",)), ("fact_events", ("event_date",)),
+    ("fact_rfm", ("customer_unique_id",)), ("fact_order_item", ("order_item_key",)),
+)
+# Smallest row counts, and pairs of relations that must have equally many rows.
+SUITE_LEAST_ROWS = {"stg_orders": 1, "stg_customers": 1, "stg_events": 1, "stg_marketing": 1, "fact_orders": 1}
+SUITE_SAME_ROWS = (("fact_orders", "stg_orders"), ("fact_order_item", "stg_order_items"), ("fact_marketing", "stg_marketing"))
 
 
-def mart_checks(marts: Mapping[str, DataFrame]) -> DataFrame:
-    """The tests the project asserts on its marts: keys filled and unique,
-    value domains, value bounds and cross-column rules; the row-level ones
-    share one pass per mart."""
-    spark = next(iter(marts.values())).sparkSession
-    not_null = {
-        "fact_orders": ("order_id", "customer_unique_id", "order_date", "total_order_value"),
-        "dim_customer": ("customer_key",),
-        "dim_product": ("product_key",),
-        "fact_events": ("event_date",),
-        "fact_rfm": ("customer_unique_id", "recency_days", "frequency", "monetary", "segment"),
-        "fact_order_item": ("order_item_key", "order_id", "order_item_id", "product_id", "seller_id",
-                            "price", "freight_value", "item_total_value"),
-    }
-    unique = (
-        ("fact_orders", ("order_id",)), ("dim_customer", ("customer_key",)),
-        ("dim_product", ("product_key",)), ("fact_events", ("event_date",)),
-        ("fact_rfm", ("customer_unique_id",)), ("fact_order_item", ("order_item_key",)),
-    )
+def _suite_row_rules(today=None):
     accepted = [
+        ("stg_orders", "order_status", F.col("order_status"), ORDER_STATUSES, None),
+        ("stg_events", "event_type", F.col("event_type"), EVENT_TYPES, None),
+        ("stg_marketing", "channel", F.col("channel"), CHANNELS, None),
         ("dim_customer", "customer_segment", F.col("customer_segment"), ("high_value", "mid_value", "low_value"), None),
         ("fact_rfm", "segment", F.col("segment"), ("Champions", "Loyal", "Potential", "At Risk", "Lost"), None),
-        ("fact_marketing", "channel", F.col("channel"), CHANNELS, None),
     ]
     ranges = [
         ("fact_orders", "total_order_value", F.col("total_order_value"), 0, None, True, True),
@@ -390,26 +383,40 @@ def mart_checks(marts: Mapping[str, DataFrame]) -> DataFrame:
         ("fact_marketing", "roas", F.col("roas"), 0, None, False, True),
         ("fact_marketing", "spend", F.col("spend"), 0, None, False, True),
     ]
-    rules = (
-        not_null_rules(not_null)
-        + accepted_values_rules(accepted)
-        + range_rules(ranges)
-        + [
-            ("fact_events", "row_rule", "transactions_exceed_views", F.col("total_transactions") > F.col("total_views")),
-            ("fact_orders", "no_negative_value", "total_order_value", F.col("total_order_value") < 0),
-        ]
-    )
-    return _rows(spark, [count_violations(marts, rules), check_unique(marts, unique)], CHECK_COLUMNS)
+    run_date = F.current_date() if today is None else F.lit(dt.date.fromisoformat(str(today)))
+    return not_null_rules(SUITE_NOT_NULL) + accepted_values_rules(accepted) + range_rules(ranges) + [
+        ("fact_events", "row_rule", "transactions_exceed_views", F.col("total_transactions") > F.col("total_views")),
+        ("fact_orders", "row_rule", "future_order_date", F.col("order_date") > run_date),
+    ]
+
+
+def _row_count_checks(tables: Mapping[str, DataFrame], least: Mapping[str, int], same) -> DataFrame:
+    """Row counts against minimums, and the difference in rows of each pair."""
+    counts = None
+    for name in dict.fromkeys([*least, *(t for pair in same for t in pair)]):
+        n = tables[name].agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")
+        counts = n if counts is None else counts.unionByName(n)
+    # One row, with the rows of each table by its name.
+    n = counts.agg(F.map_from_entries(F.collect_list(F.struct("t", "n"))).alias("n"))
+
+    def check(table, name, column, observed, passed):
+        return F.struct(F.lit(table).alias("table_name"), F.lit(name).alias("check_name"), F.lit(column).alias("column_name"),
+                        observed.alias("observed"), passed.alias("passed"))
+
+    rows = [check(t, "row_count", "", F.col("n")[t], F.col("n")[t] >= low) for t, low in least.items()]
+    rows += [check(a, "same_row_count", b, F.abs(F.col("n")[a] - F.col("n")[b]), F.col("n")[a] == F.col("n")[b]) for a, b in same]
+    return n.select(F.inline(F.array(*rows)))
 
 
-def warehouse_quality_suite(raw: Mapping[str, DataFrame], marts: Mapping[str, DataFrame], today=None) -> DataFrame:
-    """Every data test over the raw tables and marts, one row per check.
-    Row-level rules on one table share one aggregation pass."""
-    spark = next(iter(raw.values())).sparkSession
+def warehouse_quality_suite(tables: Mapping[str, DataFrame], today=None, least_rows: Mapping[str, int] = SUITE_LEAST_ROWS) -> DataFrame:
+    """Every data test over the staged relations and marts, one row per check:
+    filled and unique keys, allowed values, bounds, rules across columns, row
+    counts and relationships.  Row-level rules on one relation share one pass."""
+    links = check_relationships(tables).select(
+        F.col("child_table").alias("table_name"), F.lit("relationship").alias("check_name"), F.col("child_column").alias("column_name"),
+        F.col("orphan_rows").alias("observed"), "passed")
     parts = [
-        count_violations(raw, not_null_rules() + accepted_values_rules() + range_rules()),
-        check_unique(raw),
-        row_rule_checks(raw["web_events"], raw["shop_orders"], today),
-        mart_checks(marts),
+        count_violations(tables, _suite_row_rules(today)), check_unique(tables, SUITE_UNIQUE),
+        _row_count_checks(tables, least_rows, SUITE_SAME_ROWS), links,
     ]
-    return _rows(spark, parts, CHECK_COLUMNS)
+    return _rows(links.sparkSession, parts, CHECK_COLUMNS)

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporion.operators import quality as Q
+from emporion.operators.intermediate import INTERMEDIATE
+from emporion.operators.staging import STAGED
 from emporion.plans.warehouse import Warehouse
 from emporion.sources import loaders as L
 from emporion.sources.schemas import ORDER_TABLES, RAW_TABLES
@@ -43,61 +45,36 @@ def load_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.load_campaigns(spark, read_table(spark, data_dir, "campaigns"), TableStore(spark))
 
 
-# Raw tables stored bucketed on their join key, so the order-level joins and
-# roll-ups of the build read co-located data instead of shuffling it.
-RAW_BUCKET_KEYS = {
-    "shop_orders": ["order_id"],
-    "order_items": ["order_id"],
-    "order_payments": ["order_id"],
-    "order_reviews": ["order_id"],
-    "buyers": ["customer_id"],
-}
-BUCKETS_CONF = "emporion.raw.buckets"
-
-
-def raw_buckets(spark: SparkSession) -> int:
-    """Buckets per raw table: ``emporion.raw.buckets``, else the session's
-    shuffle partition count."""
-    return int(spark.conf.get(BUCKETS_CONF, spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def load_raw_tables(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
-    """Copy every raw source unchanged into the store (the warehouse's raw
-    layer), order-grain tables bucketed by order id and buyers by buyer id."""
-    n = raw_buckets(spark)
-    buckets = {t: (n, cols) for t, cols in RAW_BUCKET_KEYS.items()}
-    return L.load_order_tables(spark, data_dir, store, tables=RAW_TABLES, buckets=buckets)
+    """Copy every raw source unchanged into the store (the warehouse's raw layer)."""
+    return L.load_order_tables(spark, data_dir, store, tables=RAW_TABLES)
 
 
 def publish_layers(wh: Warehouse, store: TableStore) -> DataFrame:
-    """Create the layer namespaces, publish staged and intermediate relations
-    as views and write each mart as a table; return the listing.
+    """Publish staged and intermediate relations as views, and marts as tables,
+    each in the namespace of its layer; return what the catalog then holds.
 
-    Staged and intermediate relations are DataFrame plans, so they are
-    published as session views (namespaces hold persistent objects only);
-    marts are written to the store and registered as external tables in the
-    ``marts`` namespace, replacing any earlier registration.
+    Staged views read the tables of the ``raw`` namespace.  The joined order
+    table is written once; order-level views and marts read it.
     """
     spark = wh.spark
     for ns in LAYERS:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns}")
-    listing = []
-    for layer, relations in (("staging", wh.staged()), ("intermediate", wh.intermediate())):
-        for name, df in relations.items():
-            df.createOrReplaceTempView(name)
-            listing.append((layer, name, "view"))
+    names = {t: f"raw.{t}" for t in RAW_TABLES} | {t: f"staging.{t}" for t in STAGED}
+    names["orders"] = f"parquet.`{wh.store_orders(store)}`"
+    for layer, relations in (("staging", STAGED), ("intermediate", INTERMEDIATE)):
+        for name, select in relations.items():
+            spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS {select.format_map(names)}")
     marts = wh.marts()
     written = run_concurrently(spark, [lambda n=n, d=d: store.write(d, "marts", n) for n, d in marts.items()])
     for name, (path, rows) in zip(marts, written):
-        spark.sql(f"DROP TABLE IF EXISTS marts.{name}")
-        spark.catalog.createTable(f"marts.{name}", path=path, source="parquet")
+        store.register("marts", name, path)
         log.info("published marts.%s (%d rows) at %s", name, rows, path)
-        listing.append(("marts", name, "table"))
-    present = []
-    for layer, name, kind in listing:
-        ident = name if kind == "view" else f"{layer}.{name}"
-        if spark.catalog.tableExists(ident):
-            present.append((layer, name, kind))
+    published = {*STAGED, *INTERMEDIATE, *marts}
+    present = [
+        (layer, t.name, "view" if t.tableType == "VIEW" else "table")
+        for layer in LAYERS for t in spark.catalog.listTables(layer) if t.name in published and not t.isTemporary
+    ]
     return spark.createDataFrame(present, "layer string, relation string, kind string")
 
 
@@ -122,6 +99,7 @@ def export_marts_to(wh: Warehouse, out: TableStore,
     out in one sub-folder per value, so filters on those columns prune
     folders; a partition column then reads back as the last column.
     """
+    wh.store_orders(out)
     marts = wh.marts()
     tasks = [lambda n=n, d=d: out.export(d, n, partition_by=(partition_by or {}).get(n))
              for n, d in marts.items()]
@@ -134,14 +112,11 @@ def export_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_marts_to(Warehouse(spark, data_dir), TableStore(spark))
 
 
-def quality_suite(wh: Warehouse, today=None) -> DataFrame:
-    marts = {n: df for n, df in wh.marts().items() if n != "dim_date"}
-    return Q.warehouse_quality_suite(wh.raw.all(), marts, today)
-
-
-def warehouse_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every data test over the raw tables and marts, one row per check."""
-    return quality_suite(Warehouse(spark, data_dir))
+def warehouse_quality_suite(spark: SparkSession, data_dir: str, today=None) -> DataFrame:
+    """Every data test over the staged relations and marts, one row per check."""
+    wh = Warehouse(spark, data_dir)
+    wh.store_orders(TableStore(spark))
+    return Q.warehouse_quality_suite(wh.staged() | wh.marts(), today)
 
 
 def raw_load_reconciliation(spark: SparkSession, data_dir: str, expected: dict | None = None) -> DataFrame:
@@ -173,8 +148,7 @@ def build_warehouse(spark: SparkSession, data_dir: str, today=None) -> DataFrame
     wh = Warehouse(spark, data_dir, raw=StoreRawTables(store))
     publish_layers(wh, store)
     published = {name: store.read("marts", name) for name in MART_NAMES}
-    tested = {n: df for n, df in published.items() if n != "dim_date"}
-    suite = Q.warehouse_quality_suite(wh.raw.all(), tested, today)
+    suite = Q.warehouse_quality_suite(wh.staged() | published, today)
     checks = store.write(suite, "reports", "quality")[0]
     rows = run_concurrently(spark, [lambda n=n, d=d: store.export(d, n) for n, d in published.items()])
     exported = spark.createDataFrame(list(zip(published, rows)), "mart_name string, row_count bigint")
@@ -184,8 +158,10 @@ def build_warehouse(spark: SparkSession, data_dir: str, today=None) -> DataFrame
         F.col("observed").alias("rows"),
         "passed",
     )
-    ld = loaded.select(F.lit("load").alias("step"), F.col("table_name").alias("name"),
-                       F.col("row_count").alias("rows"), F.lit(None).cast("boolean").alias("passed"))
+    # A source that was skipped shows as a failed load: the build used its previous copy.
+    counts = {r["table_name"]: r["row_count"] for r in loaded.collect()}
+    ld = spark.createDataFrame(
+        [("load", t, counts.get(t), t in counts) for t in RAW_TABLES], "step string, name string, rows bigint, passed boolean")
     ex = exported.select(F.lit("export").alias("step"), F.col("mart_name").alias("name"),
                          F.col("row_count").alias("rows"), F.lit(None).cast("boolean").alias("passed"))
     return ld.unionByName(q).unionByName(ex)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emporion.operators import intermediate as I
 from emporion.operators import marts as M
 from emporion.operators import staging as S
+from emporion.sources.store import TableStore
 from emporion.sources.tables import RawTables
 
 
@@ -24,6 +25,16 @@ class Warehouse:
         self.data_dir = data_dir
         self.raw = raw or RawTables(spark, data_dir)
 
+        self.orders_stored = False
+
+    def store_orders(self, store: TableStore) -> str:
+        """Write the joined order table once, derive the order marts from it
+        and return its path.  Call this before using several of them."""
+        path, _ = store.write(self.order_facts, "intermediate", "orders")
+        self.order_facts = self.enriched = self.spark.read.schema(self.order_facts.schema).parquet(path)
+        self.orders_stored = True
+        return path
+
     # staging -----------------------------------------------------------
     @cached_property
     def stg_orders(self) -> DataFrame:
@@ -150,6 +161,9 @@ class Warehouse:
         return M.fact_marketing(self.stg_marketing)
 
     def fact_rfm(self, as_of=M.DEFAULT_RFM_AS_OF) -> DataFrame:
+        if self.orders_stored:
+            delivered = self.order_facts.filter("order_status = 'delivered' AND customer_unique_id IS NOT NULL")
+            return M.scored_people(M.spend_per_person(delivered), as_of)
         return M.fact_rfm(self.raw.shop_orders, self.raw.order_items, self.raw.buyers, as_of=as_of)
 
     def marts(self) -> dict[str, DataFrame]:

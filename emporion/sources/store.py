@@ -92,33 +92,15 @@ class TableStore:
         return self.current_path(layer, name) is not None
 
     def write(self, df: DataFrame, layer: str, name: str, fmt: str = "parquet",
-              options: dict | None = None, partition_by=None,
-              bucket_by: tuple[int, list[str]] | None = None) -> tuple[str, int]:
+              options: dict | None = None) -> tuple[str, int]:
         """Write ``df`` as a new version of ``layer.name``; return its path and
-        the rows written (counted while writing, no second pass).
-
-        With ``bucket_by`` = (buckets, columns) the version is written
-        bucketed and sorted by those columns and registered as the external
-        catalog table ``layer.name`` (replacing the registration, never the
-        data).  Reading it back through the catalog keeps the bucketing, so
-        joins and aggregations on those columns between tables bucketed alike
-        need no shuffle.
-        """
+        the rows written (counted while writing, no second pass)."""
         path = f"{self.table_dir(layer, name)}/{VERSION_PREFIX}{new_version()}"
         obs = Observation(f"rows_{layer}_{name}_{uuid.uuid4().hex[:6]}")
         w = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").format(fmt)
         for k, v in (options or {}).items():
             w = w.option(k, v)
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        if bucket_by:
-            buckets, cols = bucket_by
-            ident = self.catalog_name(layer, name)
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer}")
-            self.spark.sql(f"DROP TABLE IF EXISTS {ident}")
-            w.bucketBy(buckets, *cols).sortBy(*cols).option("path", path).saveAsTable(ident)
-        else:
-            w.save(path)
+        w.save(path)
         return path, int(obs.get.get("rows", 0))
 
     def export(self, df: DataFrame, name: str, partition_by=None) -> int:
@@ -131,30 +113,19 @@ class TableStore:
         w.parquet(self.table_dir("export", name))
         return int(obs.get.get("rows", 0))
 
-    @staticmethod
-    def catalog_name(layer: str, name: str) -> str:
-        return f"{layer}.{name}"
-
-    def _catalog_location(self, ident: str) -> str | None:
-        if not self.spark.catalog.tableExists(ident):
-            return None
-        for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {ident}").collect():
-            if row[0] == "Location":
-                return row[1]
-        return None
+    def register(self, layer: str, name: str, path: str) -> None:
+        """Make ``path`` the table ``layer.name`` of the session's catalog. The data of
+        an earlier registration stays."""
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
+        self.spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
 
     def read(self, layer: str, name: str, fmt: str = "parquet", schema=None,
              options: dict | None = None) -> DataFrame:
-        """The current version; through the catalog when it is registered
-        there (so its bucketing is known to the planner), else by path."""
+        """The current version."""
         path = self.current_path(layer, name)
         if path is None:
             raise FileNotFoundError(f"table {layer}.{name} has no complete version under {self.root}")
-        ident = self.catalog_name(layer, name)
-        location = self._catalog_location(ident)
-        if location is not None and _same_location(location, path):
-            table = self.spark.table(ident)
-            return table if schema is None else table.select(*schema.fieldNames())
         r = self.spark.read.format(fmt)
         if schema is not None:
             r = r.schema(schema)
@@ -163,14 +134,6 @@ class TableStore:
         return r.load(path)
 
 
-def _same_location(a: str, b: str) -> bool:
-    def norm(p: str) -> str:
-        p = p.rstrip("/")
-        return p[len("file:"):] if p.startswith("file:") else p
-
-    return norm(a).lstrip("/") == norm(b).lstrip("/")
-
-
 class StoreRawTables:
     """Raw tables read from a :class:`TableStore` (same interface as
     :class:`emporion.sources.tables.RawTables`)."""

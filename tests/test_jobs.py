@@ -3,6 +3,7 @@ the whole build, each run twice to show reruns replace rather than add."""
 
 from __future__ import annotations
 
+from compare import diff_rows
 from emporion.plans import jobs as J
 from emporion.plans.warehouse import Warehouse
 from emporion.sources.store import StoreRawTables, TableStore
@@ -16,7 +17,7 @@ def test_publish_layers_listing_and_rerun(spark, sf001):
     assert kinds == {("staging", "view"), ("intermediate", "view"), ("marts", "table")}
     assert {r.name for r in spark.catalog.listDatabases()} >= {"staging", "intermediate", "marts"}
     assert spark.table("marts.fact_orders").count() == Warehouse(spark, sf001).fact_orders.count()
-    assert spark.table("stg_orders").count() == Warehouse(spark, sf001).stg_orders.count()
+    assert spark.table("staging.stg_orders").count() == Warehouse(spark, sf001).stg_orders.count()
 
 
 def test_export_reads_back_equal(spark, sf001):
@@ -55,24 +56,14 @@ def test_build_warehouse(spark, sf001):
         Warehouse(spark, sf001).fact_orders.count()
 
 
-def test_bucketed_raw_layer_removes_order_shuffles(spark, sf001):
-    import contextlib
-    import io
-
-    store = TableStore(spark)
-    J.load_raw_tables(spark, sf001, store)
-    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        wh = Warehouse(spark, sf001, raw=StoreRawTables(store))
-        out = io.StringIO()
-        with contextlib.redirect_stdout(out):
-            wh.orders_core.explain()
-        assert "Exchange" not in out.getvalue()
-        plain = Warehouse(spark, sf001).fact_orders
-        assert wh.fact_orders.exceptAll(plain).count() == 0 and plain.exceptAll(wh.fact_orders).count() == 0
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+def test_views_hold_the_rows_of_their_queries(spark, sf001):
+    J.publish_warehouse_layers(spark, sf001)
+    wh = Warehouse(spark, sf001)
+    for layer, relations in (("staging", wh.staged()), ("intermediate", wh.intermediate()), ("marts", wh.marts())):
+        for name, df in relations.items():
+            view = spark.table(f"{layer}.{name}")
+            assert view.dtypes == df.dtypes
+            assert not diff_rows([tuple(r) for r in view.collect()], [tuple(r) for r in df.collect()]), name
 
 
 def test_partitioned_export_prunes_by_year(spark, sf001, tmp_path):

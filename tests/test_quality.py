@@ -29,4 +29,4 @@ def test_row_counts_and_suite(spark, sf001):
     assert len({(r["table_name"], r["check_name"], r["column_name"]) for r in suite}) == len(suite)
     failing = {(r["table_name"], r["check_name"], r["column_name"]) for r in suite if not r["passed"]}
     assert ("fact_orders", "unique", "order_id") not in failing
-    assert ("web_events", "accepted_values", "event") in failing
+    assert ("stg_events", "accepted_values", "event_type") in failing
