@@ -72,7 +72,8 @@ class TableStore:
         return f"{self.root}/{layer}/{name}"
 
     def versions(self, layer: str, name: str) -> list[str]:
-        """Complete versions of a table, oldest first."""
+        """Complete versions of a table, oldest first.  A version that a stream
+        writes counts from its first committed batch on."""
         fs, p = self._fs_path(self.table_dir(layer, name))
         if not fs.exists(p):
             return []
@@ -80,7 +81,9 @@ class TableStore:
         for st in fs.listStatus(p):
             child = st.getPath()
             if st.isDirectory() and child.getName().startswith(VERSION_PREFIX):
-                if fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
+                path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+                batches = path(child, "_spark_metadata")
+                if fs.exists(path(child, "_SUCCESS")) or fs.exists(batches) and len(fs.listStatus(batches)) > 0:
                     out.append(child.toString())
         return sorted(out)
 
@@ -113,12 +116,12 @@ class TableStore:
         w.parquet(self.table_dir("export", name))
         return int(obs.get.get("rows", 0))
 
-    def register(self, layer: str, name: str, path: str) -> None:
+    def register(self, layer: str, name: str, path: str, schema=None) -> None:
         """Make ``path`` the table ``layer.name`` of the session's catalog. The data of
         an earlier registration stays."""
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer}")
         self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-        self.spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
+        self.spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet", schema=schema)
 
     def read(self, layer: str, name: str, fmt: str = "parquet", schema=None,
              options: dict | None = None) -> DataFrame:

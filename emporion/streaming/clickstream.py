@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the clickstream.
 
-* :func:`stream_events_to_raw` appends standardised events to a raw events
-  table through Spark's file sink, whose commit log makes the append
+* :func:`stream_events_to_raw` appends standardised events to the raw
+  ``events`` table through Spark's file sink, whose commit log makes the append
   exactly-once: a restart resumes from the checkpoint and neither loses nor
   repeats rows.
 * :func:`stream_visitor_day_partials` rolls each micro-batch up to per
@@ -10,17 +10,15 @@
   funnel, and rolling that up gives the daily funnel.  Rows arriving days
   late simply add to their own day; no watermark is needed and no state
   store grows with the number of visitor-days, because the running state is
-  the changelog itself.  :func:`compact_visitor_day` folds the changelog into
-  a snapshot now and then, so reads stay proportional to the visitor-days
-  plus the newest batches.
+  the changelog itself.  Every so many batches :func:`compact_visitor_day`
+  folds the changelog into a snapshot, so reads stay proportional to the
+  visitor-days plus the newest batches.
 
-Checkpoints go under ``spark.checkpoint.dir`` (read from the session); when
-it is unset they go under the table store's root.
+Checkpoints lie beside the output that they describe.
 """
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import os
 import uuid
@@ -34,7 +32,7 @@ from emporion.operators.marts import fact_events
 from emporion.operators.staging import stg_events
 from emporion.sources.loaders import LOADED_EVENTS_SCHEMA, standardise_clickstream
 from emporion.sources.schemas import RAW_SCHEMAS
-from emporion.sources.store import TableStore
+from emporion.sources.store import VERSION_PREFIX, TableStore, new_version
 
 PARTIAL_SCHEMA = T.StructType([
     T.StructField("visitor_id", T.LongType()),
@@ -105,19 +103,19 @@ class BatchLog:
         bdir = self._batch_dir(batch_id)
         if self._complete_attempts(bdir):
             return
-        w = df.write.mode("errorifexists")
         if self.partition_by:
-            w = w.partitionBy(*self.partition_by)
-        w.parquet(f"{bdir}/attempt={uuid.uuid4().hex}")
+            # Otherwise every task would write a file for each partition value.
+            df = df.hint("rebalance", *self.partition_by)
+        df.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(f"{bdir}/attempt={uuid.uuid4().hex}")
 
-    def committed(self) -> dict[int, str]:
-        """Batch id -> path of its first complete attempt."""
+    def committed(self, after: int = -1) -> dict[int, str]:
+        """Batch id -> path of its first complete attempt, for ids above ``after``."""
         fs, p = self.store._fs_path(self.path)
         out = {}
         if fs.exists(p):
             for st in fs.listStatus(p):
                 name = st.getPath().getName()
-                if st.isDirectory() and name.startswith("batch="):
+                if st.isDirectory() and name.startswith("batch=") and int(name.split("=", 1)[1]) > after:
                     done = self._complete_attempts(st.getPath().toString())
                     if done:
                         out[int(name.split("=", 1)[1])] = done[0]
@@ -127,19 +125,10 @@ class BatchLog:
         """Rows of every committed batch with an id above ``after`` (and at
         most ``upto``)."""
         spark = self.store.spark
-        paths = [
-            path for bid, path in sorted(self.committed().items())
-            if bid > after and (upto is None or bid <= upto)
-        ]
+        paths = [path for bid, path in sorted(self.committed(after).items()) if upto is None or bid <= upto]
         if not paths:
             return spark.createDataFrame([], schema)
-        if not self.partition_by:
-            return spark.read.schema(schema).parquet(*paths)
-        # Each batch folder is its own partitioned root; reading them one by
-        # one keeps Spark's partition discovery per root.
-        return functools.reduce(
-            lambda a, b: a.unionByName(b), [spark.read.schema(schema).parquet(p) for p in paths]
-        )
+        return spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(*schema.fieldNames())
 
     def _snapshot_dir(self) -> str:
         return f"{self.path}/_snapshots"
@@ -173,21 +162,30 @@ class BatchLog:
 def stream_events_to_raw(spark: SparkSession, source_dir: str, store: TableStore | None = None,
                          pattern: str = "web_events.parquet", trigger: dict | None = None,
                          max_files_per_trigger: int | None = None, await_end: bool = True):
-    """Append standardised clickstream rows to the streamed raw events table.
+    """Append standardised clickstream rows to the raw ``events`` table.
+
+    While the current version of the table is this stream's own, a restart goes
+    on with it.  Over any other version, such as that of a one-shot load, the
+    stream starts a new one from the first row of its source.
 
     Returns the running query (``await_end=False``) or, once every available
-    file is processed, the table as committed.
+    file is processed, the table as committed.  A session that reads
+    ``raw.events`` beside a running stream sees new rows after ``REFRESH TABLE``.
     """
     store = store or TableStore(spark)
-    sid = _stream_id(source_dir, pattern, store)
-    sink = f"{store.root}/streams/{sid}/events"
-    ckpt = f"{checkpoint_root(spark, store)}/emporion-events-load-{sid}"
+    mark = f"-stream-{_stream_id(source_dir, pattern, store)}"
+    sink = store.current_path("raw", "events")
+    if sink is None or not sink.endswith(mark):
+        sink = f"{store.table_dir('raw', 'events')}/{VERSION_PREFIX}{new_version()}{mark}"
+    ckpt = f"{sink}/_checkpoint"
     events = standardise_clickstream(read_event_stream(spark, source_dir, pattern, max_files_per_trigger))
     w = events.writeStream.format("parquet").outputMode("append").option("checkpointLocation", ckpt)
+    store.register("raw", "events", sink, LOADED_EVENTS_SCHEMA)
     q = w.trigger(**(trigger or {"availableNow": True})).start(sink)
     if not await_end:
         return q
     q.awaitTermination()
+    spark.catalog.refreshTable("raw.events")
     return spark.read.schema(LOADED_EVENTS_SCHEMA).parquet(sink)
 
 
@@ -198,9 +196,11 @@ def _partials_log(store: TableStore, sid: str) -> BatchLog:
 
 def stream_visitor_day_partials(spark: SparkSession, source_dir: str, store: TableStore | None = None,
                                 pattern: str = "web_events.parquet", trigger: dict | None = None,
-                                max_files_per_trigger: int | None = None, await_end: bool = True):
+                                max_files_per_trigger: int | None = None, await_end: bool = True,
+                                compact_every: int = 50):
     """Roll each micro-batch of events up to per (visitor, day) partial
-    counts and record them once per batch.  Returns the query and its log."""
+    counts and record them once per batch, with a new snapshot every
+    ``compact_every`` batches.  Returns the query and its log."""
     store = store or TableStore(spark)
     sid = _stream_id(source_dir, pattern, store)
     log = _partials_log(store, sid)
@@ -208,6 +208,8 @@ def stream_visitor_day_partials(spark: SparkSession, source_dir: str, store: Tab
 
     def record(batch: DataFrame, batch_id: int) -> None:
         log.write(int_funnel_events(stg_events(batch)), batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            compact_visitor_day(log)
 
     stream = read_event_stream(spark, source_dir, pattern, max_files_per_trigger)
     w = stream.writeStream.foreachBatch(record).option("checkpointLocation", ckpt)
@@ -249,13 +251,11 @@ def compact_visitor_day(log: BatchLog) -> int | None:
     (nothing is deleted); they are simply no longer read.  Returns the last
     batch id covered, or None when there is nothing to compact.
     """
-    batches = log.committed()
+    snap = log.latest_snapshot()
+    batches = log.committed(snap[0] if snap else -1)
     if not batches:
-        return None
+        return snap[0] if snap else None
     upto = max(batches)
-    snap = log.latest_snapshot()
-    if snap is not None and snap[0] >= upto:
-        return snap[0]
     parts = log.read(PARTIAL_SCHEMA, after=snap[0] if snap else -1, upto=upto)
     if snap is not None:
         parts = log.store.spark.read.schema(PARTIAL_SCHEMA).parquet(snap[1]).unionByName(parts)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from emporion.operators.quality import sketch_input
+from pyspark.sql import functions as F
+
+from emporion.operators.quality import sketch_input, warehouse_quality_suite
 from emporion.operators.revenue import category_concentration, order_review_text_profile
+from emporion.operators.staging import stg_customers
+from emporion.plans.warehouse import Warehouse
 from emporion.sources.loaders import load_campaigns
 from emporion.sources.schemas import RAW_SCHEMAS
 from emporion.sources.store import TableStore
@@ -30,6 +34,32 @@ def test_stream_reads_a_folder_and_resumes(spark, sf001, tmp_path):
     assert stream_events_to_raw(spark, source, store).count() == 1200
 
 
+def test_accents_of_all_latin_letters_fold(spark):
+    buyers = spark.createDataFrame([("a", "b", 7, " Škođa Őř ẽ São e\u0301 ", "sp")], RAW_SCHEMAS["buyers"])
+    row = stg_customers(buyers, fold_accents=True).first()
+    assert (row["customer_city"], row["customer_zip_code_prefix"], row["customer_state"]) == ("skoda or e sao e", "00007", "SP")
+
+
+def test_suite_turns_on_broken_rows(spark, sf001):
+    wh = Warehouse(spark, sf001)
+    tables = {n: d.limit(40) for n, d in (wh.staged() | wh.marts()).items()}
+    marketing = tables["stg_marketing"]
+    broken = marketing.limit(1).withColumn("roas", F.lit(None).cast("double")).withColumn("channel", F.lit("Radio"))
+    tables["stg_marketing"] = marketing.unionByName(broken)
+    orders = tables["fact_orders"]
+    tables["fact_orders"] = orders.unionByName(orders.limit(1).withColumn("total_order_value", F.lit(-1.0)))
+    # Each table once: reading a limit twice may give other rows.
+    for name in ("stg_marketing", "fact_orders"):
+        tables[name] = spark.createDataFrame(tables[name].collect(), tables[name].schema)
+    suite = warehouse_quality_suite(tables, "2030-01-01", {"stg_events": 41}).collect()
+    failed = {(r["table_name"], r["check_name"], r["column_name"]) for r in suite if not r["passed"]}
+    assert failed >= {
+        ("stg_marketing", "not_null", "roas"), ("stg_marketing", "accepted_values", "channel"),
+        ("fact_marketing", "same_row_count", "stg_marketing"), ("stg_events", "row_count", ""),
+        ("fact_orders", "range", "total_order_value"), ("fact_orders", "unique", "order_id")}
+    assert ("fact_orders", "row_rule", "future_order_date") not in failed
+
+
 def test_empty_text_is_a_value(spark):
     df = spark.createDataFrame([("",), ("a",), ("b",), (None,)], "x string")
     n = df.select(sketch_input("x", "string").alias("x")).selectExpr("hll_sketch_estimate(hll_sketch_agg(x)) AS n").first()["n"]

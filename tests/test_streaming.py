@@ -7,7 +7,7 @@ from compare import diff_rows
 from emporion.operators import intermediate as I
 from emporion.operators import marts as M
 from emporion.operators import staging as S
-from emporion.sources.loaders import standardise_clickstream
+from emporion.sources.loaders import load_clickstream, standardise_clickstream
 from emporion.sources.store import TableStore
 from emporion.sources.tables import read_table
 from emporion.streaming import clickstream as ST
@@ -110,3 +110,32 @@ def test_reading_some_days_prunes_the_others(spark, sf001, tmp_path):
     with contextlib.redirect_stdout(buf):
         got.explain("formatted")
     assert "PartitionFilters: [isnotnull(event_date" in buf.getvalue()
+
+
+def test_stream_and_one_shot_load_share_one_table(spark, sf001, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    source = str(tmp_path / "in")
+    events = read_table(spark, sf001, "web_events")
+    events.limit(500).write.parquet(f"{source}/web_events.parquet")
+    ST.stream_events_to_raw(spark, source, store)
+    first = store.current_path("raw", "events")
+    events.limit(100).write.mode("append").parquet(f"{source}/web_events.parquet")
+    ST.stream_events_to_raw(spark, source, store)
+    assert store.current_path("raw", "events") == first
+    assert store.read("raw", "events").count() == spark.table("raw.events").count() == 600
+    assert load_clickstream(spark, source, store).count() == spark.table("raw.events").count() == 600
+    events.limit(50).write.mode("append").parquet(f"{source}/web_events.parquet")
+    assert ST.stream_events_to_raw(spark, source, store).count() == 650
+    assert store.read("raw", "events").count() == spark.table("raw.events").count() == 650
+
+
+def test_snapshots_are_taken_inside_the_stream(spark, sf001, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    source = str(tmp_path / "in")
+    events = read_table(spark, sf001, "web_events").limit(3000)
+    events.repartition(5).write.parquet(f"{source}/web_events.parquet")
+    _, log = ST.stream_visitor_day_partials(spark, source, store, max_files_per_trigger=1, compact_every=2)
+    assert log.latest_snapshot()[0] == 3 and max(log.committed()) == 4
+    want = I.int_funnel_events(S.stg_events(read_table(spark, source, "web_events")))
+    got = ST.visitor_day_funnel(log).select(*want.columns)
+    assert not diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
