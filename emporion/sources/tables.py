@@ -38,3 +38,18 @@ class RawTables:
 
     def all(self) -> dict[str, DataFrame]:
         return {name: read_table(self.spark, self.data_dir, name) for name in RAW_TABLES}
+
+
+class GivenTables:
+    """Raw tables given as DataFrames (same interface as :class:`RawTables`)."""
+
+    def __init__(self, tables: dict[str, DataFrame]):
+        self._tables = tables
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in self._tables:
+            raise AttributeError(name)
+        return self._tables[name]
+
+    def all(self) -> dict[str, DataFrame]:
+        return dict(self._tables)
