@@ -1,162 +1,199 @@
 """A quality filter: perplexity under a language model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model over character classes,
-four at a time. Counts are gathered from all trusted texts, sharded by n-gram,
-and joined with the totals of their histories. The classes bound the model: it
-has at most CLASSES ** ORDER n-grams, whatever the corpus, so it reaches every
-task whole. A text is rejected if its perplexity lies beyond a fence that the
-quantiles of trusted texts in its language set.
+The model is an interpolated modified Kneser-Ney model over UTF-8 bytes. Its
+n-grams are counted in all trusted texts and grow with them, so the model stays a
+table, sharded by n-gram, and no task ever holds all of it. Documents are dealt
+to blocks; a block asks the table for the distinct strings that its texts
+contain, and scores the texts with the answers. A text is rejected if its
+perplexity lies beyond a fence that quantiles of trusted texts in its language set.
 """
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporion.llm.tables import written
 
-ORDER = 4
-CLASSES = 40
-#: Characters that are scored at a time.
-BLOCK_CHARS = 1 << 18
-
-
-def _character_class(code: int) -> int:
-    """0 space, 1-26 a to z, 27-31 other letters, 32 digits, 33-38 marks, 39 the rest."""
-    char = chr(code).lower()[0]
-    if "a" <= char <= "z":
-        return ord(char) - 96
-    if char.isspace():
-        return 0
-    if char.isalpha():
-        return 27 + ord(char) % 5
-    if char.isdigit():
-        return 32
-    if char in ".,":
-        return 33 + ".,".index(char)
-    kind = unicodedata.category(char)
-    return {"Po": 35, "Pd": 36, "Sm": 37, "Sc": 37, "Sk": 37, "So": 37}.get(kind, 38 if kind[0] == "P" else 39)
-
-
-_classes = np.full(0x110000, -1, np.int8)
-
-
-def _codes(text: str) -> np.ndarray:
-    """The n-gram code that ends at each character; the text begins after spaces."""
-    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    found = _classes[points]
-    if (found < 0).any():
-        for x in np.unique(points[found < 0]).tolist():
-            _classes[x] = _character_class(x)
-        found = _classes[points]
-    padded = np.concatenate((np.zeros(ORDER - 1, np.int32), found))
-    code = np.zeros(len(found), np.int32)
-    for i in range(ORDER):
-        code = code * CLASSES + padded[i : i + len(found)]
-    return code
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(CLASSES**ORDER, np.int64)
-    for batch in batches:
-        for text in batch["text"]:
-            codes = _codes(text.as_py())
-            np.add.at(counts, codes, 1)
-    seen = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["gram", "n"])
-
-
-def kneser_ney(texts: DataFrame) -> np.ndarray:
-    """Natural logarithm of the probability of each n-gram's last class after the others.
-
-    Without any text all classes are equally likely.
+#: Bytes of the longest n-grams.
+ORDER = 5
+#: Text bytes that one block of documents holds on average, and that are cut into n-grams at a time.
+BLOCK_BYTES, PIECE_BYTES = 32 << 20, 4 << 20
+#: A string's key: its length above this bit, its bytes below.
+_SIZE_BIT = 8 * ORDER
+
+
+def _keys(grams: np.ndarray, size: int) -> np.ndarray:
+    """The last ``size`` bytes of n-grams as keys."""
+    return (size << _SIZE_BIT) | (grams & ((1 << 8 * size) - 1))
+
+
+def _pieces(column: pa.ChunkedArray) -> Iterator[tuple[list[int], list[int], np.ndarray]]:
+    """Row and length of some pieces of text, and the n-gram that ends at each of their bytes.
+
+    Texts begin after zero bytes.
+    """
+    rows, sizes, parts = [], [], []
+    for row, text in enumerate(column.cast(pa.large_binary())):
+        text = text.as_py() or b""
+        for at in range(0, len(text), PIECE_BYTES):
+            piece = text[max(0, at - ORDER + 1) : at].rjust(ORDER - 1, b"\0") + text[at : at + PIECE_BYTES]
+            data = np.frombuffer(piece, np.uint8)
+            size = len(data) - ORDER + 1
+            gram = np.zeros(size, np.int64)
+            for i in range(ORDER):
+                gram = gram << 8 | data[i : i + size]
+            rows.append(row)
+            sizes.append(size)
+            parts.append(gram)
+            if sum(sizes) >= PIECE_BYTES:
+                yield rows, sizes, np.concatenate(parts)
+                rows, sizes, parts = [], [], []
+    if rows:
+        yield rows, sizes, np.concatenate(parts)
+
+
+def _count(docs: pa.Table, trusted: pa.Table) -> pa.Table:
+    """How often each n-gram occurs in the trusted texts of a block."""
+    texts = docs.filter(pc.is_in(docs["doc_id"], trusted["doc_id"].combine_chunks()))["text"]
+    found = [pa.table({"gram": x.field("values"), "n": x.field("counts")}) for x in (pc.value_counts(pa.array(grams)) for _, _, grams in _pieces(texts))]
+    if not found:
+        return pa.table({"gram": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
+    return pa.concat_tables(found).group_by("gram").aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).select(["gram", "n"])
+
+
+def _ask(key: tuple, docs: pa.Table) -> pa.Table:
+    """The strings up to ORDER bytes in a block's texts."""
+    found = [pc.unique(pa.array(grams)) for _, _, grams in _pieces(docs["text"])]
+    grams = np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
+    # An n-gram's history ends one byte before it.
+    keys = [np.unique(np.concatenate((_keys(grams, size), _keys(grams >> 8, size)))) for size in range(ORDER)]
+    asked = np.concatenate([*keys, _keys(grams, ORDER)])
+    return pa.table({"block": pa.array(np.full(len(asked), key[0].as_py(), np.int32)), "key": asked})
+
+
+def _score(docs: pa.Table, known: pa.Table) -> pa.Table:
+    """Perplexity per byte of each text in a block."""
+    # A last entry stands for all strings that the model lacks.
+    order = np.argsort(known["key"].to_numpy())
+    keys = np.append(known["key"].to_numpy()[order], np.iinfo(np.int64).max)
+    own, rest = np.append(known["own"].to_numpy()[order], 0), np.append(known["rest"].to_numpy()[order], 1)
+
+    def find(wanted: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(keys, wanted)
+        return np.where(keys[at] == wanted, at, len(keys) - 1)
+
+    total, length = np.zeros(len(docs)), np.zeros(len(docs))
+    for rows, sizes, grams in _pieces(docs["text"]):
+        coded = pa.array(grams).dictionary_encode()
+        distinct = coded.dictionary.to_numpy()
+        probability = np.full(len(distinct), 1 / 256)
+        for size in range(1, ORDER + 1):
+            probability = own[find(_keys(distinct, size))] + rest[find(_keys(distinct >> 8, size - 1))] * probability
+        sums = np.add.reduceat(np.log(probability)[coded.indices.to_numpy()], np.cumsum([0, *sizes[:-1]]))
+        np.add.at(total, rows, sums)
+        np.add.at(length, rows, sizes)
+    perplexity = pa.array(np.exp(-total / np.maximum(length, 1)), mask=length == 0)
+    return pa.table([docs["doc_id"], docs["lang"], docs["mark"], perplexity], names=["doc_id", "lang", "mark", "perplexity"])
+
+
+def kneser_ney(grams: DataFrame) -> DataFrame:
+    """The model as a table, from n-grams of ORDER bytes and their counts (gram, n).
+
+    For each string (key): own, the discounted share it has among those with its
+    history, and rest, the share that it leaves, as a history, to shorter n-grams.
     """
-    grams = written(texts.where("text IS NOT NULL").select("text").mapInArrow(_count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n")))
-    probability = np.full(CLASSES, 1 / CLASSES)
-    for order in range(1, ORDER + 1):
-        # Below the highest order an n-gram counts once for each class that precedes it.
-        counts = grams if order == ORDER else (
-            grams.select((F.col("gram") % CLASSES ** (order + 1)).alias("g")).distinct()
-            .groupBy((F.col("g") % CLASSES**order).alias("gram")).agg(F.count("*").alias("n")))
-        often = {r.n: r.kinds for r in counts.where("n <= 4").groupBy("n").agg(F.count("*").alias("kinds")).collect()}
-        n1, n2, n3, n4 = (often.get(i, 0) or 1 for i in range(1, 5))
-        y = n1 / (n1 + 2 * n2)
-        discounts = [min(max(x, 0.1), i + 0.9) for i, x in enumerate((1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3))]
-        discount = F.when(F.col("n") == 1, discounts[0]).when(F.col("n") == 2, discounts[1]).otherwise(discounts[2])
-        counts = counts.withColumn("history", F.expr(f"gram div {CLASSES}")).withColumn("less", discount)
-        totals = counts.groupBy("history").agg(F.sum("n").alias("total"), F.sum("less").alias("free"))
-        joined = counts.join(totals, "history").selectExpr("gram", "history", "(n - less) / total AS own", "free / total AS rest")
-        table = joined.toArrow()
-        own, rest = np.zeros(CLASSES**order), np.ones(CLASSES ** (order - 1))
-        own[table["gram"].to_numpy()] = table["own"].to_numpy()
-        rest[table["history"].to_numpy()] = table["rest"].to_numpy()
-        lower = probability if order == 1 else np.tile(probability, CLASSES)
-        probability = own + np.repeat(rest, CLASSES) * lower
-    return np.log(probability).astype(np.float32)
-
-
-def perplexities(docs: DataFrame, model: np.ndarray, keep: list[str]) -> DataFrame:
-    """Columns ``keep`` with the perplexity of the whole text; NULL where there is none."""
-    held = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = []
-            for text in batch["text"]:
-                text = text.as_py() or ""
-                total = sum(float(held.value[_codes(text[at : at + BLOCK_CHARS])].sum(dtype=np.float64)) for at in range(0, len(text), BLOCK_CHARS))
-                scores.append(float(np.exp(-total / len(text))) if text else None)
-            yield pa.RecordBatch.from_arrays([*(batch[x] for x in keep), pa.array(scores, pa.float64())], [*keep, "perplexity"])
-
-    schema = ", ".join(f"`{x}` {docs.schema[x].dataType.simpleString()}" for x in keep)
-    return docs.select(*dict.fromkeys(["text", *keep])).mapInArrow(run, f"{schema}, perplexity double")
-
-
-def quality_model(docs: DataFrame, labels: DataFrame, quantile: float = 0.95, reach: float = 5.0) -> tuple[np.ndarray, DataFrame, float | None]:
-    """The language model, the fence of each language (lang, fence) and that of all texts.
+    masks = F.array(*(F.lit((1 << 8 * size) - 1) for size in range(1, ORDER + 1)))
 
-    Texts labelled quality 1 and not toxic are trusted. A fence lies ``reach``
-    times as far above the median of trusted perplexities as their ``quantile``.
+    def last(size: Column) -> Column:
+        return F.col("gram").bitwiseAND(F.element_at(masks, size))
+
+    # Below the highest order a string counts once for each byte that precedes it.
+    longer = (
+        grams.select("gram", "n", F.explode(F.sequence(F.lit(2), F.lit(ORDER))).alias("size"))
+        .groupBy("size", last(F.col("size")).alias("gram")).agg(F.sum("n").alias("n"))
+    )
+    shorter = F.struct((F.col("size") - 1).alias("size"), last(F.col("size") - 1).alias("gram"), F.lit(1).cast("long").alias("n"))
+    counted = F.when(F.col("size") == ORDER, F.array(shorter, F.struct("size", "gram", "n"))).otherwise(F.array(shorter))
+    counts = longer.select(F.inline(counted)).groupBy("size", "gram").agg(F.sum("n").alias("n"))
+
+    n1, n2, n3, n4 = (F.greatest(F.count_if(F.col("n") == i), F.lit(1)) for i in range(1, 5))
+    y = n1 / (n1 + 2 * n2)
+    raw = (1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3)
+    discounts = counts.groupBy("size").agg(F.array(*(F.least(F.greatest(x, F.lit(0.1)), F.lit(i + 0.9)) for i, x in enumerate(raw))).alias("discounts"))
+    # One row for each size.
+    counts = counts.join(F.broadcast(discounts), "size").select(
+        "size", "gram", "n", F.shiftright("gram", 8).alias("history"), F.element_at("discounts", F.least("n", F.lit(3)).cast("int")).alias("less"))
+    totals = counts.groupBy("size", "history").agg(F.sum("n").alias("total"), F.sum("less").alias("free"))
+
+    def key(size: Column, text: str) -> Column:
+        return F.shiftleft(size.cast("long"), _SIZE_BIT).bitwiseOR(F.col(text)).alias("key")
+
+    own = counts.join(totals.hint("merge"), ["size", "history"]).select(key(F.col("size"), "gram"), ((F.col("n") - F.col("less")) / F.col("total")).alias("own"), F.lit(1.0).alias("rest"))
+    rest = totals.select(key(F.col("size") - 1, "history"), F.lit(0.0).alias("own"), (F.col("free") / F.col("total")).alias("rest"))
+    return own.union(rest).groupBy("key").agg(F.max("own").cast("float").alias("own"), F.min("rest").cast("float").alias("rest"))
+
+
+def _mark() -> Column:
+    """Tells apart rows that repeat a document id."""
+    return F.xxhash64("text", "lang")
+
+
+def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """doc_id, lang, mark and perplexity of every row; NULL where there is no text.
+
+    The model is learned from the documents whose doc_id is in ``trusted``.
     """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+    def block(key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(1 + size // BLOCK_BYTES)).cast("int").alias("block")
+
+    # All three steps group the same rows by the same key, so the texts are shuffled once.
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang", _mark().alias("mark"))
+    blocks = rows.select("*", block(F.coalesce("doc_id", "mark"))).groupBy("block")
+    ids = trusted.select(F.col("doc_id").cast("long").alias("doc_id")).select("doc_id", block(F.col("doc_id")))
+    grams = blocks.cogroup(ids.groupBy("block")).applyInArrow(_count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+    asked = blocks.applyInArrow(_ask, "block int, key bigint")
+    answers = asked.join(kneser_ney(grams).hint("merge"), "key").select("block", "key", "own", "rest")
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(_score, "doc_id bigint, lang string, mark bigint, perplexity double")
+
+
+def _judged(docs: DataFrame, labels: DataFrame, quantile: float, reach: float) -> DataFrame:
     # Labels may grow with the corpus, so their ids are never broadcast.
-    trusted = labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id").distinct().hint("merge")
-    model = kneser_ney(docs.select("doc_id", "text").join(trusted, "doc_id", "left_semi"))
-    known = written(perplexities(docs, model, ["doc_id", "lang"]).where("perplexity IS NOT NULL").join(trusted, "doc_id", "left_semi"))
+    trusted = labels.where("quality = 1 AND coalesce(toxic, 0) = 0 AND doc_id IS NOT NULL").select("doc_id").distinct()
+    scores = written(perplexities(docs, trusted))
+    known = scores.where("perplexity IS NOT NULL").join(trusted.hint("merge"), "doc_id", "left_semi")
     points = F.percentile_approx("perplexity", F.array(F.lit(0.5), F.lit(quantile)), F.lit(1000))
     fence = points[0] + reach * (points[1] - points[0])
-    fences = written(known.where("lang IS NOT NULL").groupBy("lang").agg(fence.alias("fence")))
-    return model, fences, known.agg(fence).first()[0]
-
-
-def _judged(docs: DataFrame, labels: DataFrame, keep: list[str]) -> DataFrame:
-    model, fences, overall = quality_model(docs, labels)
-    fences = fences.select(F.col("lang").alias("fence_lang"), F.col("fence").alias("own_fence"))
-    scores = perplexities(docs, model, keep)
+    fences = known.where("lang IS NOT NULL").groupBy("lang").agg(fence.alias("own_fence"))
+    overall = known.agg(fence).first()[0]
     # One row for each language.
-    scores = scores.join(F.broadcast(fences), scores["lang"] == fences["fence_lang"], "left")
-    fence = F.coalesce("own_fence", F.lit(overall).cast("double"))
-    return scores.select(*(scores[x] for x in [*keep, "perplexity"]), fence.alias("fence")).withColumn(
-        "accepted", F.coalesce(F.expr("perplexity <= fence"), F.lit(True)))
+    return (
+        scores.join(F.broadcast(fences), "lang", "left")
+        .select("doc_id", "lang", "mark", "perplexity", F.coalesce("own_fence", F.lit(overall).cast("double")).alias("fence"))
+        .withColumn("accepted", F.coalesce(F.expr("perplexity <= fence"), F.lit(True)))
+    )
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.95, reach: float = 5.0) -> DataFrame:
     """doc_id, lang, perplexity, fence and accepted of every row.
 
+    Texts labelled quality 1 and not toxic are trusted. A fence lies ``reach``
+    times as far above the median of trusted perplexities as their ``quantile``.
     Languages without trusted texts, and NULL, take the fence of all. Rows
     without text, and all rows where nothing is trusted, are accepted.
     """
-    return _judged(docs, labels, ["doc_id", "lang"])
+    return _judged(docs, labels, quantile, reach).drop("mark")
 
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the rows that ``judge_quality`` rejects."""
-    clashing = {"perplexity", "fence", "accepted", "own_fence", "fence_lang"} & set(docs.columns)
-    names = {x: f"kept {x}" for x in clashing}
-    judged = _judged(docs.withColumnsRenamed(names), labels, [names.get(x, x) for x in docs.columns])
-    return judged.where("accepted").select(
-        *(F.col(f"`{names.get(x, x)}`").alias(x) for x in docs.columns))
+def drop_low_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.95, reach: float = 5.0) -> DataFrame:
+    """``docs`` without the rows that ``judge_quality`` rejects; same columns."""
+    rejected = _judged(docs, labels, quantile, reach).where("NOT accepted").select(F.col("doc_id").alias("rejected id"), F.col("mark").alias("rejected mark")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("rejected id")) & (_mark() == F.col("rejected mark"))
+    return docs.join(rejected.hint("merge"), same, "left_anti")
