@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporion.llm.tables import written
@@ -118,9 +118,13 @@ def kneser_ney(grams: DataFrame) -> DataFrame:
         grams.select("gram", "n", F.explode(F.sequence(F.lit(2), F.lit(ORDER))).alias("size"))
         .groupBy("size", last(F.col("size")).alias("gram")).agg(F.sum("n").alias("n"))
     )
-    shorter = F.struct((F.col("size") - 1).alias("size"), last(F.col("size") - 1).alias("gram"), F.lit(1).cast("long").alias("n"))
-    counted = F.when(F.col("size") == ORDER, F.array(shorter, F.struct("size", "gram", "n"))).otherwise(F.array(shorter))
-    counts = longer.select(F.inline(counted)).groupBy("size", "gram").agg(F.sum("n").alias("n"))
+    # The longest stay as they are, too.
+    cuts = F.when(F.col("size") == ORDER, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(1)))
+    counts = (
+        longer.select("size", "gram", "n", F.explode(cuts).alias("cut"))
+        .groupBy((F.col("size") - F.col("cut")).alias("size"), last(F.col("size") - F.col("cut")).alias("gram"))
+        .agg(F.sum(F.when(F.col("cut") == 0, F.col("n")).otherwise(F.lit(1))).alias("n"))
+    )
 
     n1, n2, n3, n4 = (F.greatest(F.count_if(F.col("n") == i), F.lit(1)) for i in range(1, 5))
     y = n1 / (n1 + 2 * n2)
@@ -129,14 +133,18 @@ def kneser_ney(grams: DataFrame) -> DataFrame:
     # One row for each size.
     counts = counts.join(F.broadcast(discounts), "size").select(
         "size", "gram", "n", F.shiftright("gram", 8).alias("history"), F.element_at("discounts", F.least("n", F.lit(3)).cast("int")).alias("less"))
-    totals = counts.groupBy("size", "history").agg(F.sum("n").alias("total"), F.sum("less").alias("free"))
-
-    def key(size: Column, text: str) -> Column:
-        return F.shiftleft(size.cast("long"), _SIZE_BIT).bitwiseOR(F.col(text)).alias("key")
-
-    own = counts.join(totals.hint("merge"), ["size", "history"]).select(key(F.col("size"), "gram"), ((F.col("n") - F.col("less")) / F.col("total")).alias("own"), F.lit(1.0).alias("rest"))
-    rest = totals.select(key(F.col("size") - 1, "history"), F.lit(0.0).alias("own"), (F.col("free") / F.col("total")).alias("rest"))
-    return own.union(rest).groupBy("key").agg(F.max("own").cast("float").alias("own"), F.min("rest").cast("float").alias("rest"))
+    # A history has at most 256 strings.
+    among = Window.partitionBy("size", "history")
+    counts = counts.withColumns({"total": F.sum("n").over(among), "free": F.sum("less").over(among)})
+
+    def entry(size: Column, text: str, own: Column, rest: Column) -> Column:
+        key = F.shiftleft(size.cast("long"), _SIZE_BIT).bitwiseOR(F.col(text))
+        return F.struct(key.alias("key"), own.cast("float").alias("own"), rest.cast("float").alias("rest"))
+
+    entries = F.array(
+        entry(F.col("size"), "gram", (F.col("n") - F.col("less")) / F.col("total"), F.lit(1)),
+        entry(F.col("size") - 1, "history", F.lit(0), F.col("free") / F.col("total")))
+    return counts.select(F.inline(entries)).groupBy("key").agg(F.max("own").alias("own"), F.min("rest").alias("rest"))
 
 
 def _mark() -> Column:
