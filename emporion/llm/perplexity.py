@@ -23,7 +23,7 @@ from emporion.llm.tables import written
 #: Bytes of the longest n-grams.
 ORDER = 5
 #: Text bytes that one block of documents holds on average, and that are cut into n-grams at a time.
-BLOCK_BYTES, PIECE_BYTES = 48 << 20, 4 << 20
+BLOCK_BYTES, PIECE_BYTES = 48 << 20, 1 << 20
 #: A string's key: its length above this bit, its bytes below.
 _SIZE_BIT = 8 * ORDER
 
