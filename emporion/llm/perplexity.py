@@ -175,8 +175,10 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 def _judged(docs: DataFrame, labels: DataFrame, quantile: float, reach: float) -> DataFrame:
     # Labels may grow with the corpus, so their ids are never broadcast.
     trusted = labels.where("quality = 1 AND coalesce(toxic, 0) = 0 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    scores = written(perplexities(docs, trusted))
-    known = scores.where("perplexity IS NOT NULL").join(trusted.hint("merge"), "doc_id", "left_semi")
+    # Texts that the model learned from look better to it than others, so a quarter sets the fences only.
+    judges = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
+    scores = written(perplexities(docs, trusted.where(~judges)))
+    known = scores.where("perplexity IS NOT NULL").join(trusted.where(judges).hint("merge"), "doc_id", "left_semi")
     points = F.percentile_approx("perplexity", F.array(F.lit(0.5), F.lit(quantile)), F.lit(1000))
     fence = points[0] + reach * (points[1] - points[0])
     fences = known.where("lang IS NOT NULL").groupBy("lang").agg(fence.alias("own_fence"))
