@@ -66,6 +66,16 @@ def normalise(sentence: str) -> str:
     return re.sub(r"[^a-z0-9]+", " ", sentence.lower()).strip(" ")
 
 
+def _inner_marks() -> str:
+    """Pattern of the marks inside known sentences that look like a sentence's end."""
+    found = []
+    for text in SENTENCES.values():
+        for mark in re.finditer(r"(\w+)([.;:!?]+)\s+(\w+)", text.lower()):
+            before, sign, after = mark.groups()
+            found.append(rf"(?<=\b{before}){re.escape(sign)}(?=\s+{after}\b)")
+    return "|".join(sorted(set(found)))
+
+
 def _known(pieces: Column) -> Column:
     """Identifiers of the known sentences among ``pieces``, in order."""
     names = {normalise(text): name for name, text in SENTENCES.items()}
@@ -83,7 +93,7 @@ def license_report(docs: DataFrame) -> DataFrame:
     beginning of a longer one that is found gives way to it. Both lists are
     empty where nothing is known, NULL and empty texts included.
     """
-    text = F.lower("text")
+    text = F.regexp_replace(F.lower("text"), _inner_marks(), "")
     cue = F.coalesce(F.reduce(F.array(*(F.contains(text, F.lit(x)) for x in CUES)), F.lit(False), lambda a, b: a | b), F.lit(False))
     sentences = _known(F.split(text, _END))
     lines = _known(F.split(F.regexp_replace(text, r"[.;:!?]+(?=\s|$)", "\n"), "\n"))
