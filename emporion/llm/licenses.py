@@ -72,7 +72,7 @@ def _inner_marks() -> str:
     for text in SENTENCES.values():
         for mark in re.finditer(r"(\w+)([.;:!?]+)\s+(\w+)", text.lower()):
             before, sign, after = mark.groups()
-            found.append(rf"(?<=\b{before}){re.escape(sign)}(?=\s+{after}\b)")
+            found.append(rf"{re.escape(sign)}(?<=\b{before}{re.escape(sign)})(?=\s+{after}\b)")
     return "|".join(sorted(set(found)))
 
 
@@ -88,20 +88,22 @@ def license_report(docs: DataFrame) -> DataFrame:
     """doc_id, sentences (known ones, in order) and licenses (sorted) of every row.
 
     A wrapped sentence counts like one on a single line, and a line counts by
-    itself too, as notices often lack a full stop. Other sentences may stand
-    between those of a rule, known ones may not. A rule whose sentences are the
+    itself too, as notices often lack a full stop; ``sentences`` has the lines of
+    those sentences that are not known as a whole. Whole sentences, lines or both
+    may meet a rule. Other sentences may stand between its own, known ones may not. A rule whose sentences are the
     beginning of a longer one that is found gives way to it. Both lists are
     empty where nothing is known, NULL and empty texts included.
     """
-    text = F.regexp_replace(F.lower("text"), _inner_marks(), "")
+    text = F.lower("text")
     cue = F.coalesce(F.reduce(F.array(*(F.contains(text, F.lit(x)) for x in CUES)), F.lit(False), lambda a, b: a | b), F.lit(False))
-    sentences = _known(F.split(text, _END))
-    lines = _known(F.split(F.regexp_replace(text, r"[.;:!?]+(?=\s|$)", "\n"), "\n"))
-    nothing = F.array().cast("array<string>")
+    pieces = F.transform(F.split(F.regexp_replace(text, _inner_marks(), ""), _END), lambda x: F.struct(_known(F.array(x)).alias("whole"), _known(F.split(x, "\n")).alias("lines")))
     rules = F.array(*(F.struct(F.lit(name).alias("name"), F.lit("," + ",".join(ids) + ",").alias("ids")) for name, ids in RULES))
-    found = docs.select("doc_id", F.when(cue, sentences).otherwise(nothing).alias("a"), F.when(cue, lines).otherwise(nothing).alias("b"))
-    found = found.select("doc_id", F.when(F.size("a") >= F.size("b"), F.col("a")).otherwise(F.col("b")).alias("sentences"))
-    sequence = F.concat(F.lit(","), F.array_join("sentences", ","), F.lit(","))
+    found = docs.select("doc_id", F.when(cue, pieces).alias("pieces")).select(
+        "doc_id", F.filter("pieces", lambda x: (F.size(x["whole"]) > 0) | (F.size(x["lines"]) > 0)).alias("pieces"))
+    both = F.transform("pieces", lambda x: F.when(F.size(x["whole"]) > 0, x["whole"]).otherwise(x["lines"]))
+    found = found.select("doc_id", "pieces", F.coalesce(F.flatten(both), F.array().cast("array<string>")).alias("sentences"))
+    ways = (F.col("sentences"), F.flatten("pieces.whole"), F.flatten("pieces.lines"))
+    sequence = F.concat_ws(";", *(F.concat(F.lit(","), F.array_join(x, ","), F.lit(",")) for x in ways))
     matched = F.filter(rules, lambda r: F.contains(sequence, r["ids"]))
     longest = F.filter("matched", lambda r: ~F.exists("matched", lambda o: (F.length(o["ids"]) > F.length(r["ids"])) & F.startswith(o["ids"], r["ids"])))
     licenses = F.array_sort(F.array_distinct(F.transform(longest, lambda r: r["name"])))
