@@ -5,7 +5,7 @@ n-grams are counted in all trusted texts and grow with them, so the model stays
 table, sharded by n-gram, and no task ever holds all of it. Documents are dealt
 to blocks; a block asks the table for the distinct strings that its texts
 contain, and scores the texts with the answers. A text is rejected if its
-perplexity lies beyond a fence that quantiles of trusted texts in its language set.
+perplexity lies beyond that of most trusted texts in its language.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from emporion.llm.tables import written
 ORDER = 5
 #: Text bytes that one block of documents holds on average, and that are cut into n-grams at a time.
 BLOCK_BYTES, PIECE_BYTES = 48 << 20, 1 << 20
+#: A quantile counts as known if so many texts lie beyond it.
+BEYOND = 3
 #: A string's key: its length above this bit, its bytes below.
 _SIZE_BIT = 8 * ORDER
 
@@ -172,38 +174,39 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(_score, "doc_id bigint, lang string, mark bigint, perplexity double")
 
 
-def _judged(docs: DataFrame, labels: DataFrame, quantile: float, reach: float) -> DataFrame:
+def _judged(docs: DataFrame, labels: DataFrame, quantile: float) -> DataFrame:
     # Labels may grow with the corpus, so their ids are never broadcast.
     trusted = labels.where("quality = 1 AND coalesce(toxic, 0) = 0 AND doc_id IS NOT NULL").select("doc_id").distinct()
     # Texts that the model learned from look better to it than others, so a quarter sets the fences only.
     judges = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
     scores = written(perplexities(docs, trusted.where(~judges)))
     known = scores.where("perplexity IS NOT NULL").join(trusted.where(judges).hint("merge"), "doc_id", "left_semi")
-    points = F.percentile_approx("perplexity", F.array(F.lit(0.5), F.lit(quantile)), F.lit(1000))
-    fence = points[0] + reach * (points[1] - points[0])
-    fences = known.where("lang IS NOT NULL").groupBy("lang").agg(fence.alias("own_fence"))
-    overall = known.agg(fence).first()[0]
+    fence, enough = F.percentile_approx("perplexity", F.lit(quantile), F.lit(1000)), F.count("*") * (1 - quantile) >= BEYOND
+    # By Cantelli's inequality no distribution has more than 1 - quantile beyond this.
+    bound = F.avg("perplexity") + F.stddev_samp("perplexity") * (quantile / (1 - quantile)) ** 0.5
+    overall = F.lit(known.agg(F.when(enough, fence).otherwise(bound)).first()[0]).cast("double")
+    fences = known.where("lang IS NOT NULL").groupBy("lang").agg(F.when(enough, fence).otherwise(F.greatest(fence, bound)).alias("own_fence"))
     # One row for each language.
     return (
         scores.join(F.broadcast(fences), "lang", "left")
-        .select("doc_id", "lang", "mark", "perplexity", F.coalesce("own_fence", F.lit(overall).cast("double")).alias("fence"))
+        .select("doc_id", "lang", "mark", "perplexity", F.coalesce("own_fence", overall).alias("fence"))
         .withColumn("accepted", F.coalesce(F.expr("perplexity <= fence"), F.lit(True)))
     )
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.95, reach: float = 5.0) -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.95) -> DataFrame:
     """doc_id, lang, perplexity, fence and accepted of every row.
 
-    Texts labelled quality 1 and not toxic are trusted. A fence lies ``reach``
-    times as far above the median of trusted perplexities as their ``quantile``.
-    Languages without trusted texts, and NULL, take the fence of all. Rows
-    without text, and all rows where nothing is trusted, are accepted.
+    Texts labelled quality 1 and not toxic are trusted; the model learns from
+    three quarters of them. The fence of a language is the ``quantile`` of the
+    others' perplexities. Languages without any, and NULL, take the fence of
+    all. Rows without text, and all rows where nothing is trusted, are accepted.
     """
-    return _judged(docs, labels, quantile, reach).drop("mark")
+    return _judged(docs, labels, quantile).drop("mark")
 
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.95, reach: float = 5.0) -> DataFrame:
+def drop_low_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.95) -> DataFrame:
     """``docs`` without the rows that ``judge_quality`` rejects; same columns."""
-    rejected = _judged(docs, labels, quantile, reach).where("NOT accepted").select(F.col("doc_id").alias("rejected id"), F.col("mark").alias("rejected mark")).distinct()
+    rejected = _judged(docs, labels, quantile).where("NOT accepted").select(F.col("doc_id").alias("rejected id"), F.col("mark").alias("rejected mark")).distinct()
     same = F.col("doc_id").eqNullSafe(F.col("rejected id")) & (_mark() == F.col("rejected mark"))
     return docs.join(rejected.hint("merge"), same, "left_anti")
