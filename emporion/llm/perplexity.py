@@ -185,7 +185,8 @@ def _judged(docs: DataFrame, labels: DataFrame, quantile: float) -> DataFrame:
     # By Cantelli's inequality no distribution has more than 1 - quantile beyond this.
     bound = F.avg("perplexity") + F.stddev_samp("perplexity") * (quantile / (1 - quantile)) ** 0.5
     overall = F.lit(known.agg(F.when(enough, fence).otherwise(bound)).first()[0]).cast("double")
-    fences = known.where("lang IS NOT NULL").groupBy("lang").agg(F.when(enough, fence).otherwise(F.greatest(fence, bound)).alias("own_fence"))
+    # A few texts say too little to reject what passes elsewhere.
+    fences = known.where("lang IS NOT NULL").groupBy("lang").agg(F.when(enough, fence).when(overall.isNotNull(), F.greatest(fence, overall)).alias("own_fence"))
     # One row for each language.
     return (
         scores.join(F.broadcast(fences), "lang", "left")
@@ -199,7 +200,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.95) ->
 
     Texts labelled quality 1 and not toxic are trusted; the model learns from
     three quarters of them. The fence of a language is the ``quantile`` of the
-    others' perplexities. Languages without any, and NULL, take the fence of
+    others' perplexities. With too few of them for that, a language's fence is at
+    least that of all languages. Languages without any, and NULL, take the fence of
     all. Rows without text, and all rows where nothing is trusted, are accepted.
     """
     return _judged(docs, labels, quantile).drop("mark")
