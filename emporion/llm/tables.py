@@ -38,5 +38,13 @@ def written(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def numbered(docs: DataFrame, *keep: str) -> DataFrame:
+    """``docs`` with all columns but ``keep`` named by number.
+
+    An operator can then join and add columns whatever names the others had.
+    """
+    return docs.toDF(*(x if x in keep else f"column_{i}" for i, x in enumerate(docs.columns)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
