@@ -32,6 +32,12 @@ SENTENCES = {
     "gpl3-work": "This work is licensed under the GNU General Public License, version 3",
     "gpl3-licensed": "Licensed under the GNU General Public License, version 3",
     "gpl-redistribute": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "gpl2-licensed": "Licensed under the GNU General Public License, version 2",
+    "gpl2-only": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation",
+    "gpl2-redistribute": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
+    "lgpl2-redistribute": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version",
+    "lgpl3-redistribute": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "agpl-redistribute": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     "gpl-warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY",
     "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "cc-by-short": "Licensed under CC BY 4.0",
@@ -39,6 +45,9 @@ SENTENCES = {
     "cc-by-nc-short": "Licensed under CC BY-NC 4.0",
     "cc-by-nc": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
     "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "cc0-dedicated": "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide",
+    "unlicense": "This is free and unencumbered software released into the public domain",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions",
     "mpl-header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
 
@@ -49,6 +58,9 @@ RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("GPL-3.0-only", ["gpl3-work"]), ("GPL-3.0-only", ["gpl3-licensed"]), ("GPL-3.0-or-later", ["gpl-redistribute"]),
+    ("GPL-2.0-only", ["gpl2-licensed"]), ("GPL-2.0-only", ["gpl2-only"]), ("GPL-2.0-or-later", ["gpl2-redistribute"]),
+    ("LGPL-2.1-or-later", ["lgpl2-redistribute"]), ("LGPL-3.0-or-later", ["lgpl3-redistribute"]), ("AGPL-3.0-or-later", ["agpl-redistribute"]),
+    ("CC0-1.0", ["cc0-dedicated"]), ("Unlicense", ["unlicense"]), ("Zlib", ["zlib-grant"]),
     ("CC-BY-4.0", ["cc-by"]), ("CC-BY-4.0", ["cc-by-short"]), ("CC-BY-SA-4.0", ["cc-by-sa-short"]),
     ("CC-BY-NC-4.0", ["cc-by-nc"]), ("CC-BY-NC-4.0", ["cc-by-nc-short"]),
     ("ISC", ["isc-grant"]), ("MPL-2.0", ["mpl-header"]),
@@ -84,30 +96,38 @@ def _known(pieces: Column) -> Column:
     return F.transform(F.filter(plain, lambda x: F.map_contains_key(table, x)), lambda x: F.element_at(table, x))
 
 
+def _marked(ids: list[str]) -> str:
+    return "".join(f"<{x}>" for x in ids)
+
+
+def _pattern(ids: list[str]) -> str:
+    """Finds a rule's sentences where they aren't part of a longer rule's."""
+    own, inside = _marked(ids), set()
+    for longer in (_marked(x) for _, x in RULES if len(x) > len(ids)):
+        inside |= {(longer[: m.start()], longer[m.end() :]) for m in re.finditer(re.escape(own), longer)}
+    return "".join(f"(?<!{before}(?={own}{after}))" for before, after in sorted(inside)) + own
+
+
 def license_report(docs: DataFrame) -> DataFrame:
     """doc_id, sentences (known ones, in order) and licenses (sorted) of every row.
 
     A wrapped sentence counts like one on a single line, and a line counts by
     itself too, as notices often lack a full stop; ``sentences`` has the lines of
     those sentences that are not known as a whole. Whole sentences, lines or both
-    may meet a rule. Other sentences may stand between its own, known ones may not. A rule whose sentences are the
-    beginning of a longer one that is found gives way to it. Both lists are
-    empty where nothing is known, NULL and empty texts included.
+    may meet a rule. Other sentences may stand between its own, known ones may not.
+    Sentences that a longer rule takes do not show a shorter one as well. Both lists
+    are empty where nothing is known, NULL and empty texts included.
     """
     text = F.lower("text")
     cue = F.coalesce(F.reduce(F.array(*(F.contains(text, F.lit(x)) for x in CUES)), F.lit(False), lambda a, b: a | b), F.lit(False))
     pieces = F.transform(F.split(F.regexp_replace(text, _inner_marks(), ""), _END), lambda x: F.struct(_known(F.array(x)).alias("whole"), _known(F.split(x, "\n")).alias("lines")))
-    rules = F.array(*(F.struct(F.lit(name).alias("name"), F.lit("," + ",".join(ids) + ",").alias("ids")) for name, ids in RULES))
     found = docs.select("doc_id", F.when(cue, pieces).alias("pieces")).select(
         "doc_id", F.filter("pieces", lambda x: (F.size(x["whole"]) > 0) | (F.size(x["lines"]) > 0)).alias("pieces"))
     both = F.transform("pieces", lambda x: F.when(F.size(x["whole"]) > 0, x["whole"]).otherwise(x["lines"]))
     found = found.select("doc_id", "pieces", F.coalesce(F.flatten(both), F.array().cast("array<string>")).alias("sentences"))
     ways = (F.col("sentences"), F.flatten("pieces.whole"), F.flatten("pieces.lines"))
-    sequence = F.concat_ws(";", *(F.concat(F.lit(","), F.array_join(x, ","), F.lit(",")) for x in ways))
-    matched = F.filter(rules, lambda r: F.contains(sequence, r["ids"]))
-    longest = F.filter("matched", lambda r: ~F.exists("matched", lambda o: (F.length(o["ids"]) > F.length(r["ids"])) & F.startswith(o["ids"], r["ids"])))
-    licenses = F.array_sort(F.array_distinct(F.transform(longest, lambda r: r["name"])))
-    return (
-        found.withColumn("matched", F.when(F.size("sentences") > 0, matched).otherwise(F.slice(rules, 1, 0)))
-        .select("doc_id", "sentences", licenses.alias("licenses"))
-    )
+    sequence = F.concat_ws(";", *(F.array_join(F.transform(x, lambda y: F.concat(F.lit("<"), y, F.lit(">"))), "") for x in ways))
+    shown = F.array_compact(F.array(*(F.when(F.col("sequence").rlike(_pattern(ids)), name) for name, ids in RULES)))
+    none = F.array().cast("array<string>")
+    return found.select("doc_id", "sentences", sequence.alias("sequence")).select(
+        "doc_id", "sentences", F.when(F.size("sentences") > 0, F.array_sort(F.array_distinct(shown))).otherwise(none).alias("licenses"))
