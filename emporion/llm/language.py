@@ -31,9 +31,14 @@ def _letter_vectors(codes: np.ndarray) -> np.ndarray:
 
 
 def _letters(text: str) -> np.ndarray:
-    """Lower-case letters as code points; one 0 for each stretch between words."""
+    """Lower-case letters as code points; one 0 for each stretch between words.
+
+    Combining marks belong to words, but make none by themselves (as in emoji).
+    """
     codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
     present = np.flatnonzero(np.bincount(codes))
+    if not any(chr(x).isalpha() for x in present.tolist()):
+        return codes[:0]
     other = present[[not chr(x).isalpha() and not unicodedata.category(chr(x)).startswith("M") for x in present.tolist()]]
     table = np.arange(present[-1] + 1)
     table[other] = 0
