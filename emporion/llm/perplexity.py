@@ -18,13 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporion.llm.tables import written
+from emporion.llm.tables import numbered, written
 
 #: Bytes of the longest n-grams.
 ORDER = 5
 #: Text bytes that one block of documents holds on average, and that are cut into n-grams at a time.
 BLOCK_BYTES, PIECE_BYTES = 48 << 20, 1 << 20
-#: A quantile counts as known if so many texts lie beyond it.
+#: A quantile is fully known if so many texts lie beyond it.
 BEYOND = 3
 #: A string's key: its length above this bit, its bytes below.
 _SIZE_BIT = 8 * ORDER
@@ -181,12 +181,15 @@ def _judged(docs: DataFrame, labels: DataFrame, quantile: float) -> DataFrame:
     judges = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
     scores = written(perplexities(docs, trusted.where(~judges)))
     known = scores.where("perplexity IS NOT NULL").join(trusted.where(judges).hint("merge"), "doc_id", "left_semi")
-    fence, enough = F.percentile_approx("perplexity", F.lit(quantile), F.lit(1000)), F.count("*") * (1 - quantile) >= BEYOND
+    fence = F.percentile_approx("perplexity", F.lit(quantile), F.lit(1000))
+    # How well that many texts show the quantile: from 0 to 1.
+    unsure = 1 - F.least(F.count("*") * (1 - quantile) / BEYOND, F.lit(1))
     # By Cantelli's inequality no distribution has more than 1 - quantile beyond this.
-    bound = F.avg("perplexity") + F.stddev_samp("perplexity") * (quantile / (1 - quantile)) ** 0.5
-    overall = F.lit(known.agg(F.when(enough, fence).otherwise(bound)).first()[0]).cast("double")
+    bound = F.avg("perplexity") + F.coalesce(F.stddev_samp("perplexity"), F.lit(0)) * (quantile / (1 - quantile)) ** 0.5
+    overall = F.lit(known.agg(fence + unsure * F.greatest(bound - fence, F.lit(0))).first()[0]).cast("double")
     # A few texts say too little to reject what passes elsewhere.
-    fences = known.where("lang IS NOT NULL").groupBy("lang").agg(F.when(enough, fence).when(overall.isNotNull(), F.greatest(fence, overall)).alias("own_fence"))
+    own = fence + unsure * F.greatest(overall - fence, F.lit(0))
+    fences = known.where("lang IS NOT NULL").groupBy("lang").agg(own.alias("own_fence"))
     # One row for each language.
     return (
         scores.join(F.broadcast(fences), "lang", "left")
@@ -200,8 +203,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.95) ->
 
     Texts labelled quality 1 and not toxic are trusted; the model learns from
     three quarters of them. The fence of a language is the ``quantile`` of the
-    others' perplexities. With too few of them for that, a language's fence is at
-    least that of all languages. Languages without any, and NULL, take the fence of
+    others' perplexities. The fewer of them a language has for that, the nearer a lower
+    fence moves to that of all languages. Languages without any, and NULL, take the fence of
     all. Rows without text, and all rows where nothing is trusted, are accepted.
     """
     return _judged(docs, labels, quantile).drop("mark")
@@ -209,6 +212,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.95) ->
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.95) -> DataFrame:
     """``docs`` without the rows that ``judge_quality`` rejects; same columns."""
-    rejected = _judged(docs, labels, quantile).where("NOT accepted").select(F.col("doc_id").alias("rejected id"), F.col("mark").alias("rejected mark")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("rejected id")) & (_mark() == F.col("rejected mark"))
-    return docs.join(rejected.hint("merge"), same, "left_anti")
+    rows = numbered(docs, "doc_id", "text", "lang")
+    rejected = _judged(rows, labels, quantile).where("NOT accepted").select(F.col("doc_id").alias("rejected_id"), "mark").distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("rejected_id")) & (_mark() == F.col("mark"))
+    return rows.join(rejected.hint("merge"), same, "left_anti").toDF(*docs.columns)
