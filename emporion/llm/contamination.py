@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emporion.llm.tables import numbered
+
 WINDOW = 13
 #: Item text that one automaton holds; more items take further passes over the documents.
 AUTOMATON_BYTES = 16 << 20
@@ -235,4 +237,5 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WI
             kept = pa.array([clean(x.as_py()) for x in batch["text"].cast(pa.binary())], pa.binary()).cast(pa.string())
             yield pa.RecordBatch.from_arrays([kept if x == "text" else batch[x] for x in batch.schema.names], batch.schema.names)
 
-    return docs.mapInArrow(run, docs.schema)
+    rows = numbered(docs, "text")
+    return rows.mapInArrow(run, rows.schema).toDF(*docs.columns)

@@ -18,11 +18,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporion.llm.components import connected_components
-from emporion.llm.tables import written
+from emporion.llm.tables import numbered, written
 
 SEED = 42
 _BLOCK = 1 << 20
@@ -59,14 +59,14 @@ def fingerprint(text: bytes, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """doc_id and fingerprint (as a signed long) of every text; NULL text counts as empty."""
+    """doc_id, fingerprint (as a signed long) and mark (a hash of the text) of every row; NULL text counts as empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.fromiter((fingerprint(x.as_py() or b"", shingle) for x in batch["text"].cast(pa.binary())), np.uint64, len(batch))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(prints.view(np.int64)), batch["mark"]], ["doc_id", "fingerprint", "mark"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, fingerprint bigint")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("mark")).mapInArrow(run, "doc_id bigint, fingerprint bigint, mark bigint")
 
 
 def _join_rows(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
@@ -143,6 +143,15 @@ def fingerprint_links(prints: DataFrame, bits: int = 3) -> DataFrame:
     )
 
 
+def _first_rows(prints: DataFrame, row: Column, bits: int) -> DataFrame:
+    """fingerprint and first, the least ``row`` in its group of near-duplicates."""
+    groups = connected_components(fingerprint_links(prints, bits)).withColumnRenamed("node", "fingerprint")
+    owners = prints.groupBy("fingerprint").agg(F.min(row).alias("first")).join(groups, "fingerprint", "left").withColumn(
+        "component", F.coalesce("component", "fingerprint"))
+    firsts = owners.groupBy("component").agg(F.min("first").alias("first"))
+    return owners.select("fingerprint", "component").join(firsts, "component").select("fingerprint", "first")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, bits: int = 3) -> DataFrame:
     """doc_id, fingerprint (long) and component_id of every row.
 
@@ -151,17 +160,15 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, bits: int = 3) -> D
     share a component; a row without doc_id belongs to one but never names it.
     """
     prints = written(fingerprints(docs, shingle))
-    groups = connected_components(fingerprint_links(prints, bits))
-    owners = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    owners = owners.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint"))
-    firsts = owners.groupBy("component").agg(F.min("first").alias("component_id"))
-    return prints.join(owners.join(firsts, "component").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id")
+    return prints.join(_first_rows(prints, F.col("doc_id"), bits), "fingerprint").select("doc_id", "fingerprint", F.col("first").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 3) -> DataFrame:
-    """Keeps the document with the smallest id of each group, and rows without doc_id."""
-    groups = near_duplicate_groups(docs, shingle, bits)
-    gone = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one row of each group: that with the smallest doc_id, or one without if no row has any.
+
+    Rows that share a doc_id but not their text are told apart; of exact repeats one stays.
+    """
+    rows = numbered(docs, "doc_id", "text").withColumn("row", F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("mark")))
+    prints = written(fingerprints(docs, shingle)).withColumn("row", F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "mark"))
+    gone = prints.join(_first_rows(prints, F.col("row"), bits), "fingerprint").where("row <> first").select("row").distinct()
+    return rows.join(gone.hint("merge"), "row", "left_anti").dropDuplicates(["row"]).drop("row").toDF(*docs.columns)
