@@ -20,7 +20,7 @@ from emporion.llm.tables import read_table, written
 
 def _recounted(docs: DataFrame) -> DataFrame:
     """n_chars after a change of the text."""
-    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
