@@ -11,6 +11,7 @@ be narrowed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -90,18 +91,24 @@ def _cut_keys(df: DataFrame, keys: dict[str, Column], cuts: list[int], n: int, m
             if before <= b[1] < before + size:
                 brackets[b] = (lo, hi, before, size)
 
-    wanted = list(brackets.items())
-    parts = [F.when(inside(name, lo, hi), F.struct(F.lit(i).alias("i"), keys[name].alias("k"))) for i, ((name, _), (lo, hi, _, _)) in enumerate(wanted)]
-    found: dict[str, list[Column]] = {name: [] for name in keys}
+    # Cuts that share a bracket are read off one ranking of its rows, and all rankings run in one job.
+    wanted: dict[tuple, list[int]] = {}
+    for (name, cut), (lo, hi, before, _) in brackets.items():
+        wanted.setdefault((name, lo, hi), []).append(cut - before)
+    ranked = []
     for name in keys:
-        own = [i for i, ((key, _), _) in enumerate(wanted) if key == name]
-        if not own:
-            continue
-        rows = df.select(F.explode(F.array_compact(F.array(*(parts[i] for i in own)))).alias("x")).select("x.*")
-        rank = F.row_number().over(Window.partitionBy("i").orderBy("k")) - 1
-        at = F.element_at(F.create_map(*(F.lit(x) for i in own for x in (i, wanted[i][0][1] - wanted[i][1][2]))), F.col("i"))
-        rows = rows.withColumn("rank", rank).where(F.col("rank") == at).orderBy("i").collect()
-        found[name] = [_literal(tuple(r["k"]), types[name]) for r in rows]
+        own = [(lo, hi, at) for (key, lo, hi), at in wanted.items() if key == name]
+        if own:
+            parts = F.array(*(F.when(inside(name, lo, hi), F.struct(F.lit(i).alias("i"), keys[name].alias("k"))) for i, (lo, hi, _) in enumerate(own)))
+            rank = F.row_number().over(Window.partitionBy("i").orderBy("k")) - 1
+            at = F.element_at(F.array(*(F.array(*map(F.lit, x)) for _, _, x in own)), F.col("i") + 1)
+            rows = df.select(F.explode(F.array_compact(parts)).alias("x")).select("x.*").withColumn("rank", rank).where(F.array_contains(at, F.col("rank")))
+            ranked.append(rows.select(*(F.col("k").alias(x) if x == name else F.lit(None).cast(types[x]).alias(x) for x in keys)))
+    found: dict[str, list[Column]] = {name: [] for name in keys}
+    for row in reduce(DataFrame.union, ranked).collect() if ranked else []:
+        for name in keys:
+            if row[name] is not None:
+                found[name].append(_literal(tuple(row[name]), types[name]))
     return found
 
 

@@ -275,3 +275,33 @@ def abandoned_carts(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("open_adds"),
         epoch_ms_to_ntz(F.min("at")).alias("first_added_at"), epoch_ms_to_ntz(F.max("at")).alias("last_added_at"),
     )
+
+
+def ordered_item_funnel(events: DataFrame, limit_days: int = 7) -> DataFrame:
+    """Per item: visitors who viewed it, then put it in the cart, then bought it, from raw events.
+
+    A visitor counts if some view, a later cart add and a later purchase of the
+    item lie within ``limit_days`` of that view; equal times count as in order.
+    Going through a visitor's events of an item in time, it is enough to carry
+    the latest view so far, and at each cart add the view that it can build on.
+    Only items that a visitor put in the cart are ordered in time at all, so the
+    many views without one cost a single roll-up.
+    """
+    limit = limit_days * 86_400_000
+    e = events.select(
+        F.col("visitorid").alias("visitor_id"), F.col("itemid").alias("item_id"), F.col("timestamp").alias("at"), event_label("event").alias("type"),
+    ).filter(F.col("type").isin("view", "addtocart", "transaction"))
+    pair = ["visitor_id", "item_id"]
+    viewers = e.filter("type = 'view'").select(*pair).distinct().groupBy("item_id").agg(F.count(F.lit(1)).alias("viewers"))
+    carted = e.filter("type = 'addtocart'").select(*pair).distinct()
+    # Equal times share a frame, as the order of rows among them means nothing.
+    so_far = Window.partitionBy(*pair).orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    chains = e.join(carted, pair, "left_semi").distinct().withColumn("viewed", F.max(F.when(F.col("type") == "view", F.col("at"))).over(so_far))
+    chains = chains.withColumn("began", F.max(F.when(F.col("type") == "addtocart", F.col("viewed"))).over(so_far))
+    in_time = F.col("at") - F.col("began") <= limit
+    per_visitor = chains.groupBy(*pair).agg(
+        F.max(in_time & (F.col("type") == "addtocart")).alias("carted"), F.max(in_time & (F.col("type") == "transaction")).alias("bought"))
+    steps = per_visitor.groupBy("item_id").agg(count_where(F.col("carted")).alias("carters"), count_where(F.col("bought")).alias("buyers"))
+    return viewers.join(steps, "item_id", "left").fillna(0, ["carters", "buyers"]).select(
+        "item_id", "viewers", "carters", "buyers",
+        exact_pct("carters", "viewers").alias("view_to_cart_pct"), exact_pct("buyers", "carters").alias("cart_to_purchase_pct"))

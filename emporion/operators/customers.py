@@ -18,6 +18,7 @@ from emporion.functions.columns import (
     exact,
     exact_pct,
     mean,
+    money,
     month_start,
     pct,
     r,
@@ -210,3 +211,48 @@ __all__ = [
     "fact_rfm", "rfm_customers", "rfm_revenue_concentration", "rfm_segment_points",
     "rfm_segment_profile", "rfm_segment_summary",
 ]
+
+
+def repeat_purchase_survival(orders_stg: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Kaplan-Meier estimate of the share of people without a second order n days after their first.
+
+    People without a second order are counted as waiting until the latest
+    purchase date of any staged order.  One row per wait after which someone
+    returned; the windows see one row per number of days.
+    """
+    latest = orders_stg.select(F.max(F.to_date("order_purchase_timestamp"))).scalar()
+    o = orders_stg.join(buyers.select("customer_id", "customer_unique_id"), "customer_id").filter(F.col("customer_unique_id").isNotNull())
+    nth = F.row_number().over(Window.partitionBy("customer_unique_id").orderBy("order_purchase_timestamp"))
+    # Spark drops later orders before the shuffle already.
+    firsts = o.select("customer_unique_id", F.to_date("order_purchase_timestamp").alias("day"), nth.alias("nth")).filter("nth <= 2")
+    waits = firsts.groupBy("customer_unique_id").agg(
+        F.min("day").alias("first"), F.max(F.when(F.col("nth") == 2, F.col("day"))).alias("second")
+    ).select(F.datediff(F.coalesce("second", latest), F.col("first")).cast("bigint").alias("days_since_first"), F.col("second").isNotNull().alias("back"))
+    days = waits.groupBy("days_since_first").agg(F.count(F.lit(1)).alias("people"), count_where(F.col("back")).alias("returned"))
+    longest_first, shortest_first = Window.orderBy(F.desc("days_since_first")), Window.orderBy("days_since_first")
+    days = days.withColumn("at_risk", F.sum("people").over(longest_first))
+    stay = 1 - F.col("returned") / F.col("at_risk")
+    return days.withColumn("not_returned_share", F.product(stay).over(shortest_first)).filter("returned > 0").select(
+        "days_since_first", "at_risk", "returned", "not_returned_share")
+
+
+def customer_place_history(orders: DataFrame, buyers: DataFrame, items: DataFrame) -> DataFrame:
+    """Periods during which each person ordered from one place, with their orders and value.
+
+    A period begins with a person's first order and with each order whose zip
+    differs from that of the order before, so a return to an old place is a new
+    period.  ``valid_to`` is the start of the next one.  Orders of any status
+    with a known person count.
+    """
+    value = items.groupBy("order_id").agg(F.sum(money("price") + money("freight_value")).alias("value"))
+    o = orders.select("order_id", "customer_id", F.col("order_purchase_timestamp").try_cast("timestamp_ntz").alias("at")).join(
+        buyers.filter(F.col("customer_unique_id").isNotNull()).select("customer_id", "customer_unique_id", F.col("customer_zip_code_prefix").alias("zip_code_prefix")),
+        "customer_id").join(value, "order_id", "left")
+    in_order = Window.partitionBy("customer_unique_id").orderBy("at", "order_id")
+    moved = F.coalesce(~F.col("zip_code_prefix").eqNullSafe(F.lag("zip_code_prefix").over(in_order)) | (F.row_number().over(in_order) == 1), F.lit(True))
+    periods = o.withColumn("moved", moved.cast("int")).withColumn("period_no", F.sum("moved").over(in_order)).groupBy("customer_unique_id", "period_no").agg(
+        F.first("zip_code_prefix").alias("zip_code_prefix"), F.min("at").alias("valid_from"),
+        F.count(F.lit(1)).alias("orders"), as_double(F.coalesce(F.sum("value"), F.lit(0))).alias("order_value"))
+    following = F.lead("valid_from").over(Window.partitionBy("customer_unique_id").orderBy("period_no"))
+    last = F.lead("period_no").over(Window.partitionBy("customer_unique_id").orderBy("period_no")).isNull()
+    return periods.select("customer_unique_id", "period_no", "zip_code_prefix", "valid_from", following.alias("valid_to"), last.alias("is_current"), "orders", "order_value")

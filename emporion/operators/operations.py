@@ -8,10 +8,13 @@ months never load one task with raw rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporion.functions.columns import count_where, exact, exact_pct, exact_ratio, money, month_start, r
+from emporion.functions.ranking import materialize
 
 
 def _seconds_between(start: str, end: str):
@@ -112,6 +115,17 @@ def payment_mix(payments_stg: DataFrame) -> DataFrame:
     )
 
 
+def _half_chord_squared(a: str, b: str):
+    """Square of half the straight line between two places on a unit sphere, from ``<a>_lat`` and so on in radians."""
+    half = [F.sin((F.col(f"{a}_{x}") - F.col(f"{b}_{x}")) / 2) for x in ("lat", "lng")]
+    return half[0] * half[0] + F.cos(f"{a}_lat") * F.cos(f"{b}_lat") * half[1] * half[1]
+
+
+def _km(half_chord_squared, radius_km: float):
+    """Great-circle distance."""
+    return 2 * radius_km * F.asin(F.sqrt(F.least(half_chord_squared, F.lit(1.0))))
+
+
 def delivery_by_distance(orders_stg: DataFrame, items_stg: DataFrame, customers_stg: DataFrame, sellers_stg: DataFrame,
                          geolocation_stg: DataFrame, band_km: int = 500, radius_km: float = 6371.0) -> DataFrame:
     """Per distance band between seller and buyer, over the lines of delivered
@@ -137,9 +151,8 @@ def delivery_by_distance(orders_stg: DataFrame, items_stg: DataFrame, customers_
             F.col("zip_code_prefix").alias(f"{side}_zip"),
             F.radians("latitude").alias(f"{side}_lat"), F.radians("longitude").alias(f"{side}_lng"))
         lines = lines.join(place, f"{side}_zip", "left")
-    half = [F.sin((F.col(f"seller_{x}") - F.col(f"buyer_{x}")) / 2) for x in ("lat", "lng")]
-    chord = half[0] * half[0] + F.cos("seller_lat") * F.cos("buyer_lat") * half[1] * half[1]
-    km = 2 * radius_km * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+    chord = _half_chord_squared("seller", "buyer")
+    km = _km(chord, radius_km)
     # least() skips NULL, so an unknown place must be told apart first.
     band = F.when(chord.isNotNull(), F.floor(km / band_km) * band_km)
     return lines.groupBy(band.cast("bigint").alias("band_start_km")).agg(
@@ -148,3 +161,47 @@ def delivery_by_distance(orders_stg: DataFrame, items_stg: DataFrame, customers_
         exact_ratio(F.sum("days"), F.sum("timed")).alias("avg_delivery_days"),
         exact_pct(F.sum("late"), F.sum("lines")).alias("late_delivery_pct"),
     )
+
+
+def nearest_sellers(buyers: DataFrame, sellers: DataFrame, geolocation_stg: DataFrame, k: int = 5,
+                    first_reach_km: float = 25.0, radius_km: float = 6371.0) -> DataFrame:
+    """For every buyer zip with a known place, the ``k`` closest sellers, ties by seller_id.
+
+    Places are looked up in a grid of cubes around the globe, which knows no
+    poles or date line.  Whatever lies within one cube's side of a zip is in the
+    27 cubes around it.  Zips with fewer than ``k`` sellers that near go on with
+    a coarser grid, up to one that holds the whole globe.
+    """
+    lat, lng = F.radians("latitude"), F.radians("longitude")
+    places = geolocation_stg.select(
+        F.col("zip_code_prefix").cast("bigint").alias("zip"), lat.alias("lat"), lng.alias("lng"),
+        F.array(F.cos(lat) * F.cos(lng), F.cos(lat) * F.sin(lng), F.sin(lat)).alias("point"))
+    # Of the sellers in one zip only the first k can matter.
+    nth = F.row_number().over(Window.partitionBy("zip").orderBy("seller_id"))
+    shops = sellers.select("seller_id", F.col("seller_zip_code_prefix").alias("zip")).withColumn("nth", nth).filter(F.col("nth") <= k)
+    shops = materialize(shops.groupBy("zip").agg(F.collect_list("seller_id").alias("sellers")).join(places, "zip").select(
+        "sellers", F.col("lat").alias("seller_lat"), F.col("lng").alias("seller_lng"), "point"))
+    open_zips = materialize(buyers.select(F.col("customer_zip_code_prefix").alias("zip")).distinct().join(places, "zip").select(
+        "zip", F.col("lat").alias("buyer_lat"), F.col("lng").alias("buyer_lng"), "point"))
+    results, reach = [], first_reach_km / radius_km
+    while True:
+        everywhere = reach > 2
+
+        def cube(shift=None):
+            parts = [F.floor(F.col("point")[i] / reach) + (0 if shift is None else shift[i]) for i in range(3)]
+            return F.struct(*(x.cast("bigint").alias(f"c{i}") for i, x in enumerate(parts)))
+
+        around = F.array(*(cube((x, y, z)) for x in (-1, 0, 1) for y in (-1, 0, 1) for z in (-1, 0, 1)))
+        pairs = open_zips.withColumn("cube", F.explode(around)).drop("point").join(shops.withColumn("cube", cube()).drop("point"), "cube")
+        pairs = pairs.withColumn("chord", _half_chord_squared("seller", "buyer")).filter(F.lit(everywhere) | (F.sqrt("chord") * 2 <= reach * (1 - 1e-9)))
+        near = pairs.select("zip", _km(F.col("chord"), radius_km).alias("distance_km"), F.explode("sellers").alias("seller_id"))
+        rank = F.row_number().over(Window.partitionBy("zip").orderBy("distance_km", "seller_id"))
+        near = near.withColumn("seller_rank", rank).filter(F.col("seller_rank") <= k)
+        if not everywhere:
+            near = near.withColumn("found", F.count(F.lit(1)).over(Window.partitionBy("zip"))).filter(F.col("found") == k).drop("found")
+        results.append(materialize(near.select(F.col("zip").alias("zip_code_prefix"), "seller_rank", "seller_id", "distance_km")))
+        if everywhere:
+            return reduce(DataFrame.union, results)
+        open_zips = materialize(open_zips.join(results[-1].select(F.col("zip_code_prefix").alias("zip")).distinct(), "zip", "left_anti"))
+        # With nothing left to look for, an empty last round ends the search.
+        reach = reach * 4 if open_zips.take(1) else 3.0

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from emporion.operators import baskets as BK
 from emporion.operators import behavior as B
 from emporion.operators import customers as C
 from emporion.operators import marketing as MK
@@ -508,3 +509,31 @@ def delivery_by_distance(spark, data_dir):
 def order_review_text_profile(spark, data_dir):
     """Share, mean score and length distribution of review comments."""
     return R.order_review_text_profile(_wh(spark, data_dir).raw.order_reviews)
+
+
+def nearest_sellers(spark, data_dir):
+    """For every buyer zip, the closest sellers with their distance."""
+    wh = _wh(spark, data_dir)
+    return OP.nearest_sellers(wh.raw.buyers, wh.raw.sellers, wh.stg_geolocation)
+
+
+def products_bought_together(spark, data_dir):
+    """Products bought together in one order, as rules with support, confidence and lift."""
+    return BK.products_bought_together(_wh(spark, data_dir).raw.order_items)
+
+
+def ordered_item_funnel(spark, data_dir):
+    """Per item, the visitors who viewed it, then put it in the cart, then bought it."""
+    return B.ordered_item_funnel(_wh(spark, data_dir).raw.web_events)
+
+
+def repeat_purchase_survival(spark, data_dir):
+    """Share of people without a second order n days after their first."""
+    wh = _wh(spark, data_dir)
+    return C.repeat_purchase_survival(wh.stg_orders, wh.raw.buyers)
+
+
+def customer_place_history(spark, data_dir):
+    """Periods during which each person lived at a place, with their orders."""
+    raw = _wh(spark, data_dir).raw
+    return C.customer_place_history(raw.shop_orders, raw.buyers, raw.order_items)

@@ -20,7 +20,6 @@ Checkpoints lie beside the output that they describe.
 from __future__ import annotations
 
 import hashlib
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,10 +48,12 @@ def checkpoint_root(spark: SparkSession, store: TableStore) -> str:
     return f"{store.root}/_checkpoints"
 
 
-def _stream_id(source_dir: str, pattern: str, store: TableStore) -> str:
-    """Key of one stream: its source and its output root, so a checkpoint
-    always pairs with the output it describes."""
-    key = f"{os.path.abspath(source_dir)}|{pattern}|{store.root}"
+def stream_id(source_dir: str, pattern: str, store: TableStore, name: str = "") -> str:
+    """Key of one stream: its source, its output root and its name, so a
+    checkpoint always pairs with the output it describes, and streams of
+    different names run side by side."""
+    fs, path = store._fs_path(source_dir)
+    key = f"{fs.makeQualified(path).toString()}|{pattern}|{store.root}|{name}"
     return hashlib.sha1(key.encode()).hexdigest()[:12]
 
 
@@ -173,7 +174,7 @@ def stream_events_to_raw(spark: SparkSession, source_dir: str, store: TableStore
     ``raw.events`` beside a running stream sees new rows after ``REFRESH TABLE``.
     """
     store = store or TableStore(spark)
-    mark = f"-stream-{_stream_id(source_dir, pattern, store)}"
+    mark = f"-stream-{stream_id(source_dir, pattern, store)}"
     sink = store.current_path("raw", "events")
     if sink is None or not sink.endswith(mark):
         sink = f"{store.table_dir('raw', 'events')}/{VERSION_PREFIX}{new_version()}{mark}"
@@ -197,12 +198,13 @@ def _partials_log(store: TableStore, sid: str) -> BatchLog:
 def stream_visitor_day_partials(spark: SparkSession, source_dir: str, store: TableStore | None = None,
                                 pattern: str = "web_events.parquet", trigger: dict | None = None,
                                 max_files_per_trigger: int | None = None, await_end: bool = True,
-                                compact_every: int = 50):
+                                compact_every: int = 50, name: str = ""):
     """Roll each micro-batch of events up to per (visitor, day) partial
     counts and record them once per batch, with a new snapshot every
-    ``compact_every`` batches.  Returns the query and its log."""
+    ``compact_every`` batches.  Returns the query and its log.  Only one query
+    may run under a ``name`` at a time; each name has its own progress and log."""
     store = store or TableStore(spark)
-    sid = _stream_id(source_dir, pattern, store)
+    sid = stream_id(source_dir, pattern, store, name)
     log = _partials_log(store, sid)
     ckpt = f"{checkpoint_root(spark, store)}/emporion-visitor-day-{sid}"
 
@@ -276,5 +278,5 @@ def streaming_visitor_day_funnel(spark: SparkSession, data_dir: str) -> DataFram
 
 def streaming_daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process the available clickstream and return the daily funnel."""
-    _, log = stream_visitor_day_partials(spark, data_dir)
+    _, log = stream_visitor_day_partials(spark, data_dir, name="daily")
     return fact_events(visitor_day_funnel(log))
