@@ -19,14 +19,14 @@ import sys
 from pyspark.sql import SparkSession
 
 from emporion.plans import jobs, queries
-from emporion.streaming import clickstream
+from emporion.streaming import clickstream, visits
 
 
 def available() -> dict[str, callable]:
     """Every public function of the form ``f(spark, data_dir)``, in the order
     the modules define them (staging first, end-to-end jobs last)."""
     out = {}
-    for module in (queries, jobs, clickstream):
+    for module in (queries, jobs, clickstream, visits):
         for name, fn in vars(module).items():
             if not inspect.isfunction(fn) or name.startswith("_") or fn.__module__ != module.__name__:
                 continue

@@ -80,9 +80,14 @@ def strip(c) -> Column:
     return F.btrim(col(c), F.lit(WHITESPACE))
 
 
+def without_marks(c) -> Column:
+    """Text whose letters have lost their accents and other marks."""
+    return F.regexp_replace(F.translate(col(c), *_accents()), r"\p{M}", "")
+
+
 def without_accents(c) -> Column:
-    """Text with every Latin letter reduced to its plain form."""
-    return F.regexp_replace(F.translate(F.translate(col(c), *_accents()), STROKED, UNSTROKED), r"\p{M}", "")
+    """Text with every Latin letter reduced to its plain form, stroked ones included."""
+    return F.translate(without_marks(c), STROKED, UNSTROKED)
 
 
 @functools.cache

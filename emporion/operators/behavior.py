@@ -8,6 +8,9 @@ task before any shuffle.  Unpartitioned windows run only over per-day rows.
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -305,3 +308,66 @@ def ordered_item_funnel(events: DataFrame, limit_days: int = 7) -> DataFrame:
     return viewers.join(steps, "item_id", "left").fillna(0, ["carters", "buyers"]).select(
         "item_id", "viewers", "carters", "buyers",
         exact_pct("carters", "viewers").alias("view_to_cart_pct"), exact_pct("buyers", "carters").alias("cart_to_purchase_pct"))
+
+
+#: Visitors that a daily summary tracks: its counts are off by at most 3.5 events in so many.
+SKETCH_ITEMS = 98_000
+
+
+def daily_visitor_sketches(events: DataFrame, items: int = SKETCH_ITEMS) -> DataFrame:
+    """One row per day with its events and a sketch of its most frequent visitors, from raw events.
+
+    A sketch keeps its size however many visitors a day has, and sketches can be merged.
+    """
+    day = epoch_ms_to_ntz("timestamp").cast("date").alias("event_date")
+    return events.groupBy(day).agg(F.count(F.lit(1)).alias("events"), F.call_function("approx_top_k_accumulate", F.col("visitorid"), F.lit(items)).alias("sketch"))
+
+
+def busiest_visitors(sketches: DataFrame, min_share: float = 0.001, items: int = SKETCH_ITEMS) -> DataFrame:
+    """Visitors with at least ``min_share`` of all events, from merged daily summaries.
+
+    An estimate is never below the true count and exceeds it by less than 0.003 % of
+    all events, so nobody above the share is missed.
+    """
+    merged = sketches.agg(F.sum("events").alias("events"), F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(items)).alias("sketch"))
+    most = int(2 / min_share)
+    top = merged.select("events", F.explode(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most))).alias("x"))
+    return top.filter(F.col("x.count") >= F.col("events") * min_share).select(F.col("x.item").alias("visitor_id"), F.col("x.count").alias("approx_events"))
+
+
+def ab_bootstrap_interval(events: DataFrame, resamples: int = 1000, confidence: float = 0.95) -> DataFrame:
+    """Size of the parity groups, their difference in conversion and its bootstrap interval, from raw events.
+
+    In a Poisson bootstrap every visitor enters a resample a Poisson(1) number of times.
+    Visitors of one group that converted are alike, as are those that did not, so only
+    their sum is drawn: one Poisson number for each of four counts.  Draws come from
+    hashes, so the same events give the same interval.
+    """
+    group, bought = F.col("visitorid") % 2 == 0, F.max(event_label("event") == "transaction")
+    v = events.groupBy("visitorid").agg(F.coalesce(bought, F.lit(False)).alias("converted"))
+    cells = {"a1": group & F.col("converted"), "a0": group & ~F.col("converted"), "b1": ~group & F.col("converted"), "b0": ~group & ~F.col("converted")}
+    n = v.agg(*(count_where(c).alias(name) for name, c in cells.items()))
+
+    def uniform(*seed):
+        return (F.pmod(F.xxhash64(*seed), F.lit(1 << 52)) + 0.5) / (1 << 52)
+
+    def poisson(name: str, i: int):
+        """Of mean ``name``: a sum of single draws while that is short, then the normal limit."""
+        below = [0.36787944117144233, 0.7357588823428847, 0.9196986029286058, 0.9810118431238462, 0.9963401531726563, 0.9994058151824183, 0.9999167588507119, 0.9999897508033253]
+        single = F.aggregate(F.sequence(F.lit(1), F.least(F.greatest(F.col(name), F.lit(1)), F.lit(200))), F.lit(0), lambda total, j: total + reduce(
+            lambda x, y: x + y, ((uniform("resample", F.lit(i), j) > p).cast("int") for p in below)))
+        normal = F.sqrt(-2 * F.log(uniform("resample", F.lit(i), F.lit(-1)))) * F.cos(2 * math.pi * uniform("resample", F.lit(i), F.lit(-2)))
+        return F.when(F.col(name) == 0, 0).when(F.col(name) <= 200, single).otherwise(F.greatest(F.round(F.col(name) + F.sqrt(name) * normal), F.lit(0)))
+
+    draws = n.select("*", F.explode(F.sequence(F.lit(1), F.lit(resamples))).alias("resample")).select(
+        *cells, *(poisson(name, i).cast("double").alias(f"{name}_drawn") for i, name in enumerate(cells)))
+
+    def difference(suffix: str):
+        a, b = (exact_pct(F.col(f"{g}1{suffix}"), F.col(f"{g}1{suffix}") + F.col(f"{g}0{suffix}")) for g in "ab")
+        return a - b
+
+    tail = (1 - confidence) / 2
+    bounds = F.percentile(difference("_drawn"), F.array(F.lit(tail), F.lit(1 - tail)))
+    return draws.groupBy(*cells).agg(bounds.alias("bounds")).select(
+        (F.col("a1") + F.col("a0")).alias("group_a_size"), (F.col("b1") + F.col("b0")).alias("group_b_size"),
+        difference("").alias("difference_pct_points"), F.col("bounds")[0].alias("lower_pct_points"), F.col("bounds")[1].alias("upper_pct_points"))

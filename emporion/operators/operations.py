@@ -164,7 +164,7 @@ def delivery_by_distance(orders_stg: DataFrame, items_stg: DataFrame, customers_
 
 
 def nearest_sellers(buyers: DataFrame, sellers: DataFrame, geolocation_stg: DataFrame, k: int = 5,
-                    first_reach_km: float = 25.0, radius_km: float = 6371.0) -> DataFrame:
+                    first_reach_km: float = 50.0, radius_km: float = 6371.0) -> DataFrame:
     """For every buyer zip with a known place, the ``k`` closest sellers, ties by seller_id.
 
     Places are looked up in a grid of cubes around the globe, which knows no
@@ -200,8 +200,7 @@ def nearest_sellers(buyers: DataFrame, sellers: DataFrame, geolocation_stg: Data
         if not everywhere:
             near = near.withColumn("found", F.count(F.lit(1)).over(Window.partitionBy("zip"))).filter(F.col("found") == k).drop("found")
         results.append(materialize(near.select(F.col("zip").alias("zip_code_prefix"), "seller_rank", "seller_id", "distance_km")))
-        if everywhere:
-            return reduce(DataFrame.union, results)
         open_zips = materialize(open_zips.join(results[-1].select(F.col("zip_code_prefix").alias("zip")).distinct(), "zip", "left_anti"))
-        # With nothing left to look for, an empty last round ends the search.
-        reach = reach * 4 if open_zips.take(1) else 3.0
+        if everywhere or not open_zips.take(1):
+            return reduce(DataFrame.union, results)
+        reach *= 4

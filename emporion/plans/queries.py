@@ -15,12 +15,14 @@ from emporion.operators import behavior as B
 from emporion.operators import customers as C
 from emporion.operators import marketing as MK
 from emporion.operators import operations as OP
+from emporion.operators import places as PL
 from emporion.operators import quality as Q
 from emporion.operators import revenue as R
 from emporion.operators import staging as S
 from emporion.operators.marts import fact_rfm as _fact_rfm
 from emporion.plans.warehouse import Warehouse
 from emporion.sources.schemas import RAW_TABLES
+from emporion.sources.store import TableStore
 
 
 def _wh(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -462,7 +464,12 @@ def check_row_rule(spark, data_dir):
 
 def check_relationships(spark, data_dir):
     """Keys of the star schema that lack a row in the table they point to."""
-    return Q.check_relationships(_wh(spark, data_dir).marts())
+    wh = _wh(spark, data_dir)
+    # Four of the marts come from the joined orders, and only keys are compared.
+    wh.store_orders(TableStore(spark))
+    return Q.check_relationships({
+        "fact_orders": wh.fact_orders, "fact_order_item": wh.fact_order_item, "fact_rfm": wh.spend_per_person(), "fact_events": wh.fact_events,
+        "dim_customer": wh.dim_customer, "dim_product": wh.dim_product, "dim_date": wh.dim_date()})
 
 
 def check_row_count(spark, data_dir, rules=None):
@@ -537,3 +544,23 @@ def customer_place_history(spark, data_dir):
     """Periods during which each person lived at a place, with their orders."""
     raw = _wh(spark, data_dir).raw
     return C.customer_place_history(raw.shop_orders, raw.buyers, raw.order_items)
+
+
+def city_name_variants(spark, data_dir):
+    """Spellings of one city within a state, each with the common spelling it should become."""
+    raw = _wh(spark, data_dir).raw
+    return PL.city_name_variants([
+        raw.buyers.select("customer_state", "customer_city"), raw.sellers.select("seller_state", "seller_city"),
+        raw.geolocation.select("geolocation_state", "geolocation_city")])
+
+
+def busiest_visitors(spark, data_dir):
+    """Visitors that make a conspicuous share of all events, from stored daily summaries."""
+    store = TableStore(spark)
+    path, _ = store.write(B.daily_visitor_sketches(_wh(spark, data_dir).raw.web_events), "summaries", "visitors")
+    return B.busiest_visitors(spark.read.parquet(path))
+
+
+def ab_bootstrap_interval(spark, data_dir):
+    """Bootstrap interval for the difference in conversion between the parity groups."""
+    return B.ab_bootstrap_interval(_wh(spark, data_dir).raw.web_events)

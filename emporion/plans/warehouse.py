@@ -160,10 +160,13 @@ class Warehouse:
     def fact_marketing(self) -> DataFrame:
         return M.fact_marketing(self.stg_marketing)
 
+    def spend_per_person(self) -> DataFrame:
+        """The people of the RFM mart before they are scored."""
+        return M.spend_per_person(self.order_facts.filter("order_status = 'delivered' AND customer_unique_id IS NOT NULL"))
+
     def fact_rfm(self, as_of=M.DEFAULT_RFM_AS_OF) -> DataFrame:
         if self.orders_stored:
-            delivered = self.order_facts.filter("order_status = 'delivered' AND customer_unique_id IS NOT NULL")
-            return M.scored_people(M.spend_per_person(delivered), as_of)
+            return M.scored_people(self.spend_per_person(), as_of)
         return M.fact_rfm(self.raw.shop_orders, self.raw.order_items, self.raw.buyers, as_of=as_of)
 
     def marts(self) -> dict[str, DataFrame]:

@@ -139,3 +139,14 @@ def test_snapshots_are_taken_inside_the_stream(spark, sf001, tmp_path):
     want = I.int_funnel_events(S.stg_events(read_table(spark, source, "web_events")))
     got = ST.visitor_day_funnel(log).select(*want.columns)
     assert not diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_both_funnels_run_side_by_side(spark, odd):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from emporion.plans import queries as Q
+
+    with ThreadPoolExecutor(2) as pool:
+        by_visitor, by_day = pool.map(lambda f: f(spark, odd), (ST.streaming_visitor_day_funnel, ST.streaming_daily_funnel))
+    assert sorted(map(tuple, by_day.collect())) == sorted(map(tuple, Q.fact_events(spark, odd).collect()))
+    assert sorted(map(tuple, by_visitor.collect())) == sorted(map(tuple, Q.int_funnel_events(spark, odd).collect()))
