@@ -168,7 +168,12 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 3) -> Da
 
     Rows that share a doc_id but not their text are told apart; of exact repeats one stays.
     """
-    rows = numbered(docs, "doc_id", "text").withColumn("row", F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("mark")))
-    prints = written(fingerprints(docs, shingle)).withColumn("row", F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "mark"))
+
+    def row(mark: Column) -> Column:
+        # No field is ever NULL, so that both sides of the join below have the same type and the texts move once.
+        return F.struct(F.isnull("doc_id").alias("unnamed"), F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc_id"), mark.alias("mark"))
+
+    rows = numbered(docs, "doc_id", "text").withColumn("row", row(F.xxhash64("text")))
+    prints = written(fingerprints(docs, shingle)).withColumn("row", row(F.coalesce("mark", F.lit(0))))
     gone = prints.join(_first_rows(prints, F.col("row"), bits), "fingerprint").where("row <> first").select("row").distinct()
     return rows.join(gone.hint("merge"), "row", "left_anti").dropDuplicates(["row"]).drop("row").toDF(*docs.columns)
