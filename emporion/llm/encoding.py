@@ -109,7 +109,8 @@ def encode_texts(docs: DataFrame, keep: list[str], model: str | None = None) ->
     """Columns ``keep`` with token_ids, n_tokens and restored.
 
     As SentencePiece does, the text gets a space in front, which decoding
-    removes. restored tells that decoding the ids gave the text back. An empty
+    removes. A vocabulary made for byte-pair merges is searched for the best split
+    by the ranks of its pieces, so its own tokenizer gives other ids in places. restored tells that decoding the ids gave the text back. An empty
     text has no ids; for NULL all three columns are NULL.
     """
     held = docs.sparkSession.sparkContext.broadcast(Pieces(model or default_model()))
