@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from emporion.operators import baskets as BK
 from emporion.operators import behavior as B
 from emporion.operators import customers as C
+from emporion.operators import demand as DM
 from emporion.operators import marketing as MK
 from emporion.operators import operations as OP
 from emporion.operators import places as PL
@@ -564,3 +565,8 @@ def busiest_visitors(spark, data_dir):
 def ab_bootstrap_interval(spark, data_dir):
     """Bootstrap interval for the difference in conversion between the parity groups."""
     return B.ab_bootstrap_interval(_wh(spark, data_dir).raw.web_events)
+
+
+def item_demand_changes(spark, data_dir):
+    """Each item's periods of steady demand, which show the days on which it shifted."""
+    return DM.item_demand_changes(_wh(spark, data_dir).raw.web_events)
