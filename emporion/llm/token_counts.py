@@ -3,11 +3,14 @@
 Words that begin alike share their prefix in the trie, and the best score of a
 prefix under the unigram model is worked out once. The trie is built and scored
 level by level: a node is a distinct prefix, and looks back at its ancestors.
-Where a word ends, the token count of its best way is stored.
+Where a word ends, the token count of its best way is stored. Very long words are
+few at a time, so they go through the trie depth-first instead: each keeps the path of
+the one before as far as both agree.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,10 +18,62 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from emporion.llm.encoding import REMEMBERED, text_blocks
-from emporion.llm.pieces import Pieces, byte_count, default_model
+from emporion.llm.pieces import Pieces, byte_count, code_points, default_model
 
-#: Characters of words in one trie, unless a single word has more.
+#: Characters of words in one trie.
 TRIE_CHARS = 1 << 20
+#: Characters from which a word counts as very long, and positions looked up at a time.
+LONG_WORD, STRETCH = 1000, 1 << 15
+
+
+def _long_counts(pieces: Pieces, words: list[str]) -> list[int]:
+    """Token counts of distinct very long words in sorted order."""
+    counts = []
+    scores, tokens = array("d", [0]), array("q", [0])
+    before = np.zeros(0, np.uint64)
+    for word in words:
+        chars = code_points([word], len(word))[0]
+        both = min(len(before), len(chars))
+        differ = before[:both] != chars[:both]
+        shared = int(differ.argmax()) if differ.any() else both
+        del scores[shared + 1 :], tokens[shared + 1 :]
+        for begin in range(shared, len(chars), STRETCH):
+            _advance(pieces, chars, begin, min(begin + STRETCH, len(chars)), scores, tokens)
+        counts.append(tokens[-1])
+        before = chars
+    return counts
+
+
+def _advance(pieces: Pieces, chars: np.ndarray, begin: int, end: int, scores: array, tokens: array) -> None:
+    """Appends the best score and its token count for each prefix of more than ``begin`` and up to ``end`` characters."""
+    first = max(0, begin - pieces.longest + 1)
+    window = chars[first:end]
+    state = np.zeros(len(window), np.uint64)
+    size_of = byte_count(window[begin - first :])
+    spelled = np.ones(end - begin, bool)
+    found = []
+    for size in range(1, min(pieces.longest, len(window)) + 1):
+        state = pieces.step(state[: len(window) - size + 1], window[size - 1 :])
+        at, which = pieces.find(state)
+        to = at + size - 1 - (begin - first)
+        at, which = to[to >= 0], which[to >= 0]
+        if size == 1:
+            spelled[at] = False
+        found.append((at, np.full(len(at), size), pieces.scores[which].astype(np.float32), np.ones(len(at), np.int64)))
+    at = np.flatnonzero(spelled)
+    found.append((at, np.ones(len(at), np.int64), (pieces.byte_score * size_of[at]).astype(np.float32), size_of[at]))
+    to, size, score, count = map(np.concatenate, zip(*found))
+    # By end, longest piece first: each end closes with its single character.
+    order = np.lexsort((-size, to))
+    best, fewest = -np.inf, 0
+    for n, gain, more in zip(size[order].tolist(), score[order].tolist(), count[order].tolist()):
+        way = scores[-n] + gain
+        if way > best:
+            best, fewest = way, tokens[-n] + more
+        if n == 1:
+            scores.append(best)
+            tokens.append(fewest)
+            best = -np.inf
 
 
 def _trie_counts(pieces: Pieces, words: list[str]) -> np.ndarray:
@@ -65,7 +120,9 @@ def _trie_counts(pieces: Pieces, words: list[str]) -> np.ndarray:
 def word_token_counts(pieces: Pieces, words: list[str]) -> dict[str, int]:
     """Tokens of each distinct word; between equal scores, the longer last piece decides."""
     words = sorted(set(words))
-    out: dict[str, int] = {}
+    long = [w for w in words if len(w) >= LONG_WORD]
+    out = dict(zip(long, _long_counts(pieces, long)))
+    words = [w for w in words if len(w) < LONG_WORD]
     block, size = [], 0
     for word in [*words, None]:
         if block and (word is None or size + len(word) > TRIE_CHARS):
