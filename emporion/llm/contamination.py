@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from emporion.llm.tables import numbered
 
 WINDOW = 13
-#: Item text that one automaton holds; more items take further passes over the documents.
-AUTOMATON_BYTES = 16 << 20
+#: Item text that one automaton holds; it takes about 120 times as much memory. More items
+#: take further passes, in which a task keeps one automaton and this much text of documents.
+AUTOMATON_BYTES, BLOCK_BYTES = 2 << 20, 64 << 20
 
 _SEPARATORS = {*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)}
 _TO_WORDS = bytes(0x20 if i in _SEPARATORS else i | 0x20 if 0x41 <= i <= 0x5A else i for i in range(256))
@@ -140,8 +141,9 @@ _automata: dict[int, ItemAutomaton] = {}
 
 
 def _automaton(items, window: int) -> ItemAutomaton:
-    """Built once in each worker process."""
+    """The last one stays in the worker process, so a single pass builds it once."""
     if items.id not in _automata:
+        _automata.clear()
         _automata[items.id] = ItemAutomaton(items.value, window)
     return _automata[items.id]
 
@@ -177,14 +179,31 @@ def _merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _judge(text: bytes, passes, window: int) -> tuple[int, list[tuple[int, int]], set[str]]:
-    tokens = words(text)
-    spans, items = [], set()
+def _judge(texts: list[bytes], passes, window: int) -> list[tuple[int, list[tuple[int, int]], set[str]]]:
+    """Per text: its number of words, the stretches inside windows and the items found."""
+    counts, spans, items = [0] * len(texts), [[] for _ in texts], [set() for _ in texts]
     for held in passes:
-        more, names = _automaton(held, window).scan(tokens)
-        spans += more
-        items |= names
-    return len(tokens), _merge(spans), items
+        automaton = _automaton(held, window)
+        for i, text in enumerate(texts):
+            tokens = words(text)
+            more, names = automaton.scan(tokens)
+            counts[i] = len(tokens)
+            spans[i] += more
+            items[i] |= names
+    return list(zip(counts, map(_merge, spans), items))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], passes) -> Iterator[pa.RecordBatch]:
+    """The batches; with several passes, joined to larger ones, as each needs every automaton anew."""
+    block, size = [], 0
+    for batch in batches:
+        block.append(batch)
+        size += batch.nbytes
+        if len(passes) == 1 or size >= BLOCK_BYTES:
+            yield pa.concat_batches(block)
+            block, size = [], 0
+    if block:
+        yield pa.concat_batches(block)
 
 
 def is_contaminated(n_words: int, n_hit: int) -> bool:
@@ -202,10 +221,9 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WI
     passes = _passes(benchmark)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _blocks(batches, passes):
             rows = []
-            for text in batch["text"].cast(pa.binary()):
-                n, spans, items = _judge(text.as_py() or b"", passes, window)
+            for n, spans, items in _judge([x.as_py() or b"" for x in batch["text"].cast(pa.binary())], passes, window):
                 hit = sum(b - a for a, b in spans)
                 rows.append((n, hit, sorted(items), is_contaminated(n, hit)))
             if rows:
@@ -222,19 +240,24 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WI
     """
     passes = _passes(benchmark)
 
-    def clean(text: bytes | None) -> bytes | None:
-        while text:
-            n, spans, _ = _judge(text, passes, window)
-            if not is_contaminated(n, sum(b - a for a, b in spans)):
-                break
-            places = [m.span() for m in _WORD.finditer(text)]
-            edges = [0, *(x for a, b in spans for x in (places[a][0], places[b - 1][1])), len(text)]
-            text = b"\n".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
-        return text
+    def clean(texts: list[bytes | None]) -> list[bytes | None]:
+        # What is left of a text may hold a window again, so changed texts are judged anew.
+        rest = [i for i, text in enumerate(texts) if text]
+        while rest:
+            changed = []
+            for i, (n, spans, _) in zip(rest, _judge([texts[i] for i in rest], passes, window)):
+                if is_contaminated(n, sum(b - a for a, b in spans)):
+                    text = texts[i]
+                    places = [m.span() for m in _WORD.finditer(text)]
+                    edges = [0, *(x for a, b in spans for x in (places[a][0], places[b - 1][1])), len(text)]
+                    texts[i] = b"\n".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+                    changed.append(i)
+            rest = changed
+        return texts
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = pa.array([clean(x.as_py()) for x in batch["text"].cast(pa.binary())], pa.binary()).cast(pa.string())
+        for batch in _blocks(batches, passes):
+            kept = pa.array(clean([x.as_py() for x in batch["text"].cast(pa.binary())]), pa.binary()).cast(pa.string())
             yield pa.RecordBatch.from_arrays([kept if x == "text" else batch[x] for x in batch.schema.names], batch.schema.names)
 
     rows = numbered(docs, "text")
