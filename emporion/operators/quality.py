@@ -226,6 +226,36 @@ def check_relationships(tables: Mapping[str, DataFrame], rules: Sequence[tuple[s
         "child_rows bigint, null_rows bigint, orphan_rows bigint, passed boolean"))
 
 
+# Keys that rows of a raw table need in another: (table, column, other table, its key).
+RAW_LINKS = (
+    ("shop_orders", "customer_id", "buyers", "customer_id"),
+    ("order_items", "order_id", "shop_orders", "order_id"),
+    ("order_payments", "order_id", "shop_orders", "order_id"),
+    ("order_reviews", "order_id", "shop_orders", "order_id"),
+    ("order_items", "product_id", "products", "product_id"),
+    ("order_items", "seller_id", "sellers", "seller_id"),
+)
+
+
+def mark_failed_rules(table: str, rows: DataFrame, accepted: Mapping[str, DataFrame], links=RAW_LINKS) -> DataFrame:
+    """Raw rows with failed_rules: the names 'check:column' of the rules that each
+    breaks, in ascending order and joined by commas; empty for a good row.
+
+    ``accepted`` holds the good rows of the tables that this one links to. A NULL
+    key has no partner there, so it breaks the link as well.
+    """
+    rules = [(f"{check}:{column}", broken) for t, check, column, broken in not_null_rules() + accepted_values_rules() + range_rules() if t == table]
+    # The rules name columns of the raw table, so they are judged before the joins.
+    marked = rows.withColumn("failed_rules", F.array(*(F.when(broken, F.lit(name)) for name, broken in rules)).cast("array<string>"))
+    for child, column, parent, key in links:
+        if child == table:
+            known = accepted[parent].select(F.col(key).alias("known_key")).distinct()
+            lost = F.when(F.col("known_key").isNull(), F.lit(f"relationship:{column}"))
+            marked = marked.join(known, F.col(column) == F.col("known_key"), "left").withColumn(
+                "failed_rules", F.array_append("failed_rules", lost)).drop("known_key")
+    return marked.withColumn("failed_rules", F.array_join(F.array_sort(F.array_compact("failed_rules")), ","))
+
+
 def check_row_count(tables: Mapping[str, DataFrame], rules: Sequence[tuple[str, int | None, int | None]]) -> DataFrame:
     """Table sizes against a minimum and/or an exact expected count."""
     parts = []

@@ -8,6 +8,7 @@ to the session's :class:`emporion.sources.store.TableStore` (root from
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,6 +136,35 @@ def raw_load_reconciliation(spark: SparkSession, data_dir: str, expected: dict |
     return Q.raw_load_reconciliation(spark, stored, expected)
 
 
+def quarantine_rows(raw, store: TableStore) -> DataFrame:
+    """Set apart the raw rows that break a rule or depend on such a row.
+
+    Every table is written once to the layer ``checked``, whole, with its failed
+    rules and divided by ``verdict`` (accepted or quarantined): a reader of either
+    part skips the other's files, and a rerun replaces both at once. A table is judged after those that it
+    links to. Returns the rows per table and combination of failed rules.
+    """
+    done: dict[str, DataFrame] = {}
+
+    def check(name: str) -> DataFrame:
+        rows = getattr(raw, name)
+        good = {t: checked.filter("verdict = 'accepted'") for t, checked in done.items()}
+        marked = Q.mark_failed_rules(name, rows, good).withColumn("verdict", F.when(F.col("failed_rules") == "", "accepted").otherwise("quarantined"))
+        path, _ = store.write(marked, "checked", name, partition_by=["verdict"])
+        return store.spark.read.schema(marked.schema).parquet(path)
+
+    while ready := [t for t in RAW_TABLES if t not in done and all(p in done for child, _, p, _ in Q.RAW_LINKS if child == t)]:
+        done |= dict(zip(ready, run_concurrently(store.spark, [lambda t=t: check(t) for t in ready])))
+    counts = [rows.groupBy("failed_rules").agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(name).alias("table_name"), "failed_rules", "row_count") for name, rows in done.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def quarantine_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test every raw row, store good and bad ones apart, and report what was kept and why."""
+    return quarantine_rows(RawTables(spark, data_dir), TableStore(spark))
+
+
 def build_warehouse(spark: SparkSession, data_dir: str, today=None) -> DataFrame:
     """The whole build: load raw tables, publish the layers, run the quality
     suite and export the marts.  One row per step and object with its row
@@ -169,5 +199,5 @@ def build_warehouse(spark: SparkSession, data_dir: str, today=None) -> DataFrame
 
 __all__ = [
     "ORDER_TABLES", "build_warehouse", "export_marts", "load_campaigns", "load_clickstream",
-    "load_order_tables", "publish_warehouse_layers", "raw_load_reconciliation", "warehouse_quality_suite",
+    "load_order_tables", "publish_warehouse_layers", "quarantine_raw_rows", "raw_load_reconciliation", "warehouse_quality_suite",
 ]

@@ -95,7 +95,7 @@ class TableStore:
         return self.current_path(layer, name) is not None
 
     def write(self, df: DataFrame, layer: str, name: str, fmt: str = "parquet",
-              options: dict | None = None) -> tuple[str, int]:
+              options: dict | None = None, partition_by: list[str] | None = None) -> tuple[str, int]:
         """Write ``df`` as a new version of ``layer.name``; return its path and
         the rows written (counted while writing, no second pass)."""
         path = f"{self.table_dir(layer, name)}/{VERSION_PREFIX}{new_version()}"
@@ -103,6 +103,8 @@ class TableStore:
         w = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").format(fmt)
         for k, v in (options or {}).items():
             w = w.option(k, v)
+        if partition_by:
+            w = w.partitionBy(*partition_by)
         w.save(path)
         return path, int(obs.get.get("rows", 0))
 
