@@ -115,13 +115,13 @@ def payment_mix(payments_stg: DataFrame) -> DataFrame:
     )
 
 
-def _half_chord_squared(a: str, b: str):
+def half_chord_squared(a: str, b: str):
     """Square of half the straight line between two places on a unit sphere, from ``<a>_lat`` and so on in radians."""
     half = [F.sin((F.col(f"{a}_{x}") - F.col(f"{b}_{x}")) / 2) for x in ("lat", "lng")]
     return half[0] * half[0] + F.cos(f"{a}_lat") * F.cos(f"{b}_lat") * half[1] * half[1]
 
 
-def _km(half_chord_squared, radius_km: float):
+def great_circle_km(half_chord_squared, radius_km: float):
     """Great-circle distance."""
     return 2 * radius_km * F.asin(F.sqrt(F.least(half_chord_squared, F.lit(1.0))))
 
@@ -151,8 +151,8 @@ def delivery_by_distance(orders_stg: DataFrame, items_stg: DataFrame, customers_
             F.col("zip_code_prefix").alias(f"{side}_zip"),
             F.radians("latitude").alias(f"{side}_lat"), F.radians("longitude").alias(f"{side}_lng"))
         lines = lines.join(place, f"{side}_zip", "left")
-    chord = _half_chord_squared("seller", "buyer")
-    km = _km(chord, radius_km)
+    chord = half_chord_squared("seller", "buyer")
+    km = great_circle_km(chord, radius_km)
     # least() skips NULL, so an unknown place must be told apart first.
     band = F.when(chord.isNotNull(), F.floor(km / band_km) * band_km)
     return lines.groupBy(band.cast("bigint").alias("band_start_km")).agg(
@@ -193,8 +193,8 @@ def nearest_sellers(buyers: DataFrame, sellers: DataFrame, geolocation_stg: Data
 
         around = F.array(*(cube((x, y, z)) for x in (-1, 0, 1) for y in (-1, 0, 1) for z in (-1, 0, 1)))
         pairs = open_zips.withColumn("cube", F.explode(around)).drop("point").join(shops.withColumn("cube", cube()).drop("point"), "cube")
-        pairs = pairs.withColumn("chord", _half_chord_squared("seller", "buyer")).filter(F.lit(everywhere) | (F.sqrt("chord") * 2 <= reach * (1 - 1e-9)))
-        near = pairs.select("zip", _km(F.col("chord"), radius_km).alias("distance_km"), F.explode("sellers").alias("seller_id"))
+        pairs = pairs.withColumn("chord", half_chord_squared("seller", "buyer")).filter(F.lit(everywhere) | (F.sqrt("chord") * 2 <= reach * (1 - 1e-9)))
+        near = pairs.select("zip", great_circle_km(F.col("chord"), radius_km).alias("distance_km"), F.explode("sellers").alias("seller_id"))
         rank = F.row_number().over(Window.partitionBy("zip").orderBy("distance_km", "seller_id"))
         near = near.withColumn("seller_rank", rank).filter(F.col("seller_rank") <= k)
         if not everywhere:

@@ -10,16 +10,18 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporion.operators import forecast as FC
 from emporion.operators import quality as Q
 from emporion.operators.intermediate import INTERMEDIATE
 from emporion.operators.staging import STAGED
 from emporion.plans.warehouse import Warehouse
 from emporion.sources import loaders as L
 from emporion.sources.schemas import ORDER_TABLES, RAW_TABLES
-from emporion.sources.store import StoreRawTables, TableStore, run_concurrently
+from emporion.sources.store import VERSION_PREFIX, StoreRawTables, TableStore, new_version, run_concurrently
 from emporion.sources.tables import RawTables, read_table
 
 log = logging.getLogger(__name__)
@@ -165,6 +167,25 @@ def quarantine_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_rows(RawTables(spark, data_dir), TableStore(spark))
 
 
+def late_delivery_forecast(spark: SparkSession, data_dir: str, cutoff: str = "2018-06-01 00:00:00") -> DataFrame:
+    """Which orders bought from ``cutoff`` on will arrive late, learned from those delivered before it.
+
+    The model is stored under ``models/late_delivery`` and scores the new orders
+    from there.  The forecast and its quality, on orders whose outcome is known by
+    now, are stored as ``forecasts.late_delivery`` and ``reports.late_delivery``.
+    """
+    wh, store = Warehouse(spark, data_dir), TableStore(spark)
+    path, _ = store.write(FC.orders_at_purchase(
+        wh.raw.shop_orders, wh.stg_order_items, wh.raw.products, wh.stg_customers, wh.stg_sellers, wh.stg_geolocation), "forecasts", "orders_at_purchase")
+    traits = spark.read.parquet(path)
+    model = f"{store.table_dir('models', 'late_delivery')}/{VERSION_PREFIX}{new_version()}"
+    FC.learn_lateness(traits, cutoff).save(model)
+    path, _ = store.write(FC.forecast_lateness(traits, PipelineModel.load(model), cutoff), "forecasts", "late_delivery")
+    forecast = spark.read.parquet(path)
+    store.write(FC.forecast_quality(forecast).withColumn("model", F.lit(model)), "reports", "late_delivery")
+    return forecast
+
+
 def build_warehouse(spark: SparkSession, data_dir: str, today=None) -> DataFrame:
     """The whole build: load raw tables, publish the layers, run the quality
     suite and export the marts.  One row per step and object with its row
@@ -198,6 +219,6 @@ def build_warehouse(spark: SparkSession, data_dir: str, today=None) -> DataFrame
 
 
 __all__ = [
-    "ORDER_TABLES", "build_warehouse", "export_marts", "load_campaigns", "load_clickstream",
+    "ORDER_TABLES", "build_warehouse", "export_marts", "late_delivery_forecast", "load_campaigns", "load_clickstream",
     "load_order_tables", "publish_warehouse_layers", "quarantine_raw_rows", "raw_load_reconciliation", "warehouse_quality_suite",
 ]
