@@ -9,11 +9,12 @@ the number is widened until sample queries reach the wanted recall.
 from __future__ import annotations
 
 import heapq
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporion.llm.tables import written
@@ -23,8 +24,12 @@ SAMPLE, CALIBRATION = 20_000, 300
 BRANCHES = 8
 #: Sample vectors below which a node is not divided further.
 LEAF_SAMPLE = 80
-#: Rows of a leaf that one task compares at a time; larger leaves are split.
+#: Rows above which a leaf is divided by a tree of its own, and vectors that such a tree is fitted on, about.
+LEAF_ROWS = 5_000
+#: Rows or queries of a leaf that one task takes at a time.
 BLOCK_ROWS = 20_000
+#: Leaves within a leaf are numbered from its number times this.
+STEP = 1 << 14
 
 
 class KMeansTree:
@@ -102,6 +107,91 @@ def leaves_for_recall(tree: KMeansTree, sample: np.ndarray, k: int, recall: floa
     return int(np.quantile(needed, recall, method="higher")) if needed else 1
 
 
+def _fit(k: int, recall: float):
+    """The tree of one leaf, with the number of its leaves to visit and their sampled rows."""
+
+    def run(sample: pa.Table) -> pa.Table:
+        vectors = _unit(sample["vector"])
+        tree = KMeansTree(vectors)
+        held = tree, leaves_for_recall(tree, vectors, k, recall), np.bincount(tree.assign(vectors), minlength=tree.leaves)
+        return pa.table({"leaf": sample["leaf"][:1], "tree": pa.array([pickle.dumps(held)], pa.binary())})
+
+    return run
+
+
+def _send(visiting: bool, k: int):
+    """Moves rows of a leaf to the leaf within that holds them, or queries to those that they visit.
+
+    A leaf that cannot be divided, as its vectors are all alike, gets a negative number.
+    """
+
+    def run(table: pa.Table, trees: pa.Table) -> pa.Table:
+        at, leaves = np.arange(len(table)), np.zeros(len(table), np.int64)
+        if len(table):
+            leaf = table["leaf"][0].as_py()
+            tree, least, sizes = pickle.loads(trees["tree"][0].as_py())
+            if tree.leaves == 1:
+                leaves[:] = -1 - leaf
+            elif visiting:
+                met = [list(_visited(tree, vector, least, sizes, k)) for vector in _unit(table["vector"])]
+                at, leaves = np.repeat(at, [len(x) for x in met]), leaf * STEP + 1 + np.concatenate(met)
+            else:
+                leaves = leaf * STEP + 1 + tree.assign(_unit(table["vector"]))
+        rows = table.select(["id", "vector"]).take(pa.array(at))
+        return rows.append_column("leaf", pa.array(leaves, pa.int64()))
+
+    return run
+
+
+def _visited(tree: KMeansTree, vector: np.ndarray, least: int, sizes: np.ndarray, k: int) -> Iterator[int]:
+    """The ``least`` best leaves, and more until they hold over k rows."""
+    met = 0
+    for n, leaf in enumerate(tree.visits(vector)):
+        if n >= least and met > k:
+            break
+        met += sizes[leaf]
+        yield leaf
+
+
+def _blocks(count: str):
+    return F.greatest(F.ceil(F.coalesce(F.col(count), F.lit(0)) / BLOCK_ROWS), F.lit(1)).cast("int")
+
+
+def _block(count: str):
+    return F.pmod(F.xxhash64("id", "vector"), _blocks(count)).cast("int")
+
+
+def _each_block(count: str):
+    return F.explode(F.sequence(F.lit(0), _blocks(count) - 1))
+
+
+def _leaf_counts(rows: DataFrame, asked: DataFrame) -> DataFrame:
+    """leaf, with the number of its rows and of the queries that visit it."""
+    own, met = (x.groupBy("leaf").agg(F.count(F.lit(1)).alias(n)) for x, n in ((rows, "rows"), (asked, "queries")))
+    return own.join(met, "leaf")
+
+
+def _small_leaves(rows: DataFrame, asked: DataFrame, k: int, recall: float) -> tuple[DataFrame, DataFrame]:
+    """Divides leaves until none holds over LEAF_ROWS different vectors. Leaves that no query visits stay as they are."""
+    while True:
+        large = written(_leaf_counts(rows, asked).where((F.col("leaf") >= 0) & (F.col("rows") > LEAF_ROWS)))
+        if large.isEmpty():
+            break
+        sample = rows.join(large, "leaf").where(F.rand(1) * F.col("rows") < LEAF_ROWS)
+        trees = written(sample.select("leaf", "vector").groupBy("leaf").applyInArrow(_fit(k, recall), "leaf bigint, tree binary")).join(large, "leaf")
+        parts = []
+        for table, count, visiting in ((rows, "rows", False), (asked, "queries", True)):
+            own = table.join(large, "leaf").withColumn("block", _block(count)).select("id", "vector", "leaf", "block").groupBy("leaf", "block")
+            held = trees.select("leaf", "tree", _each_block(count).alias("block")).groupBy("leaf", "block")
+            sent = own.cogroup(held).applyInArrow(_send(visiting, k), "id bigint, vector array<double>, leaf bigint")
+            parts.append(written(table.join(large, "leaf", "left_anti").select("id", "vector", "leaf").unionByName(sent)))
+        rows, asked = parts
+    # Of equal vectors only the first k besides the query's own can be among the nearest.
+    nth = F.row_number().over(Window.partitionBy("leaf", "vector").orderBy("id"))
+    alike = rows.where("leaf < 0").withColumn("nth", nth).where(F.col("nth") <= k + 1).drop("nth")
+    return rows.where("leaf >= 0").unionByName(alike), asked
+
+
 def _unit(column: pa.Array) -> np.ndarray:
     rows = np.array(column.to_pylist(), np.float64)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
@@ -113,9 +203,9 @@ def _compare(k: int):
     def run(rows: pa.Table, queries: pa.Table) -> pa.Table:
         found = []
         if len(rows) and len(queries):
-            ids, vectors = rows["vec_id"].to_numpy(), np.array(rows["vector"].to_pylist(), np.float64)
+            ids, vectors = rows["id"].to_numpy(), np.array(rows["vector"].to_pylist(), np.float64)
             lengths = np.sqrt((vectors * vectors).sum(axis=1))
-            for query, vector in zip(queries["query_id"].to_pylist(), np.array(queries["vector"].to_pylist(), np.float64)):
+            for query, vector in zip(queries["id"].to_pylist(), np.array(queries["vector"].to_pylist(), np.float64)):
                 # Row by row in one fixed order of additions, so that equal vectors score alike in every block.
                 score = (vectors * vector).sum(axis=1) / (lengths * np.sqrt((vector * vector).sum()))
                 score[ids == query] = -np.inf
@@ -157,36 +247,33 @@ def nearest_neighbours(vectors: DataFrame, queries: str, k: int = 5, recall: flo
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(held.value.assign(_unit(batch["vector"])))], ["vec_id", "vector", "leaf"])
+                leaves = pa.array(held.value.assign(_unit(batch["vector"])), pa.int64())
+                yield pa.RecordBatch.from_arrays([*batch.columns, leaves], ["id", "vector", "leaf"])
 
-    indexed = written(known.mapInArrow(assign, "vec_id bigint, vector array<double>, leaf int"))
+    schema = "id bigint, vector array<double>, leaf bigint"
+    rows = written(known.mapInArrow(assign, schema))
     sizes = np.zeros(tree.leaves, np.int64)
-    for row in indexed.groupBy("leaf").count().collect():
+    for row in rows.groupBy("leaf").count().collect():
         sizes[row.leaf] = row["count"]
-    blocks = -(-sizes // BLOCK_ROWS)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at, leaves, parts = [], [], []
-            for i, vector in enumerate(_unit(batch["vector"]) if len(batch) else []):
-                met = 0
-                for n, leaf in enumerate(held.value.visits(vector)):
-                    if n >= least and met > k:
-                        break
-                    met += sizes[leaf]
-                    at += [i] * int(blocks[leaf])
-                    leaves += [leaf] * int(blocks[leaf])
-                    parts += range(int(blocks[leaf]))
-            if at:
-                rows = pa.array(at, pa.int32())
+            if len(batch):
+                met = [list(_visited(held.value, vector, least, sizes, k)) for vector in _unit(batch["vector"])]
+                at = pa.array(np.repeat(np.arange(len(batch)), [len(x) for x in met]))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["vec_id"].take(rows), batch["vector"].take(rows), pa.array(leaves, pa.int32()), pa.array(parts, pa.int32())],
-                    ["query_id", "vector", "leaf", "block"])
+                    [batch["id"].take(at), batch["vector"].take(at), pa.array(np.concatenate(met), pa.int64())], ["id", "vector", "leaf"])
 
-    count = F.element_at(F.array(*(F.lit(int(x)) for x in np.maximum(blocks, 1))), F.col("leaf") + 1) if blocks.max() > 1 else F.lit(1)
-    rows = indexed.withColumn("block", F.pmod(F.xxhash64("vec_id"), count).cast("int"))
-    asked = indexed.where(queries).select("vec_id", "vector").mapInArrow(visit, "query_id bigint, vector array<double>, leaf int, block int")
-    found = rows.groupBy("leaf", "block").cogroup(asked.groupBy("leaf", "block")).applyInArrow(_compare(k), "query_id bigint, vec_id bigint, score double")
+    asked = written(rows.withColumnRenamed("id", "vec_id").where(queries).select(F.col("vec_id").alias("id"), "vector").mapInArrow(visit, schema))
+    rows, asked = _small_leaves(rows, asked, k, recall)
+    # A leaf's rows and queries meet block by block.
+    split = _leaf_counts(rows, asked).where((F.col("rows") > BLOCK_ROWS) | (F.col("queries") > BLOCK_ROWS))
+    rows, asked = (x.join(split, "leaf", "left") for x in (rows, asked))
+    rows = rows.withColumn("row_block", _block("rows")).withColumn("query_block", _each_block("queries"))
+    asked = asked.withColumn("query_block", _block("queries")).withColumn("row_block", _each_block("rows"))
+    cell = ["leaf", "row_block", "query_block"]
+    found = rows.select("id", "vector", *cell).groupBy(*cell).cogroup(asked.select("id", "vector", *cell).groupBy(*cell)).applyInArrow(
+        _compare(k), "query_id bigint, vec_id bigint, score double")
     best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("far"), "vec_id", "score"))), 1, k)
     return (
         found.groupBy("query_id").agg(best.alias("best")).select("query_id", F.posexplode("best"))
