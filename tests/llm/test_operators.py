@@ -86,6 +86,16 @@ def test_runs_are_equal_only_if_all_bits_of_their_content_are():
     assert sorted((x["doc"], x["anchor"]) for x in found if x["anchor"] is not None) == [(0, 5), (1, 5), (2, 5)]
 
 
+@pytest.mark.parametrize("partial", [True, False])
+def test_repeats_are_found_if_the_first_document_comes_last(partial):
+    kind = pa.list_(pa.int64())
+    rows = [{"bucket": bucket, "anchor": x, "content": x, "doc": [doc] * len(x), "place": x}
+            for bucket in (0, 1) for doc, x in ((8, [*range(9)]), (2, [5]))]
+    batch = pa.RecordBatch.from_pylist(rows, pa.schema({"bucket": pa.int32(), "anchor": kind, "content": kind, "doc": kind, "place": kind}))
+    found = [x for part in _match(partial)(iter([batch])) for x in part.to_pylist()]
+    assert [(x["doc"], x["place"]) for x in found if x["anchor"] is None] == [(8, 5), (8, 5)]
+
+
 def test_common_phrase_in_many_contexts(spark):
     rnd, phrase = random.Random(9), "a phrase of sixty bytes that every single document contains."
     texts = ["".join(rnd.choices("abcdefgh", k=40)) + phrase + "".join(rnd.choices("abcdefgh", k=40)) for _ in range(1200)]
