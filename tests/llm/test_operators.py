@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -110,6 +111,26 @@ def test_common_phrase_in_many_contexts(spark):
         assert kept[doc] == "".join(c for i, c in enumerate(text) if i not in gone)
 
 
+def test_documents_in_any_order_match_brute_force(spark):
+    """Few long documents and many short ones, so that the parts of the index differ in size."""
+    rnd = random.Random(4)
+    phrases = ["".join(rnd.choices("abcdefgh", k=70)) for _ in range(40)]
+    texts = ["".join(rnd.choice(phrases) + "".join(rnd.choices("abcdefgh", k=rnd.randint(1, 40))) for _ in range(60 if i % 90 == 89 else 2)) for i in range(900)]
+    df = spark.createDataFrame([*enumerate(texts)][::-1], "doc_id long, text string")
+    first: dict[str, int] = {}
+    want = []
+    for doc, text in enumerate(texts):
+        gone = {x for i in range(len(text) - 49) if first.setdefault(text[i : i + 50], doc) < doc for x in range(i, i + 50)}
+        kept = "".join(c for i, c in enumerate(text) if i not in gone)
+        want.append((doc, len(text), len(gone), sum(x - 1 not in gone for x in gone), hashlib.sha256(kept.encode()).hexdigest()))
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        assert sorted(map(tuple, passage_report(df).collect())) == want
+    finally:
+        spark.conf.unset(coalesce)
+
+
 def test_near_duplicates_match_brute_force(docs, empty):
     def simhash(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
