@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -25,6 +26,7 @@ from emporion.llm.passages import _match, passage_report, remove_repeated_passag
 from emporion.llm.perplexity import ORDER, drop_low_quality, judge_quality, perplexities
 from emporion.llm.sharding import interleaved_shards
 from emporion.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from emporion.llm.tables import written
 from emporion.llm.token_counts import count_tokens
 
 DOCS = "doc_id long, text string, lang string, source string, fence string"
@@ -131,6 +133,19 @@ def test_documents_in_any_order_match_brute_force(spark):
         spark.conf.unset(coalesce)
 
 
+def test_written_tables_leave_no_shuffle_files(spark):
+    def files() -> set[str]:
+        disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return set(re.findall(r"shuffle_\d+_\S+", disk.getAllFiles().mkString(" ")))
+
+    before = files()
+    assert written(spark.range(1000).repartition(3, "id")).count() == 1000
+    end = time.monotonic() + 10
+    while files() - before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not files() - before
+
+
 def test_near_duplicates_match_brute_force(docs, empty):
     def simhash(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
