@@ -27,6 +27,8 @@ from emporion.functions.columns import (
     window_mean,
 )
 
+EVENTS_PER_TASK = 250_000
+
 # Weekday labels of the activity grid, Monday first.
 WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 
@@ -234,6 +236,11 @@ def approx_daily_unique_visitors(events_stg: DataFrame, lg_k: int = 14) -> DataF
     )
 
 
+def task_count(events: DataFrame) -> int:
+    """Tasks for work by visitor that holds about a row per event: they grow in number, not in size."""
+    return max(events.sparkSession.sparkContext.defaultParallelism, events.count() // EVENTS_PER_TASK + 1)
+
+
 def visitor_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Visits of each visitor, from raw events: a pause of more than ``gap_minutes`` ends one.
 
@@ -241,17 +248,17 @@ def visitor_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     they are rolled up first.  The window then sees at most one row per visitor
     and slot, whatever the number of events a crawler sends.
     """
-    gap = gap_minutes * 60_000
+    gap, tasks = gap_minutes * 60_000, task_count(events)
     t = F.col("type")
     slots = events.select(
         F.col("visitorid").alias("visitor_id"), F.col("timestamp").alias("at"), event_label("event").alias("type"),
-    ).groupBy("visitor_id", (F.col("at") - F.pmod("at", F.lit(gap))).alias("slot")).agg(
+    ).withColumn("slot", F.col("at") - F.pmod("at", F.lit(gap))).repartition(tasks, "visitor_id", "slot").groupBy("visitor_id", "slot").agg(
         F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("event_count"),
         count_where(t == "view").alias("view_count"),
         count_where(t == "addtocart").alias("addtocart_count"),
         count_where(t == "transaction").alias("transaction_count"),
         F.max(funnel_stage(t)).alias("max_funnel_stage"),
-    )
+    ).repartition(tasks, "visitor_id")
     in_order = Window.partitionBy("visitor_id").orderBy("slot")
     opens = F.col("first") - F.lag("last").over(in_order) > gap
     slots = slots.withColumn("opens", F.coalesce(opens, F.lit(True)).cast("int"))

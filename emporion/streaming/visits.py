@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporion.functions.columns import count_where, epoch_ms_to_ntz, event_label, funnel_stage
-from emporion.operators.behavior import visitor_sessions
+from emporion.operators.behavior import task_count, visitor_sessions
 from emporion.sources.store import TableStore
 from emporion.streaming.clickstream import read_event_stream, stream_id
 
@@ -52,13 +52,16 @@ class VisitStream:
         """What late events did to finished visits: those that no longer stand as written
         (``replaced``), and those that took their place or were opened late (``new``)."""
         columns = [x.name for x in T._parse_datatype_string(VISITS)]
-        finished, current = self.finished(), self.current().select(*columns)
+        arrived = self._read("arrived", ARRIVED)
         # A visit is finished when its gap has passed before the watermark, the latest time less the allowed lateness.
         wait = self.late_minutes + self.gap_minutes
-        latest = self._read("arrived", ARRIVED).select(epoch_ms_to_ntz(F.max("timestamp"))).scalar()
+        latest = arrived.select(epoch_ms_to_ntz(F.max("timestamp"))).scalar()
         over = F.col("session_end") < latest - F.expr(f"INTERVAL '{wait}' MINUTE")
-        return finished.exceptAll(current).withColumn("change", F.lit("replaced")).union(
-            current.filter(over).exceptAll(finished).withColumn("change", F.lit("new")))
+        written, extra = self.finished().withColumn("extra", F.lit(1)), F.col("extra")
+        visits = written.union(self.current().select(*columns, F.lit(-1).alias("extra"))).repartition(task_count(arrived), "visitor_id")
+        differing = visits.groupBy(*columns).agg(F.sum("extra").alias("extra")).filter((extra > 0) | (extra < 0) & over)
+        change = F.when(extra > 0, "replaced").otherwise("new")
+        return differing.select(*columns, F.explode(F.array_repeat(change, F.abs(extra).cast("int"))).alias("change"))
 
 
 def stream_visits(spark: SparkSession, source_dir: str, store: TableStore | None = None, pattern: str = "web_events.parquet",

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from emporion.operators import behavior
 from emporion.operators.behavior import visitor_sessions
 from emporion.plans import queries as Q
 from emporion.sources.store import TableStore
@@ -41,6 +44,14 @@ def test_late_events_change_finished_visits(spark, tmp_path):
     assert tables.finished().count() == 5
 
 
+def test_more_events_make_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(behavior, "EVENTS_PER_TASK", 50)
+    events = spark.range(1500).selectExpr("id * 60000 AS timestamp", "id % 300 AS visitorid", "'view' AS event")
+    visits = visitor_sessions(events)
+    sizes = visits.groupBy(F.spark_partition_id()).count().collect()
+    assert visits.count() == 1500 and len(sizes) > 20 and max(r["count"] for r in sizes) < 200
+
+
 def test_stream_equals_batch(spark, odd):
     streamed = streaming_visitor_sessions(spark, odd)
     assert _rows(streamed) == _rows(Q.visitor_sessions(spark, odd).select(*streamed.columns))
