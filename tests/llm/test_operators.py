@@ -139,11 +139,12 @@ def test_written_tables_leave_no_shuffle_files(spark):
         return set(re.findall(r"shuffle_\d+_\S+", disk.getAllFiles().mkString(" ")))
 
     before = files()
-    assert written(spark.range(1000).repartition(3, "id")).count() == 1000
+    table = written(spark.range(1000).repartition(3, "id"))
     end = time.monotonic() + 10
     while files() - before and time.monotonic() < end:
         time.sleep(0.1)
     assert not files() - before
+    assert table.count() == 1000
 
 
 def test_near_duplicates_match_brute_force(docs, empty):
