@@ -99,6 +99,18 @@ def test_repeats_are_found_if_the_first_document_comes_last(partial):
     assert [(x["doc"], x["place"]) for x in found if x["anchor"] is None] == [(8, 5), (8, 5)]
 
 
+def test_blocks_in_thue_morse_order_match_brute_force(spark):
+    """Made-up texts that swap two blocks in an order on which sums modulo 2**64 cancel out."""
+    block, order = "zzfuwrohjgbphvbysyyypaueiro", [i.bit_count() % 2 for i in range(1024)]
+    texts = [f"{block[:20]}#{''.join(f'{block}{x ^ swap}' for x in order)}#{block[:20]}" for swap in (0, 1)]
+    known = {texts[0][i : i + 50] for i in range(len(texts[0]) - 49)}
+    gone = {x for i in range(len(texts[1]) - 49) if texts[1][i : i + 50] in known for x in range(i, i + 50)}
+    kept = "".join(c for i, c in enumerate(texts[1]) if i not in gone)
+    assert kept
+    cut = remove_repeated_passages(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in cut.collect()} == {0: texts[0], 1: kept}
+
+
 def test_common_phrase_in_many_contexts(spark):
     rnd, phrase = random.Random(9), "a phrase of sixty bytes that every single document contains."
     texts = ["".join(rnd.choices("abcdefgh", k=40)) + phrase + "".join(rnd.choices("abcdefgh", k=40)) for _ in range(1200)]
