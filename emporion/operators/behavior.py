@@ -246,24 +246,25 @@ def visitor_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
     Events that share a slot of that length always belong to one session, so
     they are rolled up first.  The window then sees at most one row per visitor
-    and slot, whatever the number of events a crawler sends.
+    and slot, whatever the number of events a crawler sends.  Such a row moves with
+    its first time and its length, mostly 0, as a second time would hardly compress.
     """
     gap, tasks = gap_minutes * 60_000, task_count(events)
     t = F.col("type")
     slots = events.select(
         F.col("visitorid").alias("visitor_id"), F.col("timestamp").alias("at"), event_label("event").alias("type"),
     ).withColumn("slot", F.col("at") - F.pmod("at", F.lit(gap))).repartition(tasks, "visitor_id", "slot").groupBy("visitor_id", "slot").agg(
-        F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("event_count"),
+        F.min("at").alias("first"), (F.max("at") - F.min("at")).alias("length"), F.count(F.lit(1)).alias("event_count"),
         count_where(t == "view").alias("view_count"),
         count_where(t == "addtocart").alias("addtocart_count"),
         count_where(t == "transaction").alias("transaction_count"),
         F.max(funnel_stage(t)).alias("max_funnel_stage"),
-    ).repartition(tasks, "visitor_id")
-    in_order = Window.partitionBy("visitor_id").orderBy("slot")
-    opens = F.col("first") - F.lag("last").over(in_order) > gap
+    ).drop("slot").repartition(tasks, "visitor_id")
+    in_order, last = Window.partitionBy("visitor_id").orderBy("first"), F.col("first") + F.col("length")
+    opens = F.col("first") - F.lag(last).over(in_order) > gap
     slots = slots.withColumn("opens", F.coalesce(opens, F.lit(True)).cast("int"))
     sessions = slots.withColumn("session", F.sum("opens").over(in_order)).groupBy("visitor_id", "session").agg(
-        epoch_ms_to_ntz(F.min("first")).alias("session_start"), epoch_ms_to_ntz(F.max("last")).alias("session_end"),
+        epoch_ms_to_ntz(F.min("first")).alias("session_start"), epoch_ms_to_ntz(F.max(last)).alias("session_end"),
         *(F.sum(c).alias(c) for c in ("event_count", "view_count", "addtocart_count", "transaction_count")),
         F.max("max_funnel_stage").alias("max_funnel_stage"),
     )

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,6 +40,15 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert schemas and not any("order_approved_at" in line or "review_comment_message" in line for line in schemas)
 
 
+def test_visits_move_with_one_time_only(spark, sf001):
+    """Times hardly compress, so each one more that a shuffle by visitor carries makes it much larger."""
+    text = plan(Q.visitor_sessions(spark, sf001))
+    moved = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(visitor_id#\d+L, \d+\)", text)
+    assert moved
+    for columns in moved:
+        assert "first#" in columns and "last#" not in columns and "slot#" not in columns
+
+
 def test_rfm_scores_need_no_window(spark, sf001):
     spark.conf.set("emporion.rank.rowsPerBracket", "100")
     try:
