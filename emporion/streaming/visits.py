@@ -58,7 +58,10 @@ class VisitStream:
         latest = arrived.select(epoch_ms_to_ntz(F.max("timestamp"))).scalar()
         over = F.col("session_end") < latest - F.expr(f"INTERVAL '{wait}' MINUTE")
         written, extra = self.finished().withColumn("extra", F.lit(1)), F.col("extra")
-        visits = written.union(self.current().select(*columns, F.lit(-1).alias("extra"))).repartition(task_count(arrived), "visitor_id")
+        visits = written.union(self.current().select(*columns, F.lit(-1).alias("extra")))
+        # A length, mostly 0, takes far less room in the shuffle than a second time.
+        visits = visits.withColumn("length", F.col("session_end") - F.col("session_start")).drop("session_end").repartition(
+            task_count(arrived), "visitor_id").withColumn("session_end", F.col("session_start") + F.col("length"))
         differing = visits.groupBy(*columns).agg(F.sum("extra").alias("extra")).filter((extra > 0) | (extra < 0) & over)
         change = F.when(extra > 0, "replaced").otherwise("new")
         return differing.select(*columns, F.explode(F.array_repeat(change, F.abs(extra).cast("int"))).alias("change"))

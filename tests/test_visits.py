@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from emporion.operators import behavior
@@ -9,6 +11,7 @@ from emporion.operators.behavior import visitor_sessions
 from emporion.plans import queries as Q
 from emporion.sources.store import TableStore
 from emporion.streaming.visits import stream_visits, streaming_visitor_sessions
+from test_plans import plan
 
 MINUTE = 60_000
 COLUMNS = "timestamp long, visitorid long, event string, itemid long, transactionid double"
@@ -44,6 +47,27 @@ def test_late_events_change_finished_visits(spark, tmp_path):
     assert tables.finished().count() == 5
 
 
+def test_changes_move_with_one_time_and_keep_it_in_any_zone(spark, tmp_path):
+    """Read as New York's, the times run into the hour that clocks there skipped on 10 March 2019."""
+    skipped = 1_552_183_200_000
+    rows = [(skipped - 10 * MINUTE, 1, "view", 1, None), (skipped + 10 * MINUTE, 1, "view", 1, None), (None, 2, "view", 1, None)]
+    source, store, late = tmp_path / "in", TableStore(spark, str(tmp_path / "store")), skipped + 10_000 * MINUTE
+    source.mkdir()
+    for i, part in enumerate(([(late, 3, "view", 1, None)], rows)):
+        spark.createDataFrame(part, COLUMNS).coalesce(1).write.parquet(str(tmp_path / f"part{i}"))
+        next((tmp_path / f"part{i}").glob("*.parquet")).rename(source / f"{i}.web_events.parquet")
+        _, tables = stream_visits(spark, str(source), store, "*.web_events.parquet", late_minutes=60)
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        changes = tables.changes()
+        got = [tuple(map(str, r)) for r in changes.select("visitor_id", "session_start", "session_end", "change").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [("1", "2019-03-10 01:50:00", "2019-03-10 02:10:00", "new")]
+    moved = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(visitor_id#\d+L, \d+\)", plan(changes))
+    assert any("extra#" in columns for columns in moved) and not any("session_end#" in columns for columns in moved)
+
+
 def test_more_events_make_more_tasks_not_larger_ones(spark, monkeypatch):
     monkeypatch.setattr(behavior, "EVENTS_PER_TASK", 50)
     events = spark.range(1500).selectExpr("id * 60000 AS timestamp", "id % 300 AS visitorid", "'view' AS event")
