raw_profile: count one column per task, so that tasks spill less

Symptom: with little memory the profile spilled to disk: 130 MB over 195 MB of raw tables (10.8 million events), with 1.2 GB for four tasks at a time.
Evidence: all of the spill came from the one stage that read web_events. Each row was repeated for each column, every copy had room for all columns and all counters, and one task held the distinct values of all columns at once (243 MB).
Fix: each column is read by tasks of its own and its values are counted in narrow rows; rows, NULLs and distinct values are summed up from there. Columns of one type share a shuffle.
Effect: at 1 GB of input CPU 629 -> 545 s, shuffle 1.10 -> 0.88 GB, spill 0.08 -> 0.00 GB, read 0.64 -> 0.72 GB, longest task 30 -> 10 s, peak JVM execution memory of a task 705 -> 671 MB; at 6 GB of input CPU 3316 -> 1682 s, shuffle 5.77 -> 5.14 GB, spill 3.59 -> 0.00 GB, read 3.86 -> 4.33 GB, longest task 53 -> 13 s, peak JVM execution memory of a task 1174 -> 671 MB; with hot keys, at 1 GB of input CPU 664 -> 651 s, shuffle 1.12 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.71 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -323,17 +324,14 @@ def sketch_input(c: str, dtype: str) -> Column:
     return F.col(c).cast("string")
 
 
-def _profile_table(table: str, df: DataFrame, approx: bool, lg_k: int) -> DataFrame:
+def _sketch_profile(table: str, df: DataFrame, lg_k: int) -> DataFrame:
     cols = df.columns
     types = dict(df.dtypes)
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(cols):
         aggs.append(count_where(F.col(c).isNull()).alias(f"__n{i}"))
-        if approx:
-            sketch = F.hll_sketch_agg(sketch_input(c, types[c]), lg_k)
-            aggs.append(F.hll_sketch_estimate(sketch).alias(f"__d{i}"))
-        else:
-            aggs.append(F.count_distinct(c).alias(f"__d{i}"))
+        sketch = F.hll_sketch_agg(sketch_input(c, types[c]), lg_k)
+        aggs.append(F.hll_sketch_estimate(sketch).alias(f"__d{i}"))
     a = df.agg(*aggs)
     items = [
         F.struct(
@@ -343,33 +341,57 @@ def _profile_table(table: str, df: DataFrame, approx: bool, lg_k: int) -> DataFr
         )
         for i, c in enumerate(cols)
     ]
-    dname = "approx_distinct" if approx else "distinct_count"
     return a.select("__rows", F.inline(F.array(*items))).select(
         F.lit(table).alias("table_name"),
         "column_name",
         F.col("__rows").alias("row_count"),
         "null_count",
         F.coalesce(r(exact_pct("null_count", "__rows"), 1), F.lit(0.0)).alias("null_pct"),
-        F.col("distinct").alias(dname),
+        F.col("distinct").alias("approx_distinct"),
     )
 
 
+def _exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Count the rows of each value of each column, then sum up by column.
+
+    The columns of one type are stacked, and each keeps the tasks that read it,
+    so a task holds single values of one column, however wide its table is.
+    """
+    names, stacks = [], {}
+    for table, df in tables.items():
+        for c, dtype in df.dtypes:
+            stacks.setdefault(dtype, []).append(df.select(F.lit(len(names)).alias("at"), F.col(c).alias("value")))
+            names.append((table, c))
+    # Columns of empty tables have no values, but a row in the profile.
+    spark, none = next(iter(tables.values())).sparkSession, F.lit(0).cast("bigint")
+    counts = [spark.range(len(names)).select(F.col("id").cast("int").alias("at"), none.alias("row_count"), none.alias("null_count"), none.alias("distinct_count"))]
+    rows, missing = F.col("row_count"), F.col("value").isNull()
+    for columns in stacks.values():
+        values = reduce(DataFrame.union, columns).groupBy("at", "value").agg(F.count(F.lit(1)).alias("row_count"))
+        counts.append(values.select("at", rows, F.when(missing, rows).otherwise(none), F.when(missing, none).otherwise(1)))
+    totals = reduce(DataFrame.union, counts).groupBy("at").agg(*(F.sum(c).alias(c) for c in ("row_count", "null_count", "distinct_count")))
+    table_name, column_name = (F.get(F.array(*map(F.lit, x)), F.col("at")) for x in zip(*names))
+    return totals.orderBy("at").select(
+        table_name.alias("table_name"), column_name.alias("column_name"), "row_count", "null_count",
+        F.coalesce(r(exact_pct("null_count", "row_count"), 1), F.lit(0.0)).alias("null_pct"), "distinct_count")
+
+
 def profile_columns(tables: Mapping[str, DataFrame], approx: bool = False, lg_k: int = 14) -> DataFrame:
     """Per table and column: rows, NULL count and share, distinct non-NULL
     values (exact, or a HyperLogLog sketch estimate when ``approx``).
 
-    One aggregation pass per table.  Exact distinct counts over several
-    columns make Spark expand each row once per column before the map-side
-    de-duplication (measured faster than one aggregation per column, which
-    shuffles the same distinct values but schedules a scan per column); the
-    approximate form keeps one mergeable sketch of 2^``lg_k`` buckets per
+    The exact form reads each column on its own, as columnar files allow, and
+    holds one column's values in a task; counting all columns of a table in one
+    pass would hold every value of a row, and spill.  The approximate form takes
+    one pass per table and keeps one mergeable sketch of 2^``lg_k`` buckets per
     column instead (relative standard error about 1.04 / 2^(lg_k/2), 0.8 % at
     the default, and exact while a column has few distinct values).
     """
-    parts = [_profile_table(t, df, approx, lg_k) for t, df in tables.items()]
+    if not approx:
+        return _exact_profile(tables)
+    parts = [_sketch_profile(t, df, lg_k) for t, df in tables.items()]
     spark = next(iter(tables.values())).sparkSession
-    dname = "approx_distinct" if approx else "distinct_count"
-    return _rows(spark, parts, f"table_name string, column_name string, row_count bigint, null_count bigint, null_pct double, {dname} bigint")
+    return _rows(spark, parts, "table_name string, column_name string, row_count bigint, null_count bigint, null_pct double, approx_distinct bigint")
 
 
 # The suite's rules over staged relations and marts.
