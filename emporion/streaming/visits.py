@@ -48,9 +48,10 @@ class VisitStream:
         """All visits, open and finished, with every event so far, however late."""
         return visitor_sessions(self._read("arrived", ARRIVED), self.gap_minutes)
 
-    def changes(self) -> DataFrame:
+    def changes(self, current: DataFrame | None = None) -> DataFrame:
         """What late events did to finished visits: those that no longer stand as written
-        (``replaced``), and those that took their place or were opened late (``new``)."""
+        (``replaced``), and those that took their place or were opened late (``new``).
+        If the current visits have been stored, ``current`` saves working them out again."""
         columns = [x.name for x in T._parse_datatype_string(VISITS)]
         arrived = self._read("arrived", ARRIVED)
         # A visit is finished when its gap has passed before the watermark, the latest time less the allowed lateness.
@@ -58,7 +59,8 @@ class VisitStream:
         latest = arrived.select(epoch_ms_to_ntz(F.max("timestamp"))).scalar()
         over = F.col("session_end") < latest - F.expr(f"INTERVAL '{wait}' MINUTE")
         written, extra = self.finished().withColumn("extra", F.lit(1)), F.col("extra")
-        visits = written.union(self.current().select(*columns, F.lit(-1).alias("extra")))
+        current = self.current() if current is None else current
+        visits = written.union(current.select(*columns, F.lit(-1).alias("extra")))
         # A length, mostly 0, takes far less room in the shuffle than a second time.
         visits = visits.withColumn("length", F.col("session_end") - F.col("session_start")).drop("session_end").repartition(
             task_count(arrived), "visitor_id").withColumn("session_end", F.col("session_start") + F.col("length"))
@@ -99,7 +101,12 @@ def stream_visits(spark: SparkSession, source_dir: str, store: TableStore | None
 
 
 def streaming_visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Process the available clickstream, report what late rows changed, and return all visits."""
+    """Process the available clickstream, report what late rows changed, and return all visits.
+
+    The visits are stored as ``reports.visits`` and the changes as ``reports.late_visit_changes``.
+    """
     _, tables = stream_visits(spark, data_dir)
-    tables.store.write(tables.changes(), "reports", "late_visit_changes")
-    return tables.current()
+    path, _ = tables.store.write(tables.current(), "reports", "visits")
+    visits = spark.read.schema(VISITS).parquet(path)
+    tables.store.write(tables.changes(visits), "reports", "late_visit_changes")
+    return visits

@@ -79,3 +79,5 @@ def test_more_events_make_more_tasks_not_larger_ones(spark, monkeypatch):
 def test_stream_equals_batch(spark, odd):
     streamed = streaming_visitor_sessions(spark, odd)
     assert _rows(streamed) == _rows(Q.visitor_sessions(spark, odd).select(*streamed.columns))
+    # The visits are worked out once: the result and the report read them as stored.
+    assert "Exchange" not in plan(streamed) and _rows(TableStore(spark).read("reports", "visits")) == _rows(streamed)
